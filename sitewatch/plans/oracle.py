@@ -1,0 +1,19 @@
+"""Reference SQL of the queries whose result plain SQL can state.
+
+Each query's SQL lives in ``sql/<query>.sql`` beside this module and runs in
+DuckDB over the tables registered as views under their own names. The tests
+compare every query with its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLE_SQL = load()
