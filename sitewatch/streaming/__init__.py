@@ -1 +1,31 @@
-"""Structured Streaming forms of the telemetry jobs."""
+"""Structured Streaming forms of the telemetry jobs.
+
+``stages`` holds the streaming DataFrame transformations, ``state`` their
+keyed state, and ``runs`` the replay of stored tables through them.
+"""
+
+from sitewatch.streaming.runs import (
+    staged_stream_restart,
+    stream_daily_diff,
+    stream_daily_max,
+    stream_daily_windows,
+    stream_decode_messages,
+    stream_flag_late,
+    stream_leak_join,
+    stream_running_moves,
+    stream_store_points,
+    telemetry_topology,
+)
+
+__all__ = [
+    "staged_stream_restart",
+    "stream_daily_diff",
+    "stream_daily_max",
+    "stream_daily_windows",
+    "stream_decode_messages",
+    "stream_flag_late",
+    "stream_leak_join",
+    "stream_running_moves",
+    "stream_store_points",
+    "telemetry_topology",
+]
