@@ -7,27 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.functions import round2, round2_decimal
-from sitewatch.operators.catalog import DEVICE, ENERGY, METER, RESOURCES, WATER, device_counts, sensors_with
+from sitewatch.operators.catalog import DEVICE, ENERGY, METER, RESOURCES, WATER, sensors_with
 
 TOTAL_COLUMNS = ["site", "day", "total", "n_devices", "expected"]
 LEAK_COLUMNS = ["site", "resource", "day", "leak"]
 
 
-def device_total(sums: DataFrame, catalog: DataFrame, resource: str) -> DataFrame:
-    """Daily total of a resource's devices per site: the already rounded
-    daily sums added and rounded again, with how many devices reported and
-    how many the catalog lists."""
-    devices = sensors_with(catalog, resource=resource, role=DEVICE).select("site", "sensor")
+def device_totals(sums: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily device total per site and resource (energy and water in one
+    pass): the already rounded daily sums added and rounded again, with how
+    many devices reported and how many the catalog lists."""
+    devices = sensors_with(catalog, role=DEVICE).where(F.col("resource").isin(*RESOURCES))
+    expected = devices.groupBy("site", "resource").agg(F.count(F.lit(1)).alias("expected"))
     totals = (
-        sums.join(devices, ["site", "sensor"], "inner")
-        .groupBy("site", "day")
+        sums.join(devices.select("site", "sensor", "resource"), ["site", "sensor"], "inner")
+        .groupBy("site", "resource", "day")
         .agg(
             F.sum(F.col("total").cast("decimal(30,6)")).alias("_sum"),
             F.count(F.lit(1)).alias("n_devices"),
         )
     )
-    return totals.join(device_counts(catalog, resource), "site", "left").select(
+    return totals.join(expected, ["site", "resource"], "left").select(
         "site",
+        "resource",
         "day",
         round2_decimal("_sum").alias("total"),
         "n_devices",
@@ -35,27 +37,29 @@ def device_total(sums: DataFrame, catalog: DataFrame, resource: str) -> DataFram
     )
 
 
-def energy_device_total(sums: DataFrame, catalog: DataFrame) -> DataFrame:
+def device_total(totals: DataFrame, resource: str) -> DataFrame:
+    """One resource's rows of ``device_totals``."""
+    return totals.where(F.col("resource") == resource).select(*TOTAL_COLUMNS)
+
+
+def energy_device_total(totals: DataFrame) -> DataFrame:
     """Daily total of the energy devices per site."""
-    return device_total(sums, catalog, ENERGY)
+    return device_total(totals, ENERGY)
 
 
-def water_device_total(sums: DataFrame, catalog: DataFrame) -> DataFrame:
+def water_device_total(totals: DataFrame) -> DataFrame:
     """Daily total of the water devices per site."""
-    return device_total(sums, catalog, WATER)
+    return device_total(totals, WATER)
 
 
-def complete_days(energy: DataFrame, water: DataFrame) -> DataFrame:
+def complete_days(totals: DataFrame) -> DataFrame:
     """Device totals of the days on which every catalog device reported.
 
     One reading makes a device present; a silent device removes the day.
     """
-    def keep(df, resource):
-        return df.where(F.col("n_devices") == F.col("expected")).select(
-            "site", F.lit(resource).alias("resource"), "day", "total", "n_devices"
-        )
-
-    return keep(energy, ENERGY).unionByName(keep(water, WATER))
+    return totals.where(F.col("n_devices") == F.col("expected")).select(
+        "site", "resource", "day", "total", "n_devices"
+    )
 
 
 def meter_deltas(diffs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,26 +73,23 @@ def meter_deltas(diffs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def leak(deltas: DataFrame, complete: DataFrame, resource: str, day_offset: int = 0) -> DataFrame:
-    """Unaccounted use: the meter delta of day D + ``day_offset`` minus the
-    complete device total of day D, rounded to 2 places (ties to even).
-
-    Both sides hold one row per site and day, so the join never multiplies
-    rows. ``day_offset=1`` serves meters read at midnight, which report the
-    day before.
+def leaks(deltas: DataFrame, complete: DataFrame, day_offset: int = 0) -> DataFrame:
+    """Unaccounted use per site, resource and day: the meter delta of day
+    D + ``day_offset`` minus the complete device total of day D, rounded to 2
+    places (ties to even on the exact value). May be negative.
+
+    Both sides hold one row per (site, resource, day), so the join never
+    multiplies rows, and both resources are matched in one join. With
+    ``day_offset=1`` it serves meters read at midnight, which report the day
+    before.
     """
-    m = deltas.where(F.col("resource") == resource).select(
-        "site", F.date_sub(F.col("day"), int(day_offset)).alias("day"), "delta"
-    )
-    d = complete.where(F.col("resource") == resource).select("site", "day", "total")
-    return m.join(d, ["site", "day"], "inner").select(
-        "site",
-        F.lit(resource).alias("resource"),
-        "day",
-        round2(F.col("delta") - F.col("total")).alias("leak"),
+    m = deltas.select("site", "resource", F.date_sub(F.col("day"), int(day_offset)).alias("day"), "delta")
+    d = complete.select("site", "resource", "day", "total")
+    return m.join(d, ["site", "resource", "day"], "inner").select(
+        "site", "resource", "day", round2(F.col("delta") - F.col("total")).alias("leak")
     )
 
 
-def leaks(deltas: DataFrame, complete: DataFrame, day_offset: int = 0) -> DataFrame:
-    """Energy and water leaks in one table."""
-    return leak(deltas, complete, ENERGY, day_offset).unionByName(leak(deltas, complete, WATER, day_offset))
+def leak(deltas: DataFrame, complete: DataFrame, resource: str, day_offset: int = 0) -> DataFrame:
+    """One resource's leaks."""
+    return leaks(deltas, complete, day_offset).where(F.col("resource") == resource)

@@ -14,13 +14,14 @@ CATALOG_COLUMNS = ["site", "sensor", "aggregate", "resource", "role"]
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
-    """One row per (site, sensor).
+    """The catalog's columns; it holds one row per (site, sensor).
 
     The catalog is small (a few rows per site) and Spark broadcasts it to the
-    readings' side whenever its measured size is under the broadcast limit,
-    falling back to a shuffle join above it.
+    readings' side whenever its size is under the broadcast limit (checked
+    from the file size when planning and again from the measured size by
+    adaptive execution), falling back to a shuffle join above it.
     """
-    return catalog.select(*CATALOG_COLUMNS).dropDuplicates(["site", "sensor"])
+    return catalog.select(*CATALOG_COLUMNS)
 
 
 def classify_sensors(df: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,12 +39,3 @@ def sensors_with(catalog: DataFrame, **match) -> DataFrame:
     for col, val in match.items():
         c = c.where(F.col(col) == F.lit(val))
     return c.select("site", "sensor", "aggregate", "resource", "role")
-
-
-def device_counts(catalog: DataFrame, resource: str) -> DataFrame:
-    """(site, expected): number of catalog devices of a resource per site."""
-    return (
-        sensors_with(catalog, resource=resource, role=DEVICE)
-        .groupBy("site")
-        .agg(F.count(F.lit(1)).alias("expected"))
-    )

@@ -34,14 +34,10 @@ def meter_gap_report(maxima: DataFrame) -> DataFrame:
     )
 
 
-def device_silence_report(energy: DataFrame, water: DataFrame, sums: DataFrame, catalog: DataFrame) -> DataFrame:
+def device_silence_report(totals: DataFrame, sums: DataFrame, catalog: DataFrame) -> DataFrame:
     """Devices that stayed silent on a day when other devices of the same
     resource at the site reported, which removed that day's leak."""
-    short = (
-        energy.where(F.col("n_devices") < F.col("expected")).select("site", F.lit(ENERGY).alias("resource"), "day")
-    ).unionByName(
-        water.where(F.col("n_devices") < F.col("expected")).select("site", F.lit(WATER).alias("resource"), "day")
-    )
+    short = totals.where(F.col("n_devices") < F.col("expected")).select("site", "resource", "day")
     devices = sensors_with(catalog, role=DEVICE).where(F.col("resource").isin(ENERGY, WATER)).select(
         "site", "resource", "sensor"
     )
@@ -88,8 +84,7 @@ def approx_active_sensors(active: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def site_daily_summary(
     avg: DataFrame,
-    energy: DataFrame,
-    water: DataFrame,
+    totals: DataFrame,
     deltas: DataFrame,
     leaks: DataFrame,
     moves: DataFrame,
@@ -102,8 +97,9 @@ def site_daily_summary(
     dbl = "double"
     parts = [
         avg.select("site", "day", F.lit("mean").alias("k"), F.col("mean").cast(dbl).alias("v")),
-        energy.select("site", "day", F.lit("energy_devices").alias("k"), F.col("total").alias("v")),
-        water.select("site", "day", F.lit("water_devices").alias("k"), F.col("total").alias("v")),
+        totals.select(
+            "site", "day", F.concat(F.lower("resource"), F.lit("_devices")).alias("k"), F.col("total").alias("v")
+        ),
         deltas.select(
             "site", "day", F.concat(F.lower("resource"), F.lit("_delta")).alias("k"), F.col("delta").alias("v")
         ),

@@ -239,7 +239,7 @@ def meter_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def device_silence_report(spark: SparkSession, folder: str) -> DataFrame:
     """Devices silent on a day other devices of their resource reported."""
     res = _results(spark, folder)
-    return reports.device_silence_report(res.energy, res.water, res.sums, res.catalog)
+    return reports.device_silence_report(res.totals, res.sums, res.catalog)
 
 
 def top_leaking_sites(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +262,7 @@ def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row per site and day."""
     res = _results(spark, folder)
     lk = res.leaks.withColumnRenamed("resource", "leak_type")
-    return reports.site_daily_summary(res.avg, res.energy, res.water, res.deltas, lk, res.moves)
+    return reports.site_daily_summary(res.avg, res.totals, res.deltas, lk, res.moves)
 
 
 # Messages and scalar functions -----------------------------------------------------
@@ -403,3 +403,29 @@ def export_points_json(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows as JSON lines."""
     prepare(spark)
     return series.points_json(tables.series_points(spark, folder))
+
+
+# State snapshots and the quarantine --------------------------------------------------
+
+
+def late_mark_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The late filter's state after all readings: per sensor the greatest
+    accepted time and the last seq processed, the shape a restart resumes
+    from."""
+    f = _results(spark, folder).flagged
+    return f.groupBy("site", "sensor").agg(F.max("high_water").alias("high_water"), F.max("seq").alias("seq"))
+
+
+def move_total_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The motion counter's state after all readings: per site the events
+    counted and the last seq processed."""
+    prepare(spark)
+    ev = daily.motion_events(tables.readings(spark, folder))
+    return ev.groupBy("site").agg(F.count(F.lit(1)).alias("total_moves"), F.max("seq").alias("seq"))
+
+
+def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Input messages that cannot be decoded, with the reason."""
+    prepare(spark)
+    q = msg.decode_messages(tables.messages(spark, folder)).quarantine
+    return q.select("site", "topic", "partition", "offset", "reason")

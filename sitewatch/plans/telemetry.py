@@ -64,17 +64,21 @@ class DailyResults:
     def deltas(self) -> DataFrame:
         return balance.meter_deltas(self.diffs, self.catalog)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        return balance.device_totals(self.sums, self.catalog)
+
     @cached_property
     def energy(self) -> DataFrame:
-        return balance.energy_device_total(self.sums, self.catalog)
+        return balance.energy_device_total(self.totals)
 
     @cached_property
     def water(self) -> DataFrame:
-        return balance.water_device_total(self.sums, self.catalog)
+        return balance.water_device_total(self.totals)
 
     @cached_property
     def complete(self) -> DataFrame:
-        return balance.complete_days(self.energy, self.water)
+        return balance.complete_days(self.totals)
 
     @cached_property
     def leaks(self) -> DataFrame:

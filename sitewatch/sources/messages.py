@@ -85,27 +85,23 @@ def decode_messages(
     d = with_decoded(messages.where(F.col("topic").isin(*topics)))
     good = d.where(F.col("reason").isNull())
     if on_error == "fail":
-        good = d.select(
-            "*",
-            F.when(
-                F.col("reason").isNotNull(),
-                F.raise_error(
-                    F.concat_ws(
-                        " ",
-                        F.lit("undecodable message:"),
-                        F.col("reason"),
-                        F.lit("site"),
-                        F.col("site").cast("string"),
-                        F.lit("topic"),
-                        F.col("topic"),
-                        F.lit("partition"),
-                        F.col("partition").cast("string"),
-                        F.lit("offset"),
-                        F.col("offset").cast("string"),
-                    )
-                ),
-            ).alias("_check"),
-        ).drop("_check")
+        # The check sits in a filter, so it is evaluated for every message.
+        failure = F.raise_error(
+            F.concat_ws(
+                " ",
+                F.lit("undecodable message:"),
+                F.col("reason"),
+                F.lit("site"),
+                F.col("site").cast("string"),
+                F.lit("topic"),
+                F.col("topic"),
+                F.lit("partition"),
+                F.col("partition").cast("string"),
+                F.lit("offset"),
+                F.col("offset").cast("string"),
+            )
+        )
+        good = d.where(F.coalesce(F.when(F.col("reason").isNotNull(), failure), F.lit(True)))
     readings = good.select(
         "site",
         F.col("topic").alias("feed"),

@@ -82,12 +82,13 @@ def slice_by_position(df: DataFrame, order: str, slices: int) -> DataFrame:
 
 def slice_by_time(df: DataFrame, ts: str, slices: int) -> DataFrame:
     """Number every row's slice by its broker time over the whole table, so
-    all sites advance together (and a shared watermark drops nothing)."""
+    all sites advance together (and a shared watermark drops nothing). Only
+    the table's first and last broker time reach the driver."""
     ms = F.unix_millis(F.col(ts))
-    bounds = df.agg(F.min(ms).alias("_lo"), F.max(ms).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1)
-    pos = F.floor((ms - F.col("_lo")) * F.lit(slices) / span)
-    return df.crossJoin(bounds).withColumn("_slice", pos.cast("int")).drop("_lo", "_hi")
+    lo, hi = df.agg(F.min(ms), F.max(ms)).first()
+    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
+    pos = F.floor((ms - F.lit(lo)) * F.lit(slices) / F.lit(hi - lo + 1))
+    return df.withColumn("_slice", pos.cast("int"))
 
 
 def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_each: Callable[[], None]) -> None:

@@ -65,9 +65,8 @@ def test_stream_leak_join_and_staged_restart(spark, sf001):
     aggs = _closed_aggregates(res)
     sums = aggs.where(F.col("kind") == "sum").select("site", "sensor", "day", F.col("sum").alias("total"))
     diffs = daily.daily_diff(_closed_maxima(res))
-    energy = balance.energy_device_total(sums, res.catalog)
-    water = balance.water_device_total(sums, res.catalog)
-    lk = balance.leaks(balance.meter_deltas(diffs, res.catalog), balance.complete_days(energy, water))
+    totals = balance.device_totals(sums, res.catalog)
+    lk = balance.leaks(balance.meter_deltas(diffs, res.catalog), balance.complete_days(totals))
     expected = lk.select("site", F.col("resource").alias("leak_type"), "day", "leak")
     _same(streaming.stream_leak_join(spark, sf001), expected)
     _same(streaming.staged_stream_restart(spark, sf001), expected)
