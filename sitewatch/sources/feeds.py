@@ -183,7 +183,9 @@ def parse_records(feed_messages: DataFrame) -> DataFrame:
         "_probe string, _corrupt string",
         {"columnNameOfCorruptRecord": "_corrupt"},
     ).getField("_corrupt")
-    return feed_messages.withColumn("rec", F.when(bad.isNull(), rec))
+    # A one-element inline keeps the parse a single step, so later filters
+    # and columns read its result instead of repeating the parse.
+    return feed_messages.select("*", F.inline(F.array(F.struct(F.when(bad.isNull(), rec).alias("rec")))))
 
 
 def _by_topic(mapping: dict[str, str], source: str = "rec") -> Column:

@@ -37,27 +37,41 @@ def parse_payload(value) -> Column:
 
 
 def with_decoded(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields and, for bad ones, the reason."""
-    p = parse_payload("value")
-    d = messages.select(
+    """Messages with their decoded fields and, for bad ones, the reason.
+
+    The payload is parsed once per message: each step's result is produced
+    by a one-element ``inline``, which the optimizer keeps as a row source
+    instead of copying the parse into every later filter and column.
+    """
+    parsed = messages.select("*", F.inline(F.array(F.struct(parse_payload("value").alias("p")))))
+    fields = parsed.select(
         "*",
-        clean_sensor_key("key").alias("sensor"),
-        p.getField("produceDate").alias("produce_date"),
-        F.trim(p.getField("value")).alias("value_text"),
-        p.getField("_corrupt_record").alias("_bad_json"),
-        p.isNull().alias("_no_json"),
-    )
+        F.inline(
+            F.array(
+                F.struct(
+                    clean_sensor_key("key").alias("sensor"),
+                    F.col("p.produceDate").alias("produce_date"),
+                    F.trim(F.col("p.value")).alias("value_text"),
+                    (F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()).alias("_bad_json"),
+                )
+            )
+        ),
+    ).drop("p")
     ts = parse_reading_time("produce_date")
     num = F.when(F.col("value_text").rlike(NUMBER_SHAPE), F.col("value_text").try_cast("double"))
+    checked = fields.select(
+        "*",
+        F.inline(F.array(F.struct(ts.alias("ts"), num.alias("reading")))),
+    )
     reason = (
         F.when(F.col("key").isNull(), F.lit("null key"))
-        .when(F.col("value").isNull() | F.col("_no_json") | F.col("_bad_json").isNotNull(), F.lit("unparsable json"))
+        .when(F.col("value").isNull() | F.col("_bad_json"), F.lit("unparsable json"))
         .when(F.col("produce_date").isNull(), F.lit("missing produceDate"))
-        .when(ts.isNull(), F.lit("invalid produceDate"))
+        .when(F.col("ts").isNull(), F.lit("invalid produceDate"))
         .when(F.col("value_text").isNull() | (F.col("value_text") == ""), F.lit("missing value"))
-        .when(num.isNull(), F.lit("non-numeric value"))
+        .when(F.col("reading").isNull(), F.lit("non-numeric value"))
     )
-    return d.select("*", ts.alias("ts"), num.alias("reading"), reason.alias("reason"))
+    return checked.withColumn("reason", reason)
 
 
 @dataclass
