@@ -127,6 +127,17 @@ def points_json(points: DataFrame) -> DataFrame:
     return rows.select("site", "batch_id", "measurement", "field", "time", F.to_json(doc).alias("json"))
 
 
+def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
+    """Write one text line per row (line protocol or JSON lines), split into
+    one folder per day of the point time so an export can be resent by day."""
+    (
+        lines.select(F.col(column).alias("value"), F.to_date("time").alias("date"))
+        .write.mode("overwrite")
+        .partitionBy("date")
+        .text(path)
+    )
+
+
 def write_points(points: DataFrame, path: str) -> None:
     """Write points partitioned by date; re-writing the same points rewrites
     the same date folders with the same rows, so a replay changes nothing."""

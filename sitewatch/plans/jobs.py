@@ -149,3 +149,11 @@ def run_upsert_points(spark: SparkSession, stored: DataFrame, feed_messages: Dat
     new = series.new_batch(feeds.to_points(feed_messages))
     series.write_points(series.upsert_points(stored, new), out)
     return spark.read.parquet(out)
+
+
+def run_exports(spark: SparkSession, points: DataFrame, out: str) -> None:
+    """Export stored points for dashboards (line protocol) and for the
+    archive (JSON lines), as text files below ``out``."""
+    prepare(spark)
+    series.write_lines(series.line_protocol(points), f"{out}/line_protocol")
+    series.write_lines(series.points_json(points), f"{out}/json", column="json")

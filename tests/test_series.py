@@ -69,3 +69,14 @@ def test_point_store_replay_changes_nothing(spark, scratch):
     assert spark.read.parquet(path).count() == 1
     series.retain_store(spark, path, f"{scratch}/kept", "2024-03-01 12:00:00", "1 day")
     assert spark.read.parquet(f"{scratch}/kept").count() == 1
+
+
+def test_exports_write_text(spark, scratch):
+    from sitewatch.plans.jobs import run_exports
+
+    pts = spark.createDataFrame([(1, "w1", "sensorName", "w1", "value", T0, 1.5, 1)], POINTS)
+    run_exports(spark, pts, scratch)
+    lines = [r.value for r in spark.read.text(f"{scratch}/line_protocol").collect()]
+    assert lines == ["w1,site=1,sensorName=w1 value=1.5 1709251200000000000"]
+    docs = [json.loads(r.value) for r in spark.read.text(f"{scratch}/json").collect()]
+    assert docs[0]["fields"] == {"value": 1.5}
