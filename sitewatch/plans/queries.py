@@ -262,7 +262,7 @@ def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row per site and day."""
     res = _results(spark, folder)
     lk = res.leaks.withColumnRenamed("resource", "leak_type")
-    return reports.site_daily_summary(res.avg, res.totals, res.deltas, lk, res.moves)
+    return reports.site_daily_summary(res.avg, res.totals, res.deltas, lk, daily.motion_events(res.readings))
 
 
 # Messages and scalar functions -----------------------------------------------------

@@ -151,15 +151,17 @@ def ingest_motion(messages: DataFrame) -> Decoded:
 
 
 def message_time_text(messages: DataFrame) -> DataFrame:
-    """produceDate text of each message and its parsed UTC time."""
-    p = parse_payload("value")
-    return messages.select(
+    """produceDate text of each message (null when the value is not a
+    parsable JSON object) and its parsed UTC time."""
+    d = with_decoded(messages)
+    return d.select(
         "site",
         "topic",
         "partition",
         "offset",
-        p.getField("produceDate").alias("produce_date"),
-    ).withColumn("ts", parse_reading_time("produce_date"))
+        F.when(~F.col("_bad_json"), F.col("produce_date")).alias("produce_date"),
+        F.when(~F.col("_bad_json"), F.col("ts")).alias("ts"),
+    )
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics, stream: bool = False) -> DataFrame:

@@ -97,8 +97,14 @@ def literal_points(topic, value):
     return out
 
 
-def test_to_points_matches_literal_relay_on_odd_feeds(spark, odd):
-    fm = tables.feed_messages(spark, odd)
+import pytest
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_to_points_matches_literal_relay(spark, name):
+    from tests.conftest import data_dir
+
+    fm = tables.feed_messages(spark, data_dir(name))
     got = sorted(
         (p.site, p.topic, p.offset, p.measurement, p.tag_key, p.tag_value, p.field, p.time, p.value)
         for p in feeds.to_points(fm).collect()

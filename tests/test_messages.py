@@ -126,3 +126,9 @@ def test_decode_matches_literal_decoder_on_odd_messages(spark, odd):
         assert got[k][0] == sensor and got[k][1] == ts and abs(got[k][2] - value) <= 1e-12 * max(1, abs(value))
     q = msg.decode_messages(m).quarantine
     assert q.count() + len(got) == m.where(F.col("topic").isin("min15", "day", "movementSensor")).count()
+
+
+def test_time_text_of_bad_json_is_null(spark):
+    rows = [("min15", '"th1"', '{"produceDate": "2020-05-17 00:00:00", "value": "2'), GOOD[0]]
+    got = sorted((r.offset, r.produce_date, r.ts) for r in msg.message_time_text(_messages(spark, rows)).collect())
+    assert got == [(0, None, None), (1, "2020-05-17 00:15:00", dt.datetime(2020, 5, 17, 0, 15))]
