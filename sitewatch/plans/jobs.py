@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.operators import daily, lateness, series
+from sitewatch.operators import balance, daily, lateness, series
 from sitewatch.operators.scan import time_block
 from sitewatch.plans.feeds import raw_rows
 from sitewatch.plans.telemetry import DailyResults
@@ -72,37 +72,56 @@ def saved_marks(flagged: DataFrame) -> DataFrame:
 
 def run_interval_job(spark: SparkSession, messages: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """Write quarantine, raw, lateRejected and aggDay15min feeds and the
-    late-filter state below ``out``; return the daily aggregate rows."""
+    late-filter state below ``out``; return the daily aggregate rows.
+
+    The flagged readings are written once and every feed is derived from
+    that table, so the decode and the late filter run a single time and a
+    lost executor never sends the job back to the raw messages.
+    """
     prepare(spark)
     res = interval_path(messages, catalog)
     res.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    flagged = res.flagged.withColumn("seq", F.col("offset"))
+    res.flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+    flagged = spark.read.parquet(f"{out}/flagged").withColumn("seq", F.col("offset"))
     acc = lateness.accepted(flagged).withColumn("sensor_name", F.col("sensor"))
     rej = lateness.rejected(flagged)
     feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds", mode="overwrite")
     feeds.write_feed(feeds.raw_messages(rej, topic="lateRejected"), f"{out}/feeds")
-    aggs = res.aggregates.select(
+    saved_marks(flagged).write.mode("overwrite").parquet(f"{out}/late_marks")
+    avg = daily.daily_avg(flagged, catalog)
+    sums = daily.daily_sum(flagged, catalog)
+    daily.daily_aggregates(avg, sums).write.mode("overwrite").parquet(f"{out}/daily_aggregates")
+    aggs = spark.read.parquet(f"{out}/daily_aggregates")
+    feeds.write_feed(feeds.daily_aggregate_messages(aggs), f"{out}/feeds")
+    return aggs.select(
         "site",
         "sensor",
         "day",
-        F.when(F.col("aggregate") == "avg", F.col("total")).alias("added_values"),
-        "n",
-        F.col("mean").alias("avg_measurement"),
-        F.when(F.col("aggregate") == "sum", F.col("total")).alias("sum"),
-    ).withColumnRenamed("n", "count")
-    feeds.write_feed(feeds.daily_aggregate_messages(aggs), f"{out}/feeds")
-    saved_marks(res.flagged).write.mode("overwrite").parquet(f"{out}/late_marks")
-    res.aggregates.write.mode("overwrite").parquet(f"{out}/daily_aggregates")
-    return spark.read.parquet(f"{out}/daily_aggregates")
+        F.col("kind").alias("aggregate"),
+        F.coalesce("added_values", "sum").alias("total"),
+        F.col("count").alias("n"),
+        F.col("avg_measurement").alias("mean"),
+    )
 
 
 def run_meter_leak_job(spark: SparkSession, readings: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
-    """Write the aggDayDaily, aggDayDiff and leaks feeds; return the leaks."""
+    """Write the aggDayDaily, aggDayDiff and leaks feeds; return the leaks.
+
+    Daily maxima and daily sums are written once and read back, so every
+    later step starts from those small tables.
+    """
     prepare(spark)
     res = DailyResults(readings, catalog)
-    feeds.write_feed(feeds.daily_max_messages(res.maxima), f"{out}/feeds", mode="overwrite")
-    feeds.write_feed(feeds.daily_diff_messages(res.diffs), f"{out}/feeds")
-    res.leaks.write.mode("overwrite").parquet(f"{out}/leaks")
+    res.maxima.write.mode("overwrite").parquet(f"{out}/daily_max")
+    res.sums.write.mode("overwrite").parquet(f"{out}/daily_sum")
+    maxima = spark.read.parquet(f"{out}/daily_max")
+    sums = spark.read.parquet(f"{out}/daily_sum")
+    diffs = daily.daily_diff(maxima)
+    feeds.write_feed(feeds.daily_max_messages(maxima), f"{out}/feeds", mode="overwrite")
+    feeds.write_feed(feeds.daily_diff_messages(diffs), f"{out}/feeds")
+    totals = balance.device_totals(sums, catalog)
+    leaks = balance.leaks(balance.meter_deltas(diffs, catalog), balance.complete_days(totals))
+    leaks.write.mode("overwrite").parquet(f"{out}/leaks")
     leaks = spark.read.parquet(f"{out}/leaks")
     feeds.write_feed(feeds.leak_messages(leaks), f"{out}/feeds")
     return leaks

@@ -50,7 +50,7 @@ def test_jobs_write_their_feeds(spark, odd, scratch):
     assert topics == {"raw", "totalMovements"}
 
     aggs = jobs.run_interval_job(spark, tables.messages(spark, odd), catalog, f"{scratch}/interval")
-    assert aggs.count() > 0
+    assert_same_rows(aggs.toPandas(), jobs.interval_feed_job(spark, odd).toPandas())
     feeds = spark.read.parquet(f"{scratch}/interval/feeds")
     assert {r.topic for r in feeds.select("topic").distinct().collect()} == {"raw", "lateRejected", "aggDay15min"}
     assert spark.read.parquet(f"{scratch}/interval/quarantine").count() > 0
