@@ -122,12 +122,19 @@ def _dec(v: float) -> Decimal:
     return Decimal(repr(float(v))).quantize(MICRO, rounding=ROUND_HALF_UP)
 
 
+def _micro_units(values: np.ndarray) -> np.ndarray:
+    """Values as whole millionths (the exact decimal(30,6) of a reading)."""
+    return np.rint(values.astype("float64") * 1_000_000).astype("int64")
+
+
 def _round2(d: Decimal) -> float:
     return float(d.quantize(CENT, rounding=ROUND_HALF_EVEN)) + 0.0
 
 
-def _day_of(us: int) -> int:
-    return us // DAY_US
+def _us(series: pd.Series) -> np.ndarray:
+    """Datetimes as int64 microseconds, NaT as NAT."""
+    out = pd.to_datetime(series).to_numpy(dtype="datetime64[us]").astype("int64")
+    return np.where(series.isna().to_numpy(), NAT, out)
 
 
 def daily_window_fn():
@@ -136,40 +143,43 @@ def daily_window_fn():
     Input rows carry aggregate ('avg' or 'sum'), grace_days, ts, value,
     high_water, is_rejected. A window of day D admits an accepted reading
     while its high_water is before D + 1 day + grace, and is emitted once the
-    greatest high_water seen reaches that instant. State: (mark in µs, open
-    windows as JSON {day: [exact sum, count]}).
+    greatest high_water seen reaches that instant. Sums are kept in whole
+    millionths, so they are exact whatever the batch split. State: (mark in
+    µs, open windows as JSON {day: [sum in millionths, count]}).
     """
 
     def fn(key, pdfs, state):
         mark, open_json = (state.get if state.exists else (None, "{}"))
-        windows = {int(k): [Decimal(v[0]), int(v[1])] for k, v in json.loads(open_json or "{}").items()}
+        windows = {int(k): [int(v[0]), int(v[1])] for k, v in json.loads(open_json or "{}").items()}
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if len(pdf) == 0:
             return
         aggregate = pdf["aggregate"].iloc[0]
         grace = int(pdf["grace_days"].iloc[0])
-        ts = pd.to_datetime(pdf["ts"]).to_numpy(dtype="datetime64[us]").astype("int64")
-        hw = pd.to_datetime(pdf["high_water"]).to_numpy(dtype="datetime64[us]").astype("int64")
-        hw_null = pdf["high_water"].isna().to_numpy()
-        for t, h, hn, rej, v in zip(ts, hw, hw_null, pdf["is_rejected"].to_numpy(), pdf["value"].to_numpy()):
-            if rej or hn or v is None or (isinstance(v, float) and np.isnan(v)):
-                continue
-            day = _day_of(int(t))
-            if int(h) < (day + 1 + grace) * DAY_US:
-                w = windows.setdefault(day, [Decimal(0), 0])
-                w[0] += _dec(v)
-                w[1] += 1
-        valid = hw[~hw_null]
-        if len(valid):
-            m = int(valid.max())
+        ts = _us(pdf["ts"])
+        hw = _us(pdf["high_water"])
+        day = ts // DAY_US
+        ok = (
+            ~pdf["is_rejected"].to_numpy(dtype=bool)
+            & (hw != NAT)
+            & (ts != NAT)
+            & pdf["value"].notna().to_numpy()
+            & (hw < (day + 1 + grace) * DAY_US)
+        )
+        if ok.any():
+            adm = pd.DataFrame({"day": day[ok], "units": _micro_units(pdf["value"].to_numpy()[ok])})
+            for d, units, n in adm.groupby("day")["units"].agg(["sum", "count"]).itertuples():
+                w = windows.setdefault(int(d), [0, 0])
+                w[0] += int(units)
+                w[1] += int(n)
+        if (hw != NAT).any():
+            m = int(hw[hw != NAT].max())
             mark = m if mark is None else max(int(mark), m)
-        rows = []
+        closed = []
         if mark is not None:
-            for day in sorted(windows):
-                if (day + 1 + grace) * DAY_US <= int(mark):
-                    total, n = windows.pop(day)
-                    rows.append((day, total, n))
-        state.update((mark, json.dumps({str(k): [str(v[0]), v[1]] for k, v in windows.items()})))
+            closed = [d for d in sorted(windows) if (d + 1 + grace) * DAY_US <= int(mark)]
+        rows = [(d, Decimal(windows[d][0]) / Decimal(1_000_000), windows.pop(d)[1]) for d in closed]
+        state.update((mark, json.dumps({str(k): v for k, v in windows.items()})))
         if not rows:
             return
         site, sensor = key
@@ -203,7 +213,8 @@ def meter_day_fn(order: list[str]):
     D + 1 day; day D is emitted once a reading at or after D + 1 day arrives.
     Each closed day gives a 'max' row and, for the first day or a day right
     after the previous closed day, a 'diff' row. State: (latest time seen in
-    µs, last position, open days as JSON, last closed day and its maximum).
+    µs, last position, open days as JSON {day: [max, time of last reading]},
+    last closed day and its maximum).
     """
 
     def fn(key, pdfs, state):
@@ -215,29 +226,28 @@ def meter_day_fn(order: list[str]):
         pdf, new_last = _ordered(pdfs, order, last)
         if len(pdf) == 0:
             return
-        ts = pd.to_datetime(pdf["ts"]).to_numpy(dtype="datetime64[us]").astype("int64")
-        for t, v in zip(ts, pdf["value"].to_numpy(dtype="float64")):
-            t = int(t)
-            day = _day_of(t)
-            if seen is None or int(seen) < (day + 1) * DAY_US:
-                d = days.get(day)
-                if d is None:
-                    days[day] = [float(v), t]
-                else:
-                    d[0] = max(d[0], float(v))
-                    d[1] = t
-            seen = t if seen is None else max(int(seen), t)
+        ts = _us(pdf["ts"])
+        start = NAT if seen is None else int(seen)
+        before = np.maximum.accumulate(np.concatenate([[start], ts]))[:-1]
+        day = ts // DAY_US
+        ok = (before == NAT) | (before < (day + 1) * DAY_US)
+        if ok.any():
+            adm = pd.DataFrame({"day": day[ok], "value": pdf["value"].to_numpy(dtype="float64")[ok], "ts": ts[ok]})
+            per_day = adm.groupby("day").agg(mx=("value", "max"), last_ts=("ts", "last"))
+            for d, mx, last_ts in per_day.itertuples():
+                cur = days.get(int(d))
+                days[int(d)] = [float(mx) if cur is None else max(cur[0], float(mx)), int(last_ts)]
+        seen = int(max(start, int(ts.max())))
         rows = []
-        for day in sorted(days):
-            if (day + 1) * DAY_US <= int(seen):
-                mx, last_ts = days.pop(day)
-                mx = max(mx, 0.0)
-                rows.append(("max", day, mx, mx, None, last_ts))
-                if prev_day is None:
-                    rows.append(("diff", day, mx, mx, mx, last_ts))
-                elif day == int(prev_day) + 1:
-                    rows.append(("diff", day, mx, mx, mx - float(prev_value), last_ts))
-                prev_day, prev_value = day, mx
+        for d in [d for d in sorted(days) if (d + 1) * DAY_US <= seen]:
+            mx, last_ts = days.pop(d)
+            mx = max(mx, 0.0)
+            rows.append(("max", d, mx, mx, None, last_ts))
+            if prev_day is None:
+                rows.append(("diff", d, mx, mx, mx, last_ts))
+            elif d == int(prev_day) + 1:
+                rows.append(("diff", d, mx, mx, mx - float(prev_value), last_ts))
+            prev_day, prev_value = d, mx
         state.update((seen, json.dumps(new_last), json.dumps({str(k): v for k, v in days.items()}), prev_day, prev_value))
         if not rows:
             return
