@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch.functions import day_of, exact, round2_decimal
-from sitewatch.operators.catalog import AVG, MAX, SUM, sensors_with
-from sitewatch.operators.lateness import SUM_GRACE_DAYS, accepted, admitted
+from sitewatch.operators.catalog import AVG, MAX, SUM, clean_catalog, sensors_with
+from sitewatch.operators.lateness import accepted, admitted, grace_days_for
 from sitewatch.operators.scan import DEFAULT_BLOCK, count_through, max_before, seq_block
 
 AVG_COLUMNS = ["site", "sensor", "day", "total", "n", "mean"]
@@ -18,48 +18,79 @@ DIFF_COLUMNS = ["site", "sensor", "day", "reading", "delta", "last_ts"]
 AGGREGATE_COLUMNS = ["site", "sensor", "day", "kind", "added_values", "count", "avg_measurement", "sum"]
 
 
-def admitted_readings(flagged: DataFrame, catalog: DataFrame, aggregate: str, grace_days: int) -> DataFrame:
-    """Accepted readings of sensors with the given catalog aggregate that
-    their daily window still admits, with a value."""
-    sensors = sensors_with(catalog, aggregate=aggregate).select("site", "sensor")
+def admitted_readings(flagged: DataFrame, catalog: DataFrame, aggregates=(AVG, SUM)) -> DataFrame:
+    """Accepted readings with a value, of sensors whose catalog aggregate is
+    one of ``aggregates``, that their daily window still admits (grace 2
+    days for sums, none for averages)."""
+    sensors = (
+        clean_catalog(catalog)
+        .where(F.col("aggregate").isin(*aggregates))
+        .select("site", "sensor", "aggregate")
+    )
     return (
         accepted(flagged)
         .join(sensors, ["site", "sensor"], "inner")
-        .where(admitted(grace_days) & F.col("value").isNotNull())
+        .where(admitted(grace_days_for("aggregate")) & F.col("value").isNotNull())
         .withColumn("day", day_of("ts"))
     )
 
 
-def _daily_totals(rows: DataFrame) -> DataFrame:
-    # Exact decimal sums combine map-side, so a hot sensor never meets in one
-    # task before the final merge of a few partial sums.
-    return rows.groupBy("site", "sensor", "day").agg(
+def daily_rollup(flagged: DataFrame, catalog: DataFrame, aggregates=(AVG, SUM)) -> DataFrame:
+    """Exact decimal sum and count per averaged or summed sensor and day, in
+    one pass over the flagged readings.
+
+    The sums combine map-side, so a hot sensor never meets in one task
+    before the final merge of a few partial sums.
+    """
+    rows = admitted_readings(flagged, catalog, aggregates)
+    return rows.groupBy("site", "sensor", "aggregate", "day").agg(
         F.sum(exact("value")).cast("decimal(30,6)").alias("_sum"),
         F.count(F.lit(1)).alias("n"),
     )
 
 
-def daily_avg(flagged: DataFrame, catalog: DataFrame, grace_days: int = 0) -> DataFrame:
+def _mean(total, n):
+    return round2_decimal(total / n.cast("decimal(10,0)"))
+
+
+def daily_avg(flagged: DataFrame, catalog: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Sum, count and mean per averaged sensor and day, rounded to 2 places
     (ties to even; the mean from the unrounded sum)."""
-    t = _daily_totals(admitted_readings(flagged, catalog, AVG, grace_days))
+    t = daily_rollup(flagged, catalog, (AVG,)) if rollup is None else rollup.where(F.col("aggregate") == AVG)
     return t.select(
         "site",
         "sensor",
         "day",
         round2_decimal("_sum").alias("total"),
         "n",
-        round2_decimal(F.col("_sum") / F.col("n").cast("decimal(10,0)")).alias("mean"),
+        _mean(F.col("_sum"), F.col("n")).alias("mean"),
     )
 
 
-def daily_sum(flagged: DataFrame, catalog: DataFrame, grace_days: int = SUM_GRACE_DAYS) -> DataFrame:
+def daily_sum(flagged: DataFrame, catalog: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Rounded total per summed device and day; tolerably late readings count,
     and a re-sent reading counts again."""
-    t = _daily_totals(admitted_readings(flagged, catalog, SUM, grace_days))
+    t = daily_rollup(flagged, catalog, (SUM,)) if rollup is None else rollup.where(F.col("aggregate") == SUM)
     return t.select("site", "sensor", "day", round2_decimal("_sum").alias("total"))
 
 
+def daily_aggregates_of(rollup: DataFrame) -> DataFrame:
+    """Average and sum records on one feed, straight from the rollup, with
+    the fields of the other shape left null."""
+    is_avg = F.col("aggregate") == AVG
+    total = round2_decimal("_sum")
+    return rollup.select(
+        "site",
+        "sensor",
+        "day",
+        F.col("aggregate").alias("kind"),
+        F.when(is_avg, total).alias("added_values"),
+        F.when(is_avg, F.col("n")).alias("count"),
+        F.when(is_avg, _mean(F.col("_sum"), F.col("n"))).alias("avg_measurement"),
+        F.when(~is_avg, total).alias("sum"),
+    )
+
+
 def meter_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Readings of the daily meter feed from sensors aggregated by maximum."""
     sensors = sensors_with(catalog, aggregate=MAX).select("site", "sensor")

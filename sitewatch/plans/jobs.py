@@ -40,19 +40,22 @@ def interval_path(messages: DataFrame, catalog: DataFrame) -> IntervalResults:
     dec = msg.ingest_interval(messages)
     r = dec.readings.select("site", "sensor", "ts", "value", "partition", "offset", "timestamp")
     flagged = lateness.flag_late(r, order=MESSAGE_ORDER, block=time_block("timestamp"))
-    avg = daily.daily_avg(flagged, catalog).select(
-        "site", "sensor", "day", F.lit("avg").alias("aggregate"), "total", "n", "mean"
-    )
-    sums = daily.daily_sum(flagged, catalog).select(
+    return IntervalResults(dec.quarantine, flagged, interval_aggregates(flagged, catalog))
+
+
+def interval_aggregates(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily averages and sums of flagged readings in one pass: total for
+    both, count and mean for averages only."""
+    a = daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog))
+    return a.select(
         "site",
         "sensor",
         "day",
-        F.lit("sum").alias("aggregate"),
-        "total",
-        F.lit(None).cast("bigint").alias("n"),
-        F.lit(None).cast("double").alias("mean"),
+        F.col("kind").alias("aggregate"),
+        F.coalesce("added_values", "sum").alias("total"),
+        F.col("count").alias("n"),
+        F.col("avg_measurement").alias("mean"),
     )
-    return IntervalResults(dec.quarantine, flagged, avg.unionByName(sums))
 
 
 def interval_feed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +91,9 @@ def run_interval_job(spark: SparkSession, messages: DataFrame, catalog: DataFram
     feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds", mode="overwrite")
     feeds.write_feed(feeds.raw_messages(rej, topic="lateRejected"), f"{out}/feeds")
     saved_marks(flagged).write.mode("overwrite").parquet(f"{out}/late_marks")
-    avg = daily.daily_avg(flagged, catalog)
-    sums = daily.daily_sum(flagged, catalog)
-    daily.daily_aggregates(avg, sums).write.mode("overwrite").parquet(f"{out}/daily_aggregates")
+    daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)).write.mode("overwrite").parquet(
+        f"{out}/daily_aggregates"
+    )
     aggs = spark.read.parquet(f"{out}/daily_aggregates")
     feeds.write_feed(feeds.daily_aggregate_messages(aggs), f"{out}/feeds")
     return aggs.select(

@@ -40,17 +40,21 @@ class DailyResults:
     def flagged(self) -> DataFrame:
         return lateness.flag_late(interval_readings(self.readings), marks=self.marks)
 
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return daily.daily_rollup(self.flagged, self.catalog)
+
     @cached_property
     def avg(self) -> DataFrame:
-        return daily.daily_avg(self.flagged, self.catalog)
+        return daily.daily_avg(self.flagged, self.catalog, self.rollup)
 
     @cached_property
     def sums(self) -> DataFrame:
-        return daily.daily_sum(self.flagged, self.catalog)
+        return daily.daily_sum(self.flagged, self.catalog, self.rollup)
 
     @cached_property
     def aggregates(self) -> DataFrame:
-        return daily.daily_aggregates(self.avg, self.sums)
+        return daily.daily_aggregates_of(self.rollup)
 
     @cached_property
     def maxima(self) -> DataFrame:
