@@ -132,28 +132,40 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     one folder per day of the point time so an export can be resent by day."""
     (
         lines.select(F.col(column).alias("value"), F.to_date("time").alias("date"))
-        .write.mode("overwrite")
-        .partitionBy("date")
+        .write.partitionBy("date")
         .text(path)
     )
 
 
-def write_points(points: DataFrame, path: str) -> None:
-    """Write points partitioned by date; re-writing the same points rewrites
-    the same date folders with the same rows, so a replay changes nothing."""
+def write_points(points: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Write one batch of points below ``path``, partitioned by date, in the
+    batch's own folder (``batch=<id>``). Writing a batch that is already
+    there does nothing, so replaying a batch changes nothing, and nothing
+    stored is ever removed; ``read_points`` resolves the latest write."""
     (
         points.withColumn("date", F.to_date("time"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("ignore")
         .partitionBy("date")
-        .parquet(path)
+        .parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
     )
 
 
+def read_points(spark, path: str, date_from: str | None = None) -> DataFrame:
+    """The point table of a store written by ``write_points``: for every
+    point the value of the latest batch. ``date_from`` prunes older date
+    folders at planning time."""
+    df = spark.read.parquet(path)
+    if date_from is not None:
+        df = df.where(F.col("date") >= F.to_date(F.lit(date_from)))
+    rank = F.struct(F.col("batch").alias("_b"), F.col("value").alias("_v"))
+    best = df.groupBy(*POINT_KEY).agg(F.max(rank).alias("_best"))
+    return best.select(*POINT_KEY, F.col("_best._v").alias("value"))
+
+
 def retain_store(spark, source: str, target: str, as_of: str, keep: str = "1 day") -> None:
-    """Copy a date-partitioned point store into ``target`` without the date
-    folders older than the cut; older folders are never even listed for
-    reading, thanks to partition pruning on ``date``."""
+    """Copy a point store written by ``write_points`` into the new folder
+    ``target`` without the date folders older than the cut: partition
+    pruning on ``date`` keeps them from being read at all."""
     cut = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {keep}")
     kept = spark.read.parquet(source).where(F.col("date") >= F.to_date(cut)).where(F.col("time") >= cut)
-    kept.write.mode("overwrite").partitionBy("date").parquet(target)
+    kept.write.partitionBy("batch", "date").parquet(target)

@@ -2,7 +2,8 @@
 their feeds, and the storage relay.
 
 Each ``run_*`` function writes every feed of its path below ``out`` (one
-folder per topic) and returns the main result. Re-running a job over the
+folder per topic) and returns the main result. ``out`` must be a new folder:
+a job never replaces data it did not write itself. Re-running a job over the
 same input into a new folder gives the same rows.
 """
 
@@ -83,15 +84,15 @@ def run_interval_job(spark: SparkSession, messages: DataFrame, catalog: DataFram
     """
     prepare(spark)
     res = interval_path(messages, catalog)
-    res.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    res.flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+    res.quarantine.write.parquet(f"{out}/quarantine")
+    res.flagged.write.parquet(f"{out}/flagged")
     flagged = spark.read.parquet(f"{out}/flagged").withColumn("seq", F.col("offset"))
     acc = lateness.accepted(flagged).withColumn("sensor_name", F.col("sensor"))
     rej = lateness.rejected(flagged)
-    feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds", mode="overwrite")
+    feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds")
     feeds.write_feed(feeds.raw_messages(rej, topic="lateRejected"), f"{out}/feeds")
-    saved_marks(flagged).write.mode("overwrite").parquet(f"{out}/late_marks")
-    daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)).write.mode("overwrite").parquet(
+    saved_marks(flagged).write.parquet(f"{out}/late_marks")
+    daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)).write.parquet(
         f"{out}/daily_aggregates"
     )
     aggs = spark.read.parquet(f"{out}/daily_aggregates")
@@ -115,16 +116,16 @@ def run_meter_leak_job(spark: SparkSession, readings: DataFrame, catalog: DataFr
     """
     prepare(spark)
     res = DailyResults(readings, catalog)
-    res.maxima.write.mode("overwrite").parquet(f"{out}/daily_max")
-    res.sums.write.mode("overwrite").parquet(f"{out}/daily_sum")
+    res.maxima.write.parquet(f"{out}/daily_max")
+    res.sums.write.parquet(f"{out}/daily_sum")
     maxima = spark.read.parquet(f"{out}/daily_max")
     sums = spark.read.parquet(f"{out}/daily_sum")
     diffs = daily.daily_diff(maxima)
-    feeds.write_feed(feeds.daily_max_messages(maxima), f"{out}/feeds", mode="overwrite")
+    feeds.write_feed(feeds.daily_max_messages(maxima), f"{out}/feeds")
     feeds.write_feed(feeds.daily_diff_messages(diffs), f"{out}/feeds")
     totals = balance.device_totals(sums, catalog)
     leaks = balance.leaks(balance.meter_deltas(diffs, catalog), balance.complete_days(totals))
-    leaks.write.mode("overwrite").parquet(f"{out}/leaks")
+    leaks.write.parquet(f"{out}/leaks")
     leaks = spark.read.parquet(f"{out}/leaks")
     feeds.write_feed(feeds.leak_messages(leaks), f"{out}/feeds")
     return leaks
@@ -139,8 +140,8 @@ def run_motion_count_job(spark: SparkSession, readings: DataFrame, out: str) ->
     raw = events.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).withColumn(
         "sensor_name", F.col("sensor")
     )
-    feeds.write_feed(feeds.raw_messages(raw), f"{out}/feeds", mode="overwrite")
-    moves.write.mode("overwrite").parquet(f"{out}/moves")
+    feeds.write_feed(feeds.raw_messages(raw), f"{out}/feeds")
+    moves.write.parquet(f"{out}/moves")
     moves = spark.read.parquet(f"{out}/moves")
     feeds.write_feed(feeds.moves_messages(moves.where(F.col("ts").isNotNull())), f"{out}/feeds")
     return moves
@@ -151,7 +152,7 @@ def run_raw_feed(spark: SparkSession, readings: DataFrame, out: str) -> None:
     prepare(spark)
     flagged = lateness.flag_late(readings.where(F.col("feed") == "min15"))
     rows = raw_rows(flagged, readings).where(F.col("value").isNotNull())
-    feeds.write_feed(feeds.raw_messages(rows), out, mode="overwrite")
+    feeds.write_feed(feeds.raw_messages(rows), out)
 
 
 def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: str) -> DataFrame:
@@ -161,7 +162,7 @@ def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: s
     prepare(spark)
     points = series.latest_by_arrival(feeds.to_points(feed_messages))
     series.write_points(points, out)
-    return spark.read.parquet(out)
+    return series.read_points(spark, out)
 
 
 def run_upsert_points(spark: SparkSession, stored: DataFrame, feed_messages: DataFrame, out: str) -> DataFrame:
@@ -170,7 +171,7 @@ def run_upsert_points(spark: SparkSession, stored: DataFrame, feed_messages: Dat
     prepare(spark)
     new = series.new_batch(feeds.to_points(feed_messages))
     series.write_points(series.upsert_points(stored, new), out)
-    return spark.read.parquet(out)
+    return series.read_points(spark, out)
 
 
 def run_exports(spark: SparkSession, points: DataFrame, out: str) -> None:

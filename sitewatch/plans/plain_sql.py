@@ -1,4 +1,4 @@
-"""Reference SQL: what each query returns, stated in plain SQL for DuckDB.
+"""What each query returns, stated in plain SQL for DuckDB.
 
 Every constant is one complete query over the tables registered as views
 under their own names (``readings``, ``sensor_catalog``, ``messages``,
@@ -351,7 +351,27 @@ GROUP BY measurement"""
 APPLY_RETENTION = """SELECT DISTINCT site, measurement, tag_key, tag_value, field, value, time, batch_id
 FROM series_points WHERE time >= TIMESTAMPTZ '2024-03-20 00:00:00+00' - INTERVAL 1 DAY"""
 
-# Query name -> reference SQL.
+LATE_MARK_SNAPSHOT = (
+    _with(*_BASE) + "SELECT site, sensor, max(high_water) AS high_water, max(seq) AS seq FROM fl GROUP BY site, sensor"
+)
+
+MOVE_TOTAL_SNAPSHOT = (
+    _with(_READINGS)
+    + """SELECT site, count(*)::BIGINT AS total_moves, max(seq) AS seq
+FROM r WHERE feed = 'movementSensor' GROUP BY site"""
+)
+
+MISSING_SLOT_REPORT = (
+    _with(*_BASE)
+    + """SELECT fl.site, fl.sensor, CAST(fl.ts AS DATE) AS day,
+       count(DISTINCT floor(epoch(fl.ts) / 900))::BIGINT AS slots,
+       (96 - count(DISTINCT floor(epoch(fl.ts) / 900)))::BIGINT AS missing
+FROM fl JOIN c ON fl.site = c.site AND fl.sensor = c.sensor
+WHERE NOT fl.is_rejected AND c.aggregate IN ('avg', 'sum')
+GROUP BY fl.site, fl.sensor, CAST(fl.ts AS DATE)"""
+)
+
+# Query name -> its plain SQL.
 BY_QUERY = {
     "flag_late": FLAG_LATE,
     "accepted_readings": ACCEPTED_READINGS,
@@ -394,4 +414,7 @@ BY_QUERY = {
     "scan_series": SCAN_SERIES,
     "list_measurements": LIST_MEASUREMENTS,
     "apply_retention": APPLY_RETENTION,
+    "late_mark_snapshot": LATE_MARK_SNAPSHOT,
+    "move_total_snapshot": MOVE_TOTAL_SNAPSHOT,
+    "missing_slot_report": MISSING_SLOT_REPORT,
 }

@@ -429,3 +429,32 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     q = msg.decode_messages(tables.messages(spark, folder)).quarantine
     return q.select("site", "topic", "partition", "offset", "reason")
+
+
+def quarantine_rate_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, input feed and broker day: messages received, how many could
+    not be decoded, and their share, to find sites with broken devices."""
+    prepare(spark)
+    d = msg.with_decoded(tables.messages(spark, folder).where(F.col("topic").isin(*tables.INPUT_FEEDS)))
+    g = d.groupBy("site", "topic", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    )
+    return g.withColumn("share", F.col("quarantined") / F.col("messages"))
+
+
+# Number of 15-minute slots in a day.
+SLOTS_PER_DAY = 96
+
+
+def missing_slot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per averaged or summed sensor and day, the 15-minute slots that
+    delivered at least one accepted reading and how many of the day's 96
+    stayed empty; whole silent days do not appear (see the meter-gap and
+    device-silence reports)."""
+    res = _results(spark, folder)
+    sensors = cat.clean_catalog(res.catalog).where(F.col("aggregate").isin(cat.AVG, cat.SUM)).select("site", "sensor")
+    acc = lateness.accepted(res.flagged).join(sensors, ["site", "sensor"], "inner")
+    slot = F.floor(F.unix_seconds("ts") / 900)
+    g = acc.groupBy("site", "sensor", F.to_date("ts").alias("day")).agg(F.count_distinct(slot).alias("slots"))
+    return g.withColumn("missing", (F.lit(SLOTS_PER_DAY) - F.col("slots")).cast("bigint"))

@@ -159,9 +159,10 @@ def moves_messages(moves: DataFrame, sensor: str = "moveDetection") -> DataFrame
     )
 
 
-def write_feed(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write messages into one folder per topic (Parquet, Kafka's columns)."""
-    messages.write.mode(mode).partitionBy("topic").parquet(path)
+def write_feed(messages: DataFrame, path: str) -> None:
+    """Add messages to a feed folder, one subfolder per topic (Parquet,
+    Kafka's columns). Existing messages are never removed."""
+    messages.write.mode("append").partitionBy("topic").parquet(path)
 
 
 def write_feed_to_kafka(messages: DataFrame, servers: str) -> None:

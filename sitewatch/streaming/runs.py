@@ -98,7 +98,7 @@ def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_e
     copied into the landing folder, so slicing is computed a single time.
     """
     staged = run.path("_sliced")
-    sliced.write.mode("overwrite").partitionBy("_slice").parquet(staged)
+    sliced.write.partitionBy("_slice").parquet(staged)
     for k in range(slices):
         part = run.spark.read.parquet(staged).where(F.col("_slice") == k).drop("_slice")
         part.write.mode("append").parquet(run.path(landing))
@@ -224,15 +224,16 @@ def quarantine_of(decoded: DataFrame) -> DataFrame:
 def stream_store_points(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Result feeds stored continuously as points on top of the stored ones.
 
-    Each micro-batch is written to its own folder (``batch=<id>``),
-    overwritten as a whole if the batch is replayed; the point table is the
-    last write per point across the stored rows and all batch folders.
+    Each micro-batch is appended to its own folder (``batch=<id>``); a
+    replayed batch adds the same rows again, which changes nothing, since
+    the point table is the last write per point across the stored rows and
+    all batch folders.
     """
     run, sliced = _messages_run(spark, folder, "stream-points", tables.FEED_MESSAGES, slices)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pts = feeds.to_points(batch.dropDuplicates(["site", "topic", "partition", "offset"]))
-        pts.write.mode("overwrite").parquet(run.path(f"points/batch={batch_id}"))
+        pts.write.mode("append").parquet(run.path(f"points/batch={batch_id}"))
 
     replay(
         run,
@@ -314,7 +315,7 @@ def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAUL
     run, sliced = _readings_run(spark, folder, "staged", slices)
     catalog = tables.catalog(spark, folder)
     staged = run.path("_sliced")
-    sliced.write.mode("overwrite").partitionBy("_slice").parquet(staged)
+    sliced.write.partitionBy("_slice").parquet(staged)
     for k in range(slices):
         run.spark.read.parquet(staged).where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(
             run.path("landing")

@@ -1,4 +1,4 @@
-"""Every query that plain SQL can state is compared with its reference SQL,
+"""Every query that plain SQL can state is compared with that SQL,
 run in DuckDB over the same tables, on a regular scale and on the odd tables
 (nulls, repeated rows, repeated keys)."""
 
@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from sitewatch.plans import queries, reference_sql
+from sitewatch.plans import queries, plain_sql
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck
 
@@ -14,10 +14,10 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_query_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(plain_sql.BY_QUERY))
+def test_query_matches_plain_sql(spark, name, folder):
     path = data_dir(folder)
-    expected = duck(path).execute(reference_sql.BY_QUERY[name]).df()
+    expected = duck(path).execute(plain_sql.BY_QUERY[name]).df()
     actual = getattr(queries, name)(spark, path)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual.toPandas(), expected)

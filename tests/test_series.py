@@ -67,8 +67,11 @@ def test_point_store_replay_changes_nothing(spark, scratch):
     series.write_points(pts, path)
     series.write_points(pts, path)
     assert spark.read.parquet(path).count() == 1
+    newer = spark.createDataFrame([(1, "w1", "sensorName", "w1", "value", T0, 2.0, 2)], POINTS)
+    series.write_points(newer, path, batch_id=1)
+    assert [r.value for r in series.read_points(spark, path).collect()] == [2.0]
     series.retain_store(spark, path, f"{scratch}/kept", "2024-03-01 12:00:00", "1 day")
-    assert spark.read.parquet(f"{scratch}/kept").count() == 1
+    assert spark.read.parquet(f"{scratch}/kept").count() == 2
 
 
 def test_exports_write_text(spark, scratch):
