@@ -25,7 +25,7 @@ def admitted_readings(flagged: DataFrame, catalog: DataFrame, aggregates=(AVG, S
     sensors = (
         clean_catalog(catalog)
         .where(F.col("aggregate").isin(*aggregates))
-        .select("site", "sensor", "aggregate")
+        .select("site", "sensor", "aggregate", "resource", "role")
     )
     return (
         accepted(flagged)
@@ -43,7 +43,7 @@ def daily_rollup(flagged: DataFrame, catalog: DataFrame, aggregates=(AVG, SUM))
     before the final merge of a few partial sums.
     """
     rows = admitted_readings(flagged, catalog, aggregates)
-    return rows.groupBy("site", "sensor", "aggregate", "day").agg(
+    return rows.groupBy("site", "sensor", "aggregate", "resource", "role", "day").agg(
         F.sum(exact("value")).cast("decimal(30,6)").alias("_sum"),
         F.count(F.lit(1)).alias("n"),
     )

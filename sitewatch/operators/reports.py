@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewatch.functions import day_of, round2_decimal
-from sitewatch.operators.catalog import DEVICE, ENERGY, WATER, sensors_with
+from sitewatch.functions import day_of, round2, round2_decimal
+from sitewatch.operators.catalog import AVG, DEVICE, ENERGY, WATER, sensors_with
 from sitewatch.operators.scan import top_k
 
 
@@ -82,64 +82,93 @@ def approx_active_sensors(active: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def site_daily_summary(
-    avg: DataFrame,
-    totals: DataFrame,
-    deltas: DataFrame,
-    leaks: DataFrame,
-    moves: DataFrame,
-) -> DataFrame:
-    """One dashboard row per site and day.
+def site_daily_summary(rollup: DataFrame, deltas: DataFrame, motion: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One dashboard row per site and day: mean temperature, energy and water
+    device totals, meter deltas, leaks and motion events.
 
-    The inputs are stacked into one long table and folded with a single
-    grouping, one shuffle instead of a chain of full outer joins.
+    The daily rollup (averages and device sums), the meter deltas and the
+    motion events are stacked into one long table and folded by a single
+    grouping, so each input is computed once and there is no chain of outer
+    joins. The leak of a day is derived in the same row: the meter delta
+    minus the device total when every catalog device reported.
     """
-    dbl = "double"
-    parts = [
-        avg.select("site", "day", F.lit("mean").alias("k"), F.col("mean").cast(dbl).alias("v")),
-        totals.select(
-            "site", "day", F.concat(F.lower("resource"), F.lit("_devices")).alias("k"), F.col("total").alias("v")
-        ),
-        deltas.select(
-            "site", "day", F.concat(F.lower("resource"), F.lit("_delta")).alias("k"), F.col("delta").alias("v")
-        ),
-        leaks.select(
-            "site", "day", F.concat(F.lower("leak_type"), F.lit("_leak")).alias("k"), F.col("leak").alias("v")
-        ),
-        moves.where(F.col("ts").isNotNull()).select(
-            "site", day_of("ts").alias("day"), F.lit("move").alias("k"), F.lit(1.0).alias("v")
-        ),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-
-    def pick(name):
-        return F.max(F.when(F.col("k") == name, F.col("v")))
-
-    mean_sum = F.sum(F.when(F.col("k") == "mean", F.col("v").cast("decimal(30,6)")))
-    mean_n = F.count(F.when(F.col("k") == "mean", 1))
+    is_avg = F.col("aggregate") == AVG
+    device = F.col("role") == DEVICE
+    key = (
+        F.when(is_avg, F.lit("mean"))
+        .when(device & (F.col("resource") == ENERGY), F.lit("energy_devices"))
+        .when(device & (F.col("resource") == WATER), F.lit("water_devices"))
+    )
+    exact = "decimal(30,6)"
+    per_sensor = F.when(is_avg, F.bround(F.col("_sum") / F.col("n").cast("decimal(10,0)"), 2)).otherwise(
+        F.bround(F.col("_sum"), 2)
+    )
+    none_dec = F.lit(None).cast(exact)
+    none_dbl = F.lit(None).cast("double")
+    long = (
+        rollup.select("site", "day", key.alias("k"), per_sensor.cast(exact).alias("d"), none_dbl.alias("x"))
+        .where(F.col("k").isNotNull())
+        .unionByName(
+            deltas.select(
+                "site", "day", F.concat(F.lower("resource"), F.lit("_delta")).alias("k"), none_dec.alias("d"),
+                F.col("delta").alias("x"),
+            )
+        )
+        .unionByName(
+            motion.where(F.col("ts").isNotNull()).select(
+                "site", day_of("ts").alias("day"), F.lit("move").alias("k"), none_dec.alias("d"), none_dbl.alias("x")
+            )
+        )
+    )
+
+    def total(name):
+        return F.sum(F.when(F.col("k") == name, F.col("d")))
+
+    def count(name):
+        return F.count(F.when(F.col("k") == name, 1))
+
+    def value(name):
+        return F.max(F.when(F.col("k") == name, F.col("x")))
+
     g = long.groupBy("site", "day").agg(
-        mean_sum.alias("_ms"),
-        mean_n.alias("_mn"),
-        pick("energy_devices").alias("energy_devices"),
-        pick("water_devices").alias("water_devices"),
-        pick("energy_delta").alias("energy_delta"),
-        pick("water_delta").alias("water_delta"),
-        pick("energy_leak").alias("energy_leak"),
-        pick("water_leak").alias("water_leak"),
-        F.count(F.when(F.col("k") == "move", 1)).alias("moves"),
+        total("mean").alias("_ms"),
+        count("mean").alias("_mn"),
+        total("energy_devices").alias("_es"),
+        count("energy_devices").alias("_en"),
+        total("water_devices").alias("_ws"),
+        count("water_devices").alias("_wn"),
+        value("energy_delta").alias("energy_delta"),
+        value("water_delta").alias("water_delta"),
+        count("move").alias("moves"),
     )
-    mean_temp = F.when(F.col("_mn") > 0, round2_decimal(F.col("_ms") / F.col("_mn").cast("decimal(10,0)")))
-    return g.select(
+    devices = sensors_with(catalog, role=DEVICE)
+    expected = devices.groupBy("site").agg(
+        F.count(F.when(F.col("resource") == ENERGY, 1)).alias("_ee"),
+        F.count(F.when(F.col("resource") == WATER, 1)).alias("_we"),
+    )
+    out = g.join(expected, "site", "left")
+    energy = F.when(F.col("_en") > 0, round2_decimal("_es"))
+    water = F.when(F.col("_wn") > 0, round2_decimal("_ws"))
+    out = out.select(
+        "*",
+        F.when(F.col("_mn") > 0, round2_decimal(F.col("_ms") / F.col("_mn").cast("decimal(10,0)"))).alias("mean_temp"),
+        energy.alias("energy_devices"),
+        water.alias("water_devices"),
+    )
+
+    def leak(n, expected_n, delta, devices_total):
+        complete = (F.col(n) > 0) & (F.col(n) == F.coalesce(F.col(expected_n), F.lit(0)))
+        return F.when(complete & F.col(delta).isNotNull(), round2(F.col(delta) - F.col(devices_total)))
+
+    return out.select(
         "site",
         "day",
-        mean_temp.alias("mean_temp"),
+        "mean_temp",
         "energy_devices",
         "water_devices",
         "energy_delta",
         "water_delta",
-        "energy_leak",
-        "water_leak",
+        leak("_en", "_ee", "energy_delta", "energy_devices").alias("energy_leak"),
+        leak("_wn", "_we", "water_delta", "water_devices").alias("water_leak"),
         F.col("moves").cast("bigint").alias("moves"),
     )

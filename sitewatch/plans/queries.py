@@ -261,8 +261,7 @@ def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row per site and day."""
     res = _results(spark, folder)
-    lk = res.leaks.withColumnRenamed("resource", "leak_type")
-    return reports.site_daily_summary(res.avg, res.totals, res.deltas, lk, daily.motion_events(res.readings))
+    return reports.site_daily_summary(res.rollup, res.deltas, daily.motion_events(res.readings), res.catalog)
 
 
 # Messages and scalar functions -----------------------------------------------------
