@@ -44,17 +44,18 @@ def max_before(
     along that order. Null when no earlier row has a value.
     """
     keys = [*scope, "_blk"]
-    d = df.withColumn("_blk", block)
     inner = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carry = Window.partitionBy(*scope).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # The block maxima are taken from the windowed rows, which are already
+    # partitioned by block: the input is read and shuffled once.
+    d = df.withColumn("_blk", block).withColumn("_within", F.max(value).over(inner))
     blocks = (
         d.groupBy(*keys)
         .agg(F.max(value).alias("_bmax"))
         .select(*keys, F.max("_bmax").over(carry).alias("_carried"))
     )
     return (
-        d.withColumn("_within", F.max(value).over(inner))
-        .join(blocks, keys, "left")
+        d.join(blocks, keys, "left")
         .withColumn(out, F.greatest("_carried", "_within"))
         .drop("_blk", "_within", "_carried")
     )
@@ -69,17 +70,16 @@ def count_through(
 ) -> DataFrame:
     """Add ``out``: the number of rows of the scope at or before this one."""
     keys = [*scope, "_blk"]
-    d = df.withColumn("_blk", block)
     inner = Window.partitionBy(*keys).orderBy(*order)
     carry = Window.partitionBy(*scope).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    d = df.withColumn("_blk", block).withColumn("_rank", F.row_number().over(inner))
     blocks = (
         d.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*keys, F.coalesce(F.sum("_n").over(carry), F.lit(0)).alias("_before"))
     )
     return (
-        d.withColumn("_rank", F.row_number().over(inner))
-        .join(blocks, keys, "left")
+        d.join(blocks, keys, "left")
         .withColumn(out, (F.col("_rank") + F.col("_before")).cast("bigint"))
         .drop("_blk", "_rank", "_before")
     )
