@@ -189,6 +189,11 @@ def parse_records(feed_messages: DataFrame) -> DataFrame:
     return feed_messages.select("*", F.inline(F.array(F.struct(F.when(bad.isNull(), rec).alias("rec")))))
 
 
+def _lookup(mapping: dict[str, str]) -> Column:
+    """A literal map column, for looking up a per-feed name by topic."""
+    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+
+
 def _by_topic(mapping: dict[str, str], source: str = "rec") -> Column:
     expr = None
     for topic, field in mapping.items():
@@ -206,12 +211,8 @@ def to_points(feed_messages: DataFrame, keep=("timestamp", "partition")) -> Data
     Every numeric field but the time field becomes a (field, value) row.
     """
     p = parse_records(feed_messages).where(F.col("rec").isNotNull() & F.col("topic").isin(*TIME_FIELD))
-    time_field = F.lit(None).cast("string")
-    for topic, field in TIME_FIELD.items():
-        time_field = F.when(F.col("topic") == topic, F.lit(field)).otherwise(time_field)
-    tag_key = F.lit(None).cast("string")
-    for topic, field in TAG_FIELD.items():
-        tag_key = F.when(F.col("topic") == topic, F.lit(field)).otherwise(tag_key)
+    time_field = _lookup(TIME_FIELD)[F.col("topic")]
+    tag_key = _lookup(TAG_FIELD)[F.col("topic")]
     fields = F.array(
         *[F.struct(F.lit(f).alias("field"), F.col(f"rec.{f}").alias("value")) for f in NUMERIC_FIELDS]
     )
