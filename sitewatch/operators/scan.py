@@ -30,6 +30,15 @@ def time_block(ts: str, width_ms: int = 3_600_000) -> Column:
     return F.floor(F.unix_millis(F.col(ts)) / F.lit(int(width_ms)))
 
 
+def _keyed(df: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Rows with every scope column set (a row without a scope has no
+    running value)."""
+    cond = F.lit(True)
+    for c in scope:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def max_before(
     df: DataFrame,
     scope: Sequence[str],
@@ -41,14 +50,16 @@ def max_before(
     """Add ``out``: the greatest non-null ``value`` of earlier rows of the scope.
 
     Rows are ordered by ``order`` within ``scope``; ``block`` must not decrease
-    along that order. Null when no earlier row has a value.
+    along that order. Null when no earlier row has a value. Rows without a
+    scope are left out.
     """
     keys = [*scope, "_blk"]
     inner = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carry = Window.partitionBy(*scope).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    # The block maxima are taken from the windowed rows, which are already
-    # partitioned by block: the input is read and shuffled once.
-    d = df.withColumn("_blk", block).withColumn("_within", F.max(value).over(inner))
+    # A maximum ignores copies, so the optimizer computes the block maxima
+    # straight from the scan with a map-side partial aggregate: only one
+    # small row per block is shuffled for them.
+    d = _keyed(df, scope).withColumn("_blk", block).withColumn("_within", F.max(value).over(inner))
     blocks = (
         d.groupBy(*keys)
         .agg(F.max(value).alias("_bmax"))
@@ -72,10 +83,11 @@ def count_through(
     keys = [*scope, "_blk"]
     inner = Window.partitionBy(*keys).orderBy(*order)
     carry = Window.partitionBy(*scope).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    d = df.withColumn("_blk", block).withColumn("_rank", F.row_number().over(inner))
+    d = _keyed(df, scope).withColumn("_blk", block).withColumn("_rank", F.row_number().over(inner))
+    # A block's size is the last number given within it.
     blocks = (
         d.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_rank").alias("_n"))
         .select(*keys, F.coalesce(F.sum("_n").over(carry), F.lit(0)).alias("_before"))
     )
     return (
