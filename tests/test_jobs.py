@@ -60,3 +60,10 @@ def test_jobs_write_their_feeds(spark, odd, scratch):
     first = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points").count()
     again = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points").count()
     assert first == again
+
+
+def test_command_line_writes_a_query(sf001, scratch):
+    from sitewatch.__main__ import available, main
+
+    assert "meter_leak_job" in available() and "stream_flag_late" in available()
+    assert main(["leaks", sf001, f"{scratch}/leaks"]) == 0
