@@ -331,3 +331,81 @@ def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAUL
         ),
     )
     return run.table("leaks")
+
+
+def start_topology(
+    spark: SparkSession,
+    messages: DataFrame,
+    catalog: DataFrame,
+    root: str,
+    trigger: str = "1 minute",
+) -> list:
+    """Start the whole application as continuously running queries.
+
+    ``messages`` is a streaming DataFrame with Kafka's columns and ``site``
+    (for example ``sources.messages.kafka_messages(..., stream=True)``).
+    Every stage writes Parquet below ``root`` with its own checkpoint and
+    reads its upstream stage's folder as a file stream, so each stage can be
+    stopped and restarted alone. Stages are started upstream first, each
+    once its upstream has committed a first micro-batch (which creates the
+    folder it reads). Returns the running queries, upstream first.
+    """
+    prepare(spark)
+    run = StreamRun(spark, root)
+    order = stages.MESSAGE_ORDER
+    flag_schema = (
+        "site bigint, sensor string, timestamp timestamp, partition int, offset bigint, ts timestamp,"
+        " value double, high_water timestamp, is_rejected boolean"
+    )
+    moves_schema = "site bigint, timestamp timestamp, partition int, offset bigint, ts timestamp, total_moves bigint"
+
+    def start(name: str, df: DataFrame):
+        return (
+            df.writeStream.format("parquet")
+            .option("path", run.path(name))
+            .option("checkpointLocation", run.path(f"_checkpoints/{name}"))
+            .outputMode("append")
+            .trigger(processingTime=trigger)
+            .queryName(f"sitewatch_{name}")
+            .start()
+        )
+
+    def ready(*qs) -> None:
+        for q in qs:
+            while not q.recentProgress:
+                if q.awaitTermination(1):
+                    raise RuntimeError(f"{q.name} stopped: {q.exception()}")
+
+    def decoded():
+        return run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
+
+    started = [start("decoded", stages.decode_stage(messages))]
+    ready(*started)
+    middle = [
+        start("flagged", stages.flag_stage(decoded(), order)),
+        start("meter_days", stages.meter_stage(decoded(), catalog, order)),
+        start("moves", stages.moves_stage(decoded(), order)),
+    ]
+    ready(*middle)
+    started += middle
+    aggregates = start("aggregates", stages.window_stage(run.source("flagged", flag_schema), catalog))
+    ready(aggregates)
+    leaks = start(
+        "leaks",
+        stages.leak_stage(
+            run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA), catalog
+        ),
+    )
+    ready(leaks)
+    feeds_q = start(
+        "feeds",
+        stages.publish_stage(
+            run.source("flagged", flag_schema),
+            run.source("aggregates", stages.AGGREGATE_SCHEMA),
+            run.source("meter_days", stages.METER_SCHEMA),
+            run.source("leaks", stages.LEAK_SCHEMA),
+            run.source("moves", moves_schema),
+            decoded(),
+        ),
+    )
+    return started + [aggregates, leaks, feeds_q]

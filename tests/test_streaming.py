@@ -85,3 +85,24 @@ def test_topology_publishes_every_feed(spark, sf001):
     out = streaming.telemetry_topology(spark, sf001)
     topics = {r.topic for r in out.select("topic").distinct().collect()}
     assert topics == {"raw", "lateRejected", "aggDay15min", "aggDayDaily", "aggDayDiff", "leaks", "totalMovements"}
+
+
+def test_continuous_topology_equals_replay(spark, sf001, scratch):
+    """The application started as long-running queries over a landing
+    folder publishes the same feeds as the sliced replay."""
+    from sitewatch.streaming import runs, stages
+
+    landing = f"{scratch}/landing"
+    tables.table(spark, sf001, tables.MESSAGES).write.parquet(landing)
+    source = spark.readStream.schema(stages.MESSAGES_SCHEMA).parquet(landing)
+    queries_ = runs.start_topology(spark, source, tables.catalog(spark, sf001), f"{scratch}/app", trigger="1 second")
+    try:
+        for q in queries_:
+            q.processAllAvailable()
+    finally:
+        for q in queries_:
+            q.stop()
+    live = spark.read.parquet(f"{scratch}/app/feeds")
+    replayed = streaming.telemetry_topology(spark, sf001)
+    cols = ["site", "topic", "key", "value"]
+    assert_same_rows(live.select(*cols).toPandas(), replayed.select(*cols).toPandas())
