@@ -371,6 +371,19 @@ WHERE NOT fl.is_rejected AND c.aggregate IN ('avg', 'sum')
 GROUP BY fl.site, fl.sensor, CAST(fl.ts AS DATE)"""
 )
 
+METER_REGRESSIONS = (
+    _with(_READINGS, _CATALOG, _MAX, _DIFF) + "SELECT site, sensor, day, reading, delta FROM df WHERE delta < 0"
+)
+
+LEAK_ROLLING_WEEK = (
+    _with(*_BALANCE, _leaks(0))
+    + """SELECT site, resource, day, leak, """
+    + _R2.format(x="avg(leak) OVER w")
+    + """ AS week_mean, count(*) OVER w AS week_days
+FROM lk
+WINDOW w AS (PARTITION BY site, resource ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+)
+
 # Query name -> its plain SQL.
 BY_QUERY = {
     "flag_late": FLAG_LATE,
@@ -417,4 +430,6 @@ BY_QUERY = {
     "late_mark_snapshot": LATE_MARK_SNAPSHOT,
     "move_total_snapshot": MOVE_TOTAL_SNAPSHOT,
     "missing_slot_report": MISSING_SLOT_REPORT,
+    "meter_regressions": METER_REGRESSIONS,
+    "leak_rolling_week": LEAK_ROLLING_WEEK,
 }

@@ -457,3 +457,30 @@ def missing_slot_report(spark: SparkSession, folder: str) -> DataFrame:
     slot = F.floor(F.unix_seconds("ts") / 900)
     g = acc.groupBy("site", "sensor", F.to_date("ts").alias("day")).agg(F.count_distinct(slot).alias("slots"))
     return g.withColumn("missing", (F.lit(SLOTS_PER_DAY) - F.col("slots")).cast("bigint"))
+
+
+def meter_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter days whose daily maximum fell below the previous day's: a
+    cumulative meter going backwards was reset, replaced or misread, and the
+    day's leak cannot be trusted."""
+    d = _results(spark, folder).diffs
+    return d.where(F.col("delta") < 0).select("site", "sensor", "day", "reading", "delta")
+
+
+def leak_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, resource and day with a leak: the mean leak and the number
+    of leak days over the seven calendar days ending that day, to show a
+    trend rather than one day's noise. One row per site, resource and day,
+    so each window partition holds one meter's days."""
+    from pyspark.sql import Window
+
+    lk = _results(spark, folder).leaks
+    w = Window.partitionBy("site", "resource").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return lk.select(
+        "site",
+        "resource",
+        "day",
+        "leak",
+        round2_expr(F.avg("leak").over(w)).alias("week_mean"),
+        F.count(F.lit(1)).over(w).alias("week_days"),
+    )
