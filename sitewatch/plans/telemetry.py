@@ -1,9 +1,10 @@
 """The daily results of one set of readings and one catalog.
 
-Each result is a lazily built DataFrame; results that several others use
-(the late flags, the daily sums, the meter maxima) are built once per
-``DailyResults`` so their plans are identical and Spark reuses their
-shuffles within a query.
+Each result is a lazily built DataFrame, built once per ``DailyResults``.
+Results that several outputs share come from one pass: the rollup holds the
+daily averages and sums of all sensors, the device totals hold both
+resources, and the leaks join both resources at once, so a query that needs
+several of them does not recompute the late filter per output.
 """
 
 from __future__ import annotations
