@@ -224,7 +224,8 @@ def quarantine_of(decoded: DataFrame) -> DataFrame:
 def stream_store_points(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Result feeds stored continuously as points on top of the stored ones.
 
-    Each micro-batch is appended to its own folder (``batch=<id>``); a
+    Each micro-batch is appended to its own folder (``batch=<id>``,
+    partitioned by date inside); a
     replayed batch adds the same rows again, which changes nothing, since
     the point table is the last write per point across the stored rows and
     all batch folders.
@@ -233,7 +234,9 @@ def stream_store_points(spark: SparkSession, folder: str, slices: int = DEFAULT_
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pts = feeds.to_points(batch.dropDuplicates(["site", "topic", "partition", "offset"]))
-        pts.write.mode("append").parquet(run.path(f"points/batch={batch_id}"))
+        pts.withColumn("date", F.to_date("time")).write.mode("append").partitionBy("date").parquet(
+            run.path(f"points/batch={batch_id}")
+        )
 
     replay(
         run,
