@@ -55,12 +55,20 @@ def _closed_aggregates(res: DailyResults):
     return res.aggregates.join(marks, ["site", "sensor"]).where(F.col("_mark") >= closes).drop("_mark")
 
 
-def test_stream_daily_windows(spark, sf001):
-    res = DailyResults(tables.readings(spark, sf001), tables.catalog(spark, sf001))
-    _same(streaming.stream_daily_windows(spark, sf001), _closed_aggregates(res))
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stream_daily_windows(spark, name):
+    from tests.conftest import data_dir
+
+    folder = data_dir(name)
+    res = DailyResults(tables.readings(spark, folder), tables.catalog(spark, folder))
+    _same(streaming.stream_daily_windows(spark, folder), _closed_aggregates(res))
+
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stream_leak_join_and_staged_restart(spark, name):
+    from tests.conftest import data_dir
 
-def test_stream_leak_join_and_staged_restart(spark, sf001):
+    sf001 = data_dir(name)
     res = DailyResults(tables.readings(spark, sf001), tables.catalog(spark, sf001))
     aggs = _closed_aggregates(res)
     sums = aggs.where(F.col("kind") == "sum").select("site", "sensor", "day", F.col("sum").alias("total"))
