@@ -45,6 +45,7 @@ def flag_late(
     order: Sequence[str] = ("seq",),
     block: Column | None = None,
     keep_mark: bool = False,
+    start: str | None = None,
 ) -> DataFrame:
     """Flag each reading against the high-water mark of its scope.
 
@@ -55,7 +56,9 @@ def flag_late(
 
     A null ``ts`` takes the mark before it; with no mark the reading is left
     out. ``high_water`` is the mark after the reading. ``keep_mark`` also
-    returns the mark before it, as ``mark_before``.
+    returns the mark before it, as ``mark_before``. ``start`` names a column
+    already holding each row's saved starting mark (for inputs resumed by
+    the caller), which is dropped from the result.
     """
     scope, order = list(scope), list(order)
     block = seq_block("seq", DEFAULT_BLOCK) if block is None else block
@@ -67,9 +70,10 @@ def flag_late(
         r = r.join(saved, ["site", "sensor"], "left").where(
             F.col("_saved_seq").isNull() | (F.col("seq") > F.col("_saved_seq"))
         )
+        start = "_start"
     r = max_before(r, scope, order, "ts", block, "mark_before")
-    if marks is not None:
-        r = r.withColumn("mark_before", F.greatest("mark_before", "_start")).drop("_start", "_saved_seq")
+    if start is not None:
+        r = r.withColumn("mark_before", F.greatest("mark_before", start)).drop(start, "_saved_seq")
     ts = F.coalesce(F.col("ts"), F.col("mark_before"))
     rejected = F.coalesce(ts < F.col("mark_before") - _seconds(tolerance_seconds), F.lit(False))
     out = (

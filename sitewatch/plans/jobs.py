@@ -35,12 +35,29 @@ class IntervalResults:
     aggregates: DataFrame
 
 
-def interval_path(messages: DataFrame, catalog: DataFrame) -> IntervalResults:
+def interval_path(messages: DataFrame, catalog: DataFrame, marks: DataFrame | None = None) -> IntervalResults:
     """Decode 15-minute messages, flag late readings in broker order and roll
-    up the accepted ones into daily averages and sums."""
+    up the accepted ones into daily averages and sums.
+
+    ``marks`` (as written by ``saved_marks``) resumes a stopped run: per
+    sensor only messages after the last one processed count, and the mark
+    starts at the saved high-water mark.
+    """
     dec = msg.ingest_interval(messages)
     r = dec.readings.select("site", "sensor", "ts", "value", "partition", "offset", "timestamp")
-    flagged = lateness.flag_late(r, order=MESSAGE_ORDER, block=time_block("timestamp"))
+    start = None
+    if marks is not None:
+        saved = marks.select(
+            "site", "sensor", F.col("high_water").alias("_start"), F.col("last_message").alias("_last")
+        )
+        position = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
+        r = (
+            r.join(saved, ["site", "sensor"], "left")
+            .where(F.col("_last").isNull() | (position > F.col("_last")))
+            .drop("_last")
+        )
+        start = "_start"
+    flagged = lateness.flag_late(r, order=MESSAGE_ORDER, block=time_block("timestamp"), start=start)
     return IntervalResults(dec.quarantine, flagged, interval_aggregates(flagged, catalog))
 
 
@@ -67,7 +84,7 @@ def interval_feed_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_marks(flagged: DataFrame) -> DataFrame:
     """Late-filter state to resume from: per sensor the greatest accepted
-    time and the last message processed."""
+    time and the last message processed (broker time, partition, offset)."""
     return flagged.groupBy("site", "sensor").agg(
         F.max("high_water").alias("high_water"),
         F.max(F.struct(*[F.col(c) for c in MESSAGE_ORDER])).alias("last_message"),

@@ -67,3 +67,16 @@ def test_command_line_writes_a_query(sf001, scratch):
 
     assert "meter_leak_job" in available() and "stream_flag_late" in available()
     assert main(["leaks", sf001, f"{scratch}/leaks"]) == 0
+
+
+
+def test_interval_job_resumes_from_saved_marks(spark, sf001):
+    """Flagging the messages up to a stop, saving the marks and resuming over
+    all messages gives the rows of one pass."""
+    m = tables.messages(spark, sf001).where(F.col("topic") == "min15")
+    catalog = tables.catalog(spark, sf001)
+    whole = jobs.interval_path(m, catalog).flagged
+    stop = m.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(timestamp))")).first()[0]
+    first = jobs.interval_path(m.where(F.unix_micros("timestamp") <= F.lit(stop)), catalog).flagged
+    resumed = jobs.interval_path(m, catalog, marks=jobs.saved_marks(first)).flagged
+    assert_same_rows(first.unionByName(resumed).toPandas(), whole.toPandas())
