@@ -1,4 +1,5 @@
-"""Small hand-built tables for the unit tests."""
+"""Small hand-built tables for the unit tests. Every row is made up for the
+tests (sites, sensors and figures are invented or hand-worked)."""
 
 from __future__ import annotations
 
