@@ -312,27 +312,39 @@ def telemetry_topology(spark: SparkSession, folder: str, slices: int = 2) -> Dat
 
 
 def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Three checkpointed stages run one after another and each restarted on
-    every slice: (1) decode and flag, (2) daily aggregates, (3) meter
-    differences and leaks. Returns the leaks of stage 3."""
-    run, sliced = _readings_run(spark, folder, "staged", slices)
+    """The application in three checkpointed stages over the stored messages:
+    (1) decode and flag, run after every landed slice; (2) daily aggregates;
+    (3) meter differences and leaks. Stages 2 and 3 start only after stage 1
+    has seen everything and are each run twice, so the result shows that a
+    stage restarted alone changes nothing. Returns the leaks of stage 3."""
+    run, sliced = _messages_run(spark, folder, "staged", tables.MESSAGES, slices)
     catalog = tables.catalog(spark, folder)
-    staged = run.path("_sliced")
-    sliced.write.partitionBy("_slice").parquet(staged)
-    for k in range(slices):
-        run.spark.read.parquet(staged).where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(
-            run.path("landing")
-        )
-        run.run("flagged", stages.flag_stage(_readings_stream(run)))
-    for _ in range(2):
-        run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
-        run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
-    run.run(
-        "leaks",
-        stages.leak_stage(
-            run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA), catalog
-        ),
+    order = stages.MESSAGE_ORDER
+    flag_schema = (
+        "site bigint, sensor string, timestamp timestamp, partition int, offset bigint, ts timestamp,"
+        " value double, high_water timestamp, is_rejected boolean"
     )
+
+    def decoded():
+        return run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
+
+    def stage_one():
+        run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA)))
+        run.run("flagged", stages.flag_stage(decoded(), order))
+
+    replay(run, "landing", sliced, slices, stage_one)
+    for _ in range(2):
+        run.run("aggregates", stages.window_stage(run.source("flagged", flag_schema), catalog))
+    for _ in range(2):
+        run.run("meter_days", stages.meter_stage(decoded(), catalog, order))
+        run.run(
+            "leaks",
+            stages.leak_stage(
+                run.source("aggregates", stages.AGGREGATE_SCHEMA),
+                run.source("meter_days", stages.METER_SCHEMA),
+                catalog,
+            ),
+        )
     return run.table("leaks")
 
 

@@ -77,7 +77,29 @@ def test_stream_leak_join_and_staged_restart(spark, name):
     lk = balance.leaks(balance.meter_deltas(diffs, res.catalog), balance.complete_days(totals))
     expected = lk.select("site", F.col("resource").alias("leak_type"), "day", "leak")
     _same(streaming.stream_leak_join(spark, sf001), expected)
-    _same(streaming.staged_stream_restart(spark, sf001), expected)
+
+
+def _closed_leaks(res: DailyResults):
+    aggs = _closed_aggregates(res)
+    sums = aggs.where(F.col("kind") == "sum").select("site", "sensor", "day", F.col("sum").alias("total"))
+    diffs = daily.daily_diff(_closed_maxima(res))
+    totals = balance.device_totals(sums, res.catalog)
+    lk = balance.leaks(balance.meter_deltas(diffs, res.catalog), balance.complete_days(totals))
+    return lk.select("site", F.col("resource").alias("leak_type"), "day", "leak")
+
+
+def test_staged_restart_over_messages(spark, sf001):
+    """The staged run over the stored messages equals the batch leaks of the
+    decoded readings numbered in broker order, for closed days."""
+    from pyspark.sql import Window
+
+    from sitewatch.sources import messages as msg
+
+    dec = msg.decode_messages(tables.messages(spark, sf001)).readings
+    w = Window.partitionBy("site").orderBy("timestamp", "partition", "offset")
+    readings = dec.select("site", "feed", "sensor", "ts", "value", F.row_number().over(w).cast("bigint").alias("seq"))
+    res = DailyResults(readings, tables.catalog(spark, sf001))
+    _same(streaming.staged_stream_restart(spark, sf001), _closed_leaks(res))
 
 
 def test_stream_decode_equals_batch(spark, odd):
