@@ -8,14 +8,16 @@ DataFrame. Copies of a record are removed where a table is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitewatch.functions import clean_sensor_key as clean_key_expr
 from sitewatch.functions import day_key as day_key_expr
 from sitewatch.functions import day_start as day_start_expr
 from sitewatch.functions import epoch_millis as epoch_millis_expr
 from sitewatch.functions import from_epoch_millis, round2 as round2_expr
 from sitewatch.operators import balance, catalog as cat, daily, lateness, reports, series
+from sitewatch.operators.scan import max_before, seq_block
 from sitewatch.plans.feeds import raw_rows
 from sitewatch.plans.telemetry import DailyResults, interval_readings
 from sitewatch.session import prepare
@@ -46,8 +48,6 @@ def resume_late_flags(spark: SparkSession, folder: str) -> DataFrame:
 def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's event time: its own, else the greatest earlier one of
     its sensor."""
-    from sitewatch.operators.scan import max_before, seq_block
-
     prepare(spark)
     r = tables.readings(spark, folder)
     m = max_before(r, ["site", "sensor"], ["seq"], "ts", seq_block(), "_prior")
@@ -289,11 +289,9 @@ def ingest_motion(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_sensor_key(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor name of every message key."""
-    from sitewatch.functions import clean_sensor_key as clean
-
     prepare(spark)
     m = tables.messages(spark, folder)
-    return m.select("site", "topic", "partition", "offset", clean("key").alias("sensor"))
+    return m.select("site", "topic", "partition", "offset", clean_key_expr("key").alias("sensor"))
 
 
 def parse_reading_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,8 +470,6 @@ def leak_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
     of leak days over the seven calendar days ending that day, to show a
     trend rather than one day's noise. One row per site, resource and day,
     so each window partition holds one meter's days."""
-    from pyspark.sql import Window
-
     lk = _results(spark, folder).leaks
     w = Window.partitionBy("site", "resource").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return lk.select(

@@ -108,7 +108,7 @@ def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_e
 def _readings_run(spark: SparkSession, folder: str, name: str, slices: int):
     prepare(spark)
     run = StreamRun(spark, new_run_dir(spark, name))
-    readings = tables.readings(spark, folder).select(*[c.split()[0] for c in stages.READINGS_SCHEMA.split(", ")])
+    readings = tables.readings(spark, folder).select(*stages.READINGS_COLUMNS)
     return run, slice_by_position(readings, "seq", slices)
 
 

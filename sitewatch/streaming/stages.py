@@ -19,6 +19,7 @@ from sitewatch.sources import feeds, messages as msg
 from sitewatch.streaming import state as st
 
 READINGS_SCHEMA = "site bigint, feed string, sensor string, ts timestamp, value double, seq bigint"
+READINGS_COLUMNS = ["site", "feed", "sensor", "ts", "value", "seq"]
 MESSAGES_SCHEMA = (
     "site bigint, topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 )
