@@ -79,15 +79,21 @@ def count_through(
     block: Column,
     out: str,
 ) -> DataFrame:
-    """Add ``out``: the number of rows of the scope at or before this one."""
+    """Add ``out``: the number of rows of the scope at or before this one.
+
+    ``order`` must be unique within the scope (an arrival position).
+    """
     keys = [*scope, "_blk"]
     inner = Window.partitionBy(*keys).orderBy(*order)
     carry = Window.partitionBy(*scope).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    d = _keyed(df, scope).withColumn("_blk", block).withColumn("_rank", F.row_number().over(inner))
-    # A block's size is the last number given within it.
+    base = _keyed(df, scope).withColumn("_blk", block)
+    d = base.withColumn("_rank", F.row_number().over(inner))
+    # A block's size is its number of distinct positions. Counting distinct
+    # positions ignores copies, so the optimizer takes the sizes straight from
+    # the scan (map-side, positions only) instead of removing copies again.
     blocks = (
-        d.groupBy(*keys)
-        .agg(F.max("_rank").alias("_n"))
+        base.groupBy(*keys)
+        .agg(F.count_distinct(*order).alias("_n"))
         .select(*keys, F.coalesce(F.sum("_n").over(carry), F.lit(0)).alias("_before"))
     )
     return (
