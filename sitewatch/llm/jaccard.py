@@ -25,11 +25,12 @@ from sitewatch.llm.bytetext import GRAPHIC, U64, lists, shingles, text_chunks, w
 from sitewatch.llm.components import connected_components
 from sitewatch.llm.frames import row_key, saved
 
-SHINGLE = 4
-PERCENT = 85
-#: Orders that must agree at once, and how many such triples there are. A pair at the
-#: threshold agrees in none of them with a chance of (1 - 0.85**3)**22 < 1e-9.
-AT_ONCE, TRIPLES = 3, 22
+SHINGLE = 5
+PERCENT = 80
+#: Orders that must agree at once, and how many such triples there are. A pair with a
+#: similarity of 0.8 agrees in none of them with a chance of (1 - 0.8**3)**28 < 2e-9, one
+#: of 0.85 with less than 3e-12.
+AT_ONCE, TRIPLES = 3, 28
 #: Counters of the sketch that ranks tokens by rarity; any ranking gives the same result.
 COUNTERS = 1 << 18
 

@@ -49,7 +49,7 @@ def lattice_cells(unit: np.ndarray, *, tables: int, probes: int, scale: float, s
         yield t, np.stack([(nearest_e8(flat + s) * factors).sum(1) for s in (np.zeros(8), *steps)], 1)
 
 
-def link_embeddings(vectors: DataFrame, *, cosine: float = COSINE, tables: int = 12, probes: int = 10, scale: float = 2.0, seed: int = 5) -> DataFrame:
+def link_embeddings(vectors: DataFrame, *, cosine: float = COSINE, tables: int = 16, probes: int = 16, scale: float = 1.4, seed: int = 5) -> DataFrame:
     """Links between vectors (vec_id, embedding, label) of one label and cosine ``cosine`` or more.
 
     Equal vectors of a label form a class, and pairs are sought between classes. Returns

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from sitewatch.llm.bytetext import lists
 
@@ -161,7 +161,7 @@ def encode_pieces(docs: DataFrame, model: bytes, *, dropout: float = 0.1, seed:
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Replace pieces by the text that they stand for; null pieces give a null text."""
     rest = [f for f in encoded.schema.fields if f.name not in ("text", "pieces")]
-    schema = StructType(rest).add("text", "string")
+    schema = StructType([*rest, StructField("text", StringType())])
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.llm import archives, contamination, language, lattice, licences, pieces, toxicity
+from sitewatch.llm import archives, contamination, jaccard, language, lattice, licences, passages, pieces, suffixes, toxicity
 from sitewatch.llm.frames import fold_of, table
 from sitewatch.session import new_run_dir
 
@@ -65,3 +65,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     filters = language.learn_languages(docs.where(fold_of("doc_id") != HELD_OUT))
     return language.predict_language(docs.select("doc_id", _held_out(), "text"), filters).drop("text")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Long strings removed from each document because they stand elsewhere too."""
+    return suffixes.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are 85 % alike."""
+    return jaccard.group_near_duplicates(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that a document has in common with an earlier one."""
+    return passages.find_passages(table(spark, folder, "documents"))
