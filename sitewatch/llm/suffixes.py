@@ -29,6 +29,8 @@ ANCHOR = 128
 PIECE = 4 << 20
 #: An anchor with more different spans than this is decided by counting string hashes.
 CROWD = 1000
+#: Strings of a crowded anchor that are counted together where they are alike.
+BLOCK = 16
 #: Symbols in one suffix array; a single anchor's spans may exceed it.
 SYMBOLS = 1 << 19
 
@@ -210,16 +212,34 @@ def repeated_spans(spans: DataFrame, texts: DataFrame, length: int) -> DataFrame
     shape = "anchor long, span long, low long, high long"
     few = pieces.where(F.col("kinds") <= CROWD).select("anchor", "span", "at", "piece").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, shape)
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for anchor, span, piece in zip(batch["anchor"], batch["span"], batch["piece"]):
+            rows = []
+            for anchor, span, at, piece in zip(batch["anchor"], batch["span"], batch["at"], batch["piece"]):
                 (h,) = run_hashes(np.frombuffer(piece, np.uint8), 256)
                 n = len(piece) - length + 1
-                yield pd.DataFrame({"anchor": anchor, "span": span, "low": np.arange(n), "string": mix(h[:n] * U64(3) + h[length - 256 : length - 256 + n]).view(np.int64)})
-
-    strings = pieces.where(F.col("kinds") > CROWD).select("anchor", "span", "piece").mapInPandas(hashed, "anchor long, span long, low long, string long")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    many = strings.join(twice, "string").select("anchor", "span", "low", (F.col("low") + 1).alias("high"))
+                strings = mix(h[:n] * U64(3) + h[length - 256 : length - 256 + n])
+                block = (at - np.arange(n)) // BLOCK
+                edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), n]
+                for low, high in zip(edges[:-1], edges[1:]):
+                    # The bytes that all strings of this block have, in every span of the anchor.
+                    first = at - BLOCK * int(block[low])
+                    core = hash((int(h[first]), int(h[first + length - BLOCK + 1 - 256]), int(block[low])))
+                    own = strings[low:high].view(np.int64).tolist()
+                    rows.append((anchor, span, low, core, hash(tuple(own)), own))
+            yield pd.DataFrame(rows, columns=["anchor", "span", "low", "core", "all", "strings"])
+
+    # Crowds: strings are taken in blocks. A block whose core is unique cannot repeat, equal
+    # blocks repeat whole, and only different blocks with one core are taken apart.
+    blocks = pieces.where(F.col("kinds") > CROWD).select("anchor", "span", "at", "piece").mapInPandas(blocked, "anchor long, span long, low long, core long, all long, strings array<long>")
+    blocks = saved(blocks, "string-blocks")
+    alike = blocks.groupBy("core", "all").agg(F.count("*").alias("n"), F.max("strings").alias("strings"))
+    mixed = alike.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    apart = alike.join(mixed, "core").select("core", "all", "n", F.posexplode("strings").alias("at", "string"))
+    twice = apart.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    singly = apart.where("n = 1").join(twice, "string").select("core", "all", "at", F.lit(1).alias("size"))
+    places = singly.unionByName(alike.where("n > 1").select("core", "all", F.lit(0).alias("at"), F.size("strings").alias("size")))
+    many = blocks.join(places, ["core", "all"]).select("anchor", "span", (F.col("low") + F.col("at")).alias("low"), (F.col("low") + F.col("at") + F.col("size")).alias("high"))
     return whole.unionByName(few).unionByName(many)
 
 
