@@ -137,17 +137,21 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     )
 
 
-def write_points(points: DataFrame, path: str, batch_id: int = 0) -> None:
+def write_points(points: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch of points below ``path``, partitioned by date, in the
-    batch's own folder (``batch=<id>``). Writing a batch that is already
-    there does nothing, so replaying a batch changes nothing, and nothing
-    stored is ever removed; ``read_points`` resolves the latest write."""
-    (
-        points.withColumn("date", F.to_date("time"))
-        .write.mode("ignore")
-        .partitionBy("date")
-        .parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
-    )
+    batch's own folder (``batch=<id>``). A batch whose write was completed is
+    not written again, so replaying it changes nothing; one that failed midway
+    is. Nothing stored is ever removed; ``read_points`` resolves the latest
+    write, and rows that a failed attempt left are copies of the same points."""
+    target = f"{path.rstrip('/')}/batch={int(batch_id)}"
+    if not _completed(points.sparkSession, target):
+        points.withColumn("date", F.to_date("time")).write.mode("append").partitionBy("date").parquet(target)
+
+
+def _completed(spark, folder: str) -> bool:
+    """Whether a write to the folder ended well, by the marker that Spark leaves."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def read_points(spark, path: str, date_from: str | None = None) -> DataFrame:

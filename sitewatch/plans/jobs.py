@@ -157,8 +157,9 @@ def run_motion_count_job(spark: SparkSession, readings: DataFrame, out: str) ->
     raw = events.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).withColumn(
         "sensor_name", F.col("sensor")
     )
-    feeds.write_feed(feeds.raw_messages(raw), f"{out}/feeds")
+    # First the table that refuses a second run into the same folder.
     moves.write.parquet(f"{out}/moves")
+    feeds.write_feed(feeds.raw_messages(raw), f"{out}/feeds")
     moves = spark.read.parquet(f"{out}/moves")
     feeds.write_feed(feeds.moves_messages(moves.where(F.col("ts").isNotNull())), f"{out}/feeds")
     return moves
@@ -172,22 +173,24 @@ def run_raw_feed(spark: SparkSession, readings: DataFrame, out: str) -> None:
     feeds.write_feed(feeds.raw_messages(rows), out)
 
 
-def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: str) -> DataFrame:
+def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Storage relay: points of the result feeds, latest message winning,
-    written partitioned by date. Replaying the same messages rewrites the
-    same rows."""
+    written partitioned by date as write batch ``batch_id``. Replaying a
+    batch changes nothing; new messages need a greater id."""
     prepare(spark)
     points = series.latest_by_arrival(feeds.to_points(feed_messages))
-    series.write_points(points, out)
+    series.write_points(points, out, batch_id)
     return series.read_points(spark, out)
 
 
-def run_upsert_points(spark: SparkSession, stored: DataFrame, feed_messages: DataFrame, out: str) -> DataFrame:
+def run_upsert_points(
+    spark: SparkSession, stored: DataFrame, feed_messages: DataFrame, out: str, batch_id: int
+) -> DataFrame:
     """Store the result feeds on top of the stored points into ``out``,
     partitioned by date."""
     prepare(spark)
     new = series.new_batch(feeds.to_points(feed_messages))
-    series.write_points(series.upsert_points(stored, new), out)
+    series.write_points(series.upsert_points(stored, new), out, batch_id)
     return series.read_points(spark, out)
 
 

@@ -213,10 +213,12 @@ def to_points(feed_messages: DataFrame, keep=("timestamp", "partition")) -> Data
     p = parse_records(feed_messages).where(F.col("rec").isNotNull() & F.col("topic").isin(*TIME_FIELD))
     time_field = _lookup(TIME_FIELD)[F.col("topic")]
     tag_key = _lookup(TAG_FIELD)[F.col("topic")]
-    fields = F.array(
-        *[F.struct(F.lit(f).alias("field"), F.col(f"rec.{f}").alias("value")) for f in NUMERIC_FIELDS]
+    # Every number of the record, whatever its name; a quoted one is text.
+    members = F.map_entries(F.from_json(F.col("value").cast("string"), "map<string, variant>"))
+    fields = F.transform(
+        F.filter(members, lambda e: F.schema_of_variant(e["value"]).rlike("^(BIGINT|DOUBLE|DECIMAL)") & (e["key"] != F.col("_time_field"))),
+        lambda e: F.struct(e["key"].alias("field"), F.variant_get(e["value"], "$", "double").alias("value")),
     )
-    fields = F.filter(fields, lambda e: e["value"].isNotNull() & (e["field"] != F.col("_time_field")))
     tag_value = _by_topic(TAG_FIELD)
     time = from_epoch_millis(_by_topic(TIME_FIELD).cast("bigint"))
     pts = (

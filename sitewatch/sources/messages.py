@@ -26,6 +26,9 @@ PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERM
 # exponent. Anything else (empty, "n/a", NaN, Infinity) is not a reading.
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# Greatest size of a reading: sums of so large values still fit the exact types.
+LARGEST_READING = 1e12
+
 QUARANTINE_COLUMNS = ["site", "topic", "partition", "offset", "reason"]
 READING_COLUMNS = ["site", "feed", "sensor", "ts", "value", "partition", "offset"]
 
@@ -70,6 +73,8 @@ def with_decoded(messages: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), F.lit("invalid produceDate"))
         .when(F.col("value_text").isNull() | (F.col("value_text") == ""), F.lit("missing value"))
         .when(F.col("reading").isNull(), F.lit("non-numeric value"))
+        .when(F.abs("reading") > LARGEST_READING, F.lit("value out of range"))
+        .when(F.col("site").isNull(), F.lit("missing site"))
     )
     return checked.withColumn("reason", reason)
 
@@ -164,11 +169,14 @@ def message_time_text(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_messages(spark: SparkSession, servers: str, topics, stream: bool = False) -> DataFrame:
+def kafka_messages(
+    spark: SparkSession, servers: str, topics, stream: bool = False, site: int | None = None
+) -> DataFrame:
     """Messages straight from the brokers, from the earliest offset.
 
     Needs the Spark Kafka connector on the classpath. ``site`` is taken from
-    a ``site`` header when present, else left null for the caller to fill.
+    a ``site`` header when present, else it is ``site``: give it for the broker
+    of a single building. Messages without either end in the quarantine.
     """
     reader = spark.readStream if stream else spark.read
     df = (
@@ -179,9 +187,9 @@ def kafka_messages(spark: SparkSession, servers: str, topics, stream: bool = Fal
         .option("includeHeaders", "true")
         .load()
     )
-    site = F.filter("headers", lambda h: h["key"] == "site")
+    header = F.filter("headers", lambda h: h["key"] == "site")
     return df.select(
-        F.element_at(site, 1)["value"].cast("string").cast("bigint").alias("site"),
+        F.coalesce(F.get(header, 0)["value"].cast("string").cast("bigint"), F.lit(site).cast("bigint")).alias("site"),
         "topic",
         "partition",
         "offset",

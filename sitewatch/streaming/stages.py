@@ -48,18 +48,15 @@ def _order_schema(order: list[str]) -> str:
     return ", ".join(f"{c} {_TYPES[c]}" for c in order)
 
 
-def decode_stage(messages: DataFrame, dedupe_delay: str = "2 days") -> DataFrame:
+def decode_stage(messages: DataFrame) -> DataFrame:
     """Decode messages; bad ones keep their reason (readings have none).
 
     Copies of one message (same site, topic, partition and offset) are
-    dropped while the broker time is within ``dedupe_delay`` of the newest
-    one seen, which bounds the deduplication state.
+    dropped by the offsets already seen of its partition, kept as ranges. No
+    clock is involved, so a site that lags behind the others loses nothing.
     """
-    m = messages.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["site", "topic", "partition", "offset"]
-    )
-    d = msg.with_decoded(m)
-    return d.select(
+    d = msg.with_decoded(messages)
+    rows = d.select(
         "site",
         F.col("topic").alias("feed"),
         "sensor",
@@ -70,6 +67,9 @@ def decode_stage(messages: DataFrame, dedupe_delay: str = "2 days") -> DataFrame
         "timestamp",
         "reason",
     )
+    return rows.groupBy("site", "feed", "partition").applyInPandasWithState(
+        st.unseen_fn(), DECODED_SCHEMA, "ranges string", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def flag_stage(readings: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
@@ -128,7 +128,7 @@ def moves_stage(readings: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
     )
 
 
-def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame, keep_days: int = 7) -> DataFrame:
+def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame) -> DataFrame:
     """Leaks from closed daily sums of the devices and closed meter
     differences, joined per (site, resource) in keyed state."""
     c = cat.clean_catalog(catalog).where(F.col("resource").isin(*cat.RESOURCES))
@@ -150,7 +150,7 @@ def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame,
     )
     rows = sums.unionByName(deltas).join(expected, ["site", "resource"], "inner")
     return rows.groupBy("site", "resource").applyInPandasWithState(
-        st.leak_join_fn(keep_days), LEAK_SCHEMA, "pending string, newest string", "append", GroupStateTimeout.NoTimeout
+        st.leak_join_fn(), LEAK_SCHEMA, "pending string, latest string", "append", GroupStateTimeout.NoTimeout
     )
 
 

@@ -55,10 +55,13 @@ def _after(values: list[np.ndarray], last) -> np.ndarray:
 
 def _ordered(pdfs, order: list[str], last):
     """One key's rows of the batch in arrival order, copies and rows already
-    processed removed; and the new last position."""
+    processed removed; and the new last position.
+
+    Decoded messages come without copies and are only sorted here: a later
+    offset may carry an earlier broker time than the last batch."""
     pdf = pd.concat(list(pdfs), ignore_index=True)
     pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(subset=order).reset_index(drop=True)
-    keep = _after(_order_values(pdf, order), last)
+    keep = _after(_order_values(pdf, order), None if "offset" in order else last)
     pdf = pdf[keep].reset_index(drop=True)
     new_last = last
     if len(pdf):
@@ -66,6 +69,41 @@ def _ordered(pdfs, order: list[str], last):
     return pdf, new_last
 
 
+def unseen_fn():
+    """Rows of one partition whose offset was not seen before.
+
+    The state holds the offsets seen as sorted ranges [first, last]; a
+    partition read without gaps needs one. Each chunk of the micro-batch is
+    handled alone.
+    """
+
+    def fn(key, pdfs, state):
+        ranges = json.loads(state.get[0]) if state.exists else []
+        for pdf in pdfs:
+            pdf = pdf.drop_duplicates(subset=["offset"])
+            offsets = pdf["offset"].to_numpy(dtype="int64")
+            if ranges:
+                lows, highs = np.array(ranges, dtype="int64").T
+                at = np.searchsorted(lows, offsets, "right") - 1
+                pdf = pdf[(at < 0) | (offsets > highs[at])]
+            new = np.sort(pdf["offset"].to_numpy(dtype="int64"))
+            if not len(new):
+                continue
+            cuts = np.flatnonzero(np.diff(new) > 1)
+            ranges += zip(new[[0, *(cuts + 1)]].tolist(), new[[*cuts, -1]].tolist())
+            merged = []
+            for low, high in sorted(map(list, ranges)):
+                if merged and low <= merged[-1][1] + 1:
+                    merged[-1][1] = max(merged[-1][1], high)
+                else:
+                    merged.append([low, high])
+            ranges = merged
+            yield pdf
+        state.update((json.dumps(ranges),))
+
+    return fn
+
+
 def _to_ts(us: np.ndarray) -> pd.Series:
     """int64 microseconds (NAT for none) as datetimes."""
     s = pd.Series(us, dtype="int64")
@@ -268,20 +306,21 @@ def meter_day_fn(order: list[str]):
     return fn
 
 
-def leak_join_fn(keep_days: int = 7):
+def leak_join_fn():
     """Join closed meter deltas with complete device totals per (site, resource).
 
     Input rows are either ('sum', day, sensor, total) from the closed daily
     sums of the resource's devices, or ('delta', day, sensor, delta) from the
     closed meter differences, with the expected device and meter counts. A
     day is emitted once, as soon as every device and every meter reported,
-    and then dropped from state; days that never complete are dropped once
-    the newest day seen is ``keep_days`` ahead.
+    and then dropped from state. A day that lacks a side is dropped only when
+    every expected device and meter has closed a later day, since none of them
+    can complete it any more.
     """
 
     def fn(key, pdfs, state):
         pending = json.loads(state.get[0]) if state.exists else {}
-        newest = state.get[1] if state.exists else None
+        latest = json.loads(state.get[1]) if state.exists else {}
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if len(pdf) == 0:
             return
@@ -291,7 +330,7 @@ def leak_join_fn(keep_days: int = 7):
             d = str(pd.Timestamp(day).date())
             p = pending.setdefault(d, {"sum": {}, "delta": {}})
             p[kind][sensor] = float(amount)
-            newest = d if newest is None or d > newest else newest
+            latest[f"{kind} {sensor}"] = max(d, latest.get(f"{kind} {sensor}", d))
         rows = []
         for d in sorted(pending):
             p = pending[d]
@@ -302,11 +341,10 @@ def leak_join_fn(keep_days: int = 7):
                 leak = float(Decimal(delta - total).quantize(CENT, rounding=ROUND_HALF_EVEN)) + 0.0
                 rows.append((d, leak))
                 del pending[d]
-        if newest is not None:
-            cut = str((pd.Timestamp(newest) - pd.Timedelta(days=keep_days)).date())
-            for d in [d for d in pending if d < cut]:
+        if len(latest) >= exp_dev + exp_met:
+            for d in [d for d in pending if d < min(latest.values())]:
                 del pending[d]
-        state.update((json.dumps(pending), newest))
+        state.update((json.dumps(pending), json.dumps(latest)))
         if not rows:
             return
         site, resource = key

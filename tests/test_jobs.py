@@ -57,8 +57,8 @@ def test_jobs_write_their_feeds(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/interval/late_marks").count() > 0
 
     fm = tables.feed_messages(spark, odd)
-    first = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points").count()
-    again = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points").count()
+    first = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points", 0).count()
+    again = jobs.run_store_result_feeds(spark, fm, f"{scratch}/points", 0).count()
     assert first == again
 
 

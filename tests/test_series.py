@@ -64,8 +64,8 @@ def test_retention_and_listing(spark):
 def test_point_store_replay_changes_nothing(spark, scratch):
     pts = spark.createDataFrame([(1, "w1", "sensorName", "w1", "value", T0, 1.0, 1)], POINTS)
     path = f"{scratch}/points"
-    series.write_points(pts, path)
-    series.write_points(pts, path)
+    series.write_points(pts, path, 0)
+    series.write_points(pts, path, 0)
     assert spark.read.parquet(path).count() == 1
     newer = spark.createDataFrame([(1, "w1", "sensorName", "w1", "value", T0, 2.0, 2)], POINTS)
     series.write_points(newer, path, batch_id=1)
