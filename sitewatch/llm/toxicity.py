@@ -83,7 +83,7 @@ def learn_lexicon(labelled: DataFrame, *, sample_rows: int = 20_000, least_suppo
     different words it follows in toxic texts, so copies of one text count once; it
     needs ``least_support`` of the number of toxic texts, which also bounds the size
     of the lexicon. Its weight is the log odds of occurring in toxic texts, and these less
-    two standard errors must reach ``least_weight``. The length
+    one and a half standard errors must reach ``least_weight``. The length
     power and the cut are those that part the sample best. Without toxic rows the
     lexicon is empty and every score 0.
     """
@@ -109,7 +109,7 @@ def learn_lexicon(labelled: DataFrame, *, sample_rows: int = 20_000, least_suppo
     )
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
-    kept = words.where(F.col("support") >= max(2, least_support * bad)).withColumn("odds", odds).where(F.col("odds") - 2 * error >= least_weight)
+    kept = words.where(F.col("support") >= max(2, least_support * bad)).withColumn("odds", odds).where(F.col("odds") - 1.5 * error >= least_weight)
     lexicon = Lexicon({r.word: r.odds for r in kept.select("word", "odds").collect() if r.word})
     seen = weigh(rows, lexicon).select("toxic", "weight", "words").toPandas()
     return calibrate(lexicon, seen["toxic"].to_numpy(), seen["weight"].to_numpy(), seen["words"].to_numpy())
