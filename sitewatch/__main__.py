@@ -16,20 +16,20 @@ import sys
 from pyspark.sql import SparkSession
 
 from sitewatch import streaming
-from sitewatch.plans import jobs, queries
+from sitewatch.plans import published, queries
 
 
 def available() -> dict:
-    """Every query function of (spark, folder), by name."""
+    """Every query function of (spark, folder), by name; one that also publishes
+    its feeds goes before its plain form."""
     found = {}
-    for module in (queries, streaming):
+    for module in (queries, streaming, published):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ not in (queries.__name__, streaming.runs.__name__):
+            if name.startswith("_") or fn.__module__ not in (queries.__name__, streaming.runs.__name__, published.__name__):
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "folder"]:
                 found[name] = fn
-    found["interval_feed_job"] = jobs.interval_feed_job
     return found
 
 

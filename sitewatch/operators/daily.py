@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitewatch.functions import day_of, exact, round2_decimal
 from sitewatch.operators.catalog import AVG, MAX, SUM, clean_catalog, sensors_with
-from sitewatch.operators.lateness import accepted, admitted, grace_days_for
+from sitewatch.operators.lateness import accepted, admitted, grace_days_for, window_closes
 from sitewatch.operators.scan import DEFAULT_BLOCK, count_through, max_before, seq_block
 
 AVG_COLUMNS = ["site", "sensor", "day", "total", "n", "mean"]
@@ -49,8 +49,59 @@ def daily_rollup(flagged: DataFrame, catalog: DataFrame, aggregates=(AVG, SUM))
     )
 
 
+def with_saved_days(rollup: DataFrame, catalog: DataFrame, saved: DataFrame) -> DataFrame:
+    """The rollup of new readings added to what each open day had summed up
+    when the job stopped (``saved``: site, sensor, day, total, n). Saved days
+    without new readings stay; those of sensors that the catalog neither
+    averages nor sums go."""
+    sensors = clean_catalog(catalog).where(F.col("aggregate").isin(AVG, SUM))
+    old = saved.join(sensors, ["site", "sensor"], "inner").select(
+        "site", "sensor", "aggregate", "resource", "role", "day", exact("total").alias("_sum"), "n"
+    )
+    return (
+        rollup.unionByName(old)
+        .groupBy("site", "sensor", "aggregate", "resource", "role", "day")
+        .agg(F.coalesce(F.sum("_sum"), F.lit(0)).cast("decimal(30,6)").alias("_sum"), F.sum("n").alias("n"))
+    )
+
+
+def open_days(rollup: DataFrame, marks: DataFrame) -> DataFrame:
+    """Unrounded sums of the days that later readings may still join, the
+    state a restart adds to. ``marks`` holds each sensor's high-water mark."""
+    closes = window_closes(F.col("day").cast("timestamp"), grace_days_for("aggregate"))
+    return (
+        rollup.join(marks.select("site", "sensor", "high_water"), ["site", "sensor"], "left")
+        .where(F.col("high_water").isNull() | (F.col("high_water") < closes))
+        .select("site", "sensor", "day", F.col("_sum").alias("total"), "n")
+    )
+
+
+def restated_days(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Days that left readings out as too late: how many, the figure as
+    published (mean or sum, null if the day had none) and the figure over all
+    of the day's readings."""
+    sensors = clean_catalog(catalog).where(F.col("aggregate").isin(AVG, SUM)).select("site", "sensor", "aggregate")
+    rows = flagged.where(F.col("value").isNotNull()).join(sensors, ["site", "sensor"], "inner")
+    used = ~F.col("is_rejected") & admitted(grace_days_for("aggregate"))
+    days = rows.groupBy("site", "sensor", day_of("ts").alias("day"), "aggregate").agg(
+        F.count_if(~used).alias("missed"),
+        F.count_if(used).alias("_n"),
+        F.sum(F.when(used, exact("value"))).cast("decimal(30,6)").alias("_sum"),
+        F.count(F.lit(1)).alias("_all_n"),
+        F.sum(exact("value")).cast("decimal(30,6)").alias("_all_sum"),
+    )
+
+    def figure(total: str, n: str):
+        return F.when(F.col("aggregate") == AVG, _mean(F.col(total), F.col(n))).otherwise(round2_decimal(total))
+
+    return days.where(F.col("missed") > 0).select(
+        "site", "sensor", "day", "aggregate", "missed",
+        figure("_sum", "_n").alias("published"), figure("_all_sum", "_all_n").alias("restated"),
+    )
+
+
 def _mean(total, n):
-    return round2_decimal(total / n.cast("decimal(10,0)"))
+    return round2_decimal(total / F.nullif(n, F.lit(0)).cast("decimal(10,0)"))
 
 
 def daily_avg(flagged: DataFrame, catalog: DataFrame, rollup: DataFrame | None = None) -> DataFrame:

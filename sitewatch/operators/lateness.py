@@ -90,6 +90,17 @@ def flag_late(
     return out.select(*cols)
 
 
+def marks_after(flagged: DataFrame, last: str = "seq", before: DataFrame | None = None) -> DataFrame:
+    """State of the late filter after the flagged readings: per sensor the
+    greatest accepted time and the last position processed (column ``last``).
+    Sensors silent since the marks ``before`` keep those."""
+    columns = ["site", "sensor", "high_water", last]
+    rows = flagged.select(*columns)
+    if before is not None:
+        rows = rows.unionByName(before.select(*columns))
+    return rows.groupBy("site", "sensor").agg(F.max("high_water").alias("high_water"), F.max(last).alias(last))
+
+
 def accepted(flagged: DataFrame) -> DataFrame:
     """On-time and tolerably late readings, without the flag."""
     return flagged.where(~F.col("is_rejected")).drop("is_rejected")

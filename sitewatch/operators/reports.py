@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewatch.functions import day_of, round2, round2_decimal
-from sitewatch.operators.catalog import AVG, DEVICE, ENERGY, WATER, sensors_with
+from sitewatch.functions import day_of, from_epoch_millis, round2, round2_decimal
+from sitewatch.functions.columns import EXACT
+from sitewatch.operators.catalog import AVG, DEVICE, ENERGY, METER, WATER, sensors_with
 from sitewatch.operators.scan import top_k
+from sitewatch.sources.feeds import parse_records
 
 
 def meter_gap_report(maxima: DataFrame) -> DataFrame:
@@ -172,3 +174,55 @@ def site_daily_summary(rollup: DataFrame, deltas: DataFrame, motion: DataFrame,
         leak("_wn", "_we", "water_delta", "water_devices").alias("water_leak"),
         F.col("moves").cast("bigint").alias("moves"),
     )
+
+
+# Feeds a leak follows from: catalog role, name, date and number of their records.
+LEAK_GROUNDS = {
+    "aggDayDiff": (METER, "sensorName", "diffDate", "currentValue"),
+    "aggDay15min": (DEVICE, "sensorName", "aggregationDate", "sum"),
+}
+
+
+def _latest_figures(records: DataFrame, topic: str, name: str, date: str, number: str) -> DataFrame:
+    """(site, name, day, figure) of one feed, the message that arrived last winning each day."""
+    rows = records.where(F.col("topic") == topic).select(
+        "site",
+        F.col(f"rec.{name}").alias("name"),
+        F.to_date(from_epoch_millis(F.col(f"rec.{date}").cast("bigint"))).alias("day"),
+        F.col(f"rec.{number}").alias("figure"),
+        F.struct("timestamp", "partition", "offset").alias("arrival"),
+    )
+    whole = rows.where(F.col("name").isNotNull() & F.col("day").isNotNull() & F.col("figure").isNotNull())
+    return whole.groupBy("site", "name", "day").agg(F.max_by("figure", "arrival").alias("figure"))
+
+
+def audit_leaks(feed_messages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each published leak beside the one expected from the published meter
+    differences and device sums.
+
+    A leak is expected where a meter of the resource has a difference and every
+    device a sum. One row per site, leak type and day with either; ``agrees``
+    only if both are there and equal at two decimals.
+    """
+    records = parse_records(feed_messages.where(F.col("topic").isin("leaks", *LEAK_GROUNDS))).where(F.col("rec").isNotNull())
+    sides = []
+    for topic, (role, *fields) in LEAK_GROUNDS.items():
+        sensors = sensors_with(catalog, role=role).where(F.col("resource").isNotNull()).select("site", F.col("sensor").alias("name"), "resource")
+        found = _latest_figures(records, topic, *fields).join(sensors, ["site", "name"], "inner")
+        sides.append(found.groupBy("site", "resource", "day").agg(F.sum(F.col("figure").try_cast(EXACT)).alias(role), F.count(F.lit(1)).alias(f"n_{role}")))
+    listed = sensors_with(catalog, role=DEVICE).groupBy("site", "resource").agg(F.count(F.lit(1)).alias("listed"))
+    expected = (
+        sides[0].join(sides[1], ["site", "resource", "day"], "inner")
+        .join(listed, ["site", "resource"], "inner")
+        .where(F.col(f"n_{DEVICE}") == F.col("listed"))
+        .select("site", F.col("resource").alias("leak_type"), "day", round2_decimal(F.col(METER) - F.col(DEVICE)).alias("expected"))
+    )
+    published = _latest_figures(records, "leaks", "leakType", "leakDate", "leak").select(
+        "site", F.col("name").alias("leak_type"), "day", F.col("figure").alias("published")
+    )
+    return published.join(expected, ["site", "leak_type", "day"], "full").where(
+        F.col("published").isNotNull() | F.col("expected").isNotNull()
+    ).select(
+        "site", "leak_type", "day", "published", "expected",
+        F.coalesce(round2(F.col("published")) == F.col("expected"), F.lit(False)).alias("agrees"),
+    )

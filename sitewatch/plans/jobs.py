@@ -10,14 +10,16 @@ same input into a new folder gives the same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.operators import balance, daily, lateness, series
-from sitewatch.operators.scan import time_block
+from sitewatch.operators.catalog import SUM
+from sitewatch.operators.scan import count_through, time_block
 from sitewatch.plans.feeds import raw_rows
-from sitewatch.plans.telemetry import DailyResults
+from sitewatch.plans.telemetry import DailyResults, interval_readings
 from sitewatch.session import prepare
 from sitewatch.sources import feeds, messages as msg, tables
 
@@ -44,7 +46,9 @@ def interval_path(messages: DataFrame, catalog: DataFrame, marks: DataFrame | No
     starts at the saved high-water mark.
     """
     dec = msg.ingest_interval(messages)
-    r = dec.readings.select("site", "sensor", "ts", "value", "partition", "offset", "timestamp")
+    # Copies go after decoding, so that no payload is shuffled.
+    r = dec.readings.select("site", "sensor", "ts", "value", "partition", "offset", "timestamp").distinct()
+    quarantine = dec.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES])
     start = None
     if marks is not None:
         saved = marks.select(
@@ -58,14 +62,17 @@ def interval_path(messages: DataFrame, catalog: DataFrame, marks: DataFrame | No
         )
         start = "_start"
     flagged = lateness.flag_late(r, order=MESSAGE_ORDER, block=time_block("timestamp"), start=start)
-    return IntervalResults(dec.quarantine, flagged, interval_aggregates(flagged, catalog))
+    return IntervalResults(quarantine, flagged, interval_aggregates(flagged, catalog))
 
 
 def interval_aggregates(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily averages and sums of flagged readings in one pass: total for
     both, count and mean for averages only."""
-    a = daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog))
-    return a.select(
+    return _interval_rows(daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)))
+
+
+def _interval_rows(aggregates: DataFrame) -> DataFrame:
+    return aggregates.select(
         "site",
         "sensor",
         "day",
@@ -79,62 +86,140 @@ def interval_aggregates(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
 def interval_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """15-minute path over the stored messages: the daily aggregate rows."""
     prepare(spark)
-    return interval_path(tables.messages(spark, folder), tables.catalog(spark, folder)).aggregates
+    return interval_path(tables.table(spark, folder, tables.MESSAGES), tables.catalog(spark, folder)).aggregates
 
 
-def saved_marks(flagged: DataFrame) -> DataFrame:
+def saved_marks(flagged: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Late-filter state to resume from: per sensor the greatest accepted
-    time and the last message processed (broker time, partition, offset)."""
-    return flagged.groupBy("site", "sensor").agg(
-        F.max("high_water").alias("high_water"),
-        F.max(F.struct(*[F.col(c) for c in MESSAGE_ORDER])).alias("last_message"),
-    )
+    time and the last message processed (broker time, partition, offset).
+    Sensors silent since the marks ``before`` keep those."""
+    position = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
+    return lateness.marks_after(flagged.withColumn("last_message", position), "last_message", before)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back: what follows starts
+    from the files, also after the loss of an executor."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_interval_job(spark: SparkSession, messages: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+def _publish_interval(
+    flagged: DataFrame, catalog: DataFrame, out: str, marks: DataFrame, open_days: DataFrame | None
+) -> DataFrame:
+    """Feeds, daily totals and restart state of the flagged readings; returns the totals."""
+    acc = lateness.accepted(flagged).where(F.col("value").isNotNull()).withColumn("sensor_name", F.col("sensor"))
+    feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds")
+    rej = lateness.rejected(flagged).where(F.col("value").isNotNull())
+    feeds.write_feed(feeds.raw_messages(rej, topic="lateRejected"), f"{out}/feeds")
+    rollup = daily.daily_rollup(flagged, catalog)
+    if open_days is not None:
+        rollup = daily.with_saved_days(rollup, catalog, open_days)
+    rollup = stored(rollup, f"{out}/daily_totals")
+    aggregates = daily.daily_aggregates_of(rollup)
+    feeds.write_feed(feeds.daily_aggregate_messages(aggregates), f"{out}/feeds")
+    marks = stored(marks, f"{out}/late_marks")
+    daily.open_days(rollup, marks).write.parquet(f"{out}/open_days")
+    return _interval_rows(aggregates)
+
+
+def run_interval_job(
+    spark: SparkSession,
+    messages: DataFrame,
+    catalog: DataFrame,
+    out: str,
+    marks: DataFrame | None = None,
+    open_days: DataFrame | None = None,
+) -> DataFrame:
     """Write quarantine, raw, lateRejected and aggDay15min feeds and the
-    late-filter state below ``out``; return the daily aggregate rows.
+    restart state below ``out``; return the daily aggregate rows.
 
-    The flagged readings are written once and every feed is derived from
-    that table, so the decode and the late filter run a single time and a
-    lost executor never sends the job back to the raw messages.
+    ``marks`` and ``open_days`` are the tables late_marks and open_days of an
+    earlier run: the job then takes only later messages and adds them to the
+    days that were open. The flagged readings are written once and every feed
+    is derived from that table.
     """
     prepare(spark)
-    res = interval_path(messages, catalog)
+    res = interval_path(messages, catalog, marks)
     res.quarantine.write.parquet(f"{out}/quarantine")
-    res.flagged.write.parquet(f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged").withColumn("seq", F.col("offset"))
-    acc = lateness.accepted(flagged).withColumn("sensor_name", F.col("sensor"))
-    rej = lateness.rejected(flagged)
-    feeds.write_feed(feeds.raw_messages(acc), f"{out}/feeds")
-    feeds.write_feed(feeds.raw_messages(rej, topic="lateRejected"), f"{out}/feeds")
-    saved_marks(flagged).write.parquet(f"{out}/late_marks")
-    daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)).write.parquet(
-        f"{out}/daily_aggregates"
-    )
-    aggs = spark.read.parquet(f"{out}/daily_aggregates")
-    feeds.write_feed(feeds.daily_aggregate_messages(aggs), f"{out}/feeds")
-    return aggs.select(
-        "site",
-        "sensor",
-        "day",
-        F.col("kind").alias("aggregate"),
-        F.coalesce("added_values", "sum").alias("total"),
-        F.col("count").alias("n"),
-        F.col("avg_measurement").alias("mean"),
+    flagged = stored(res.flagged, f"{out}/flagged").withColumn("seq", F.col("offset"))
+    return _publish_interval(flagged, catalog, out, saved_marks(flagged, marks), open_days)
+
+
+def run_resumed_interval_job(
+    spark: SparkSession, readings: DataFrame, catalog: DataFrame, out: str, marks: DataFrame, open_days: DataFrame
+) -> DataFrame:
+    """The 15-minute path over decoded readings, continued where it stopped.
+
+    ``marks`` (site, sensor, high_water, seq) and ``open_days`` (site, sensor,
+    day, total, n) hold the state at the stop. Below ``out`` come the raw,
+    lateRejected and aggDay15min feeds of the new readings, and late_marks and
+    open_days for the next restart. Returns the total of each day that was
+    open or got a new reading; days closed before the stop are final already.
+    """
+    prepare(spark)
+    flagged = lateness.flag_late(interval_readings(readings), marks=marks).select(*lateness.FLAG_COLUMNS)
+    flagged = stored(flagged, f"{out}/flagged")
+    return _publish_interval(flagged, catalog, out, lateness.marks_after(flagged, before=marks), open_days)
+
+
+def _record_fields(records: DataFrame, feed: str, name: str, fields: dict[str, str]) -> DataFrame:
+    """One row per field that each daily result record has."""
+    pairs = [F.struct(F.lit(f).alias("field"), F.col(c).cast("double").alias("value")) for f, c in fields.items()]
+    return records.select(F.lit(feed).alias("feed"), F.col(name).alias("name"), "day", F.inline(F.array(*pairs))).where(
+        F.col("value").isNotNull()
     )
 
 
-def run_meter_leak_job(spark: SparkSession, readings: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+def run_building_job(spark: SparkSession, messages: DataFrame, sensors: DataFrame, out: str, site: int = 0) -> DataFrame:
+    """All three paths on the messages of one building's own broker, which do
+    not name the building; ``site`` is the id that it gets.
+
+    Writes the quarantine and all seven result feeds below ``out``, and
+    returns the daily results, one row per field: feed, name, day, field, value.
+    """
+    prepare(spark)
+    named = F.lit(site).cast("bigint").alias("site")
+    catalog = sensors.select(named, "sensor", "aggregate", "resource", "role")
+    decoded = msg.decode_messages(messages.select(named, "*"))
+    decoded.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES]).write.parquet(f"{out}/quarantine")
+    # Arrival positions, counted hour by hour; the feed only tells apart equal positions of two topics.
+    arrived = count_through(decoded.readings.distinct(), ["site"], [*MESSAGE_ORDER, "feed"], time_block("timestamp"), "seq")
+    readings = stored(arrived.select("site", "feed", "sensor", "ts", "value", "seq"), f"{out}/readings")
+
+    flagged = stored(lateness.flag_late(interval_readings(readings)).select(*lateness.FLAG_COLUMNS), f"{out}/flagged")
+    interval = _publish_interval(flagged, catalog, out, lateness.marks_after(flagged), None)
+    sums = interval.where(F.col("aggregate") == SUM).select(*daily.SUM_COLUMNS)
+    meters = readings.where((F.col("feed") == "day") & F.col("ts").isNotNull() & F.col("value").isNotNull())
+    feeds.write_feed(feeds.raw_messages(meters.withColumn("sensor_name", F.col("sensor"))), f"{out}/feeds")
+    leaks = run_meter_leak_job(spark, readings, catalog, out, sums)
+    run_motion_count_job(spark, readings, out)
+
+    maxima = spark.read.parquet(f"{out}/daily_max")
+    averages = interval.where(F.col("aggregate") != SUM)
+    parts = [
+        _record_fields(averages, "aggDay15min", "sensor", {"addedValues": "total", "count": "n", "avgMeasurement": "mean"}),
+        _record_fields(sums, "aggDay15min", "sensor", {"sum": "total"}),
+        _record_fields(maxima, "aggDayDaily", "sensor", {"maxValue": "max_value"}),
+        _record_fields(daily.daily_diff(maxima), "aggDayDiff", "sensor", {"previousValue": "reading", "currentValue": "delta"}),
+        _record_fields(leaks, "leaks", "resource", {"leak": "leak"}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_meter_leak_job(
+    spark: SparkSession, readings: DataFrame, catalog: DataFrame, out: str, sums: DataFrame | None = None
+) -> DataFrame:
     """Write the aggDayDaily, aggDayDiff and leaks feeds; return the leaks.
 
     Daily maxima and daily sums are written once and read back, so every
-    later step starts from those small tables.
+    later step starts from those small tables. ``sums`` are the devices' daily
+    sums where a caller has them already.
     """
     prepare(spark)
     res = DailyResults(readings, catalog)
     res.maxima.write.parquet(f"{out}/daily_max")
-    res.sums.write.parquet(f"{out}/daily_sum")
+    (res.sums if sums is None else sums).write.parquet(f"{out}/daily_sum")
     maxima = spark.read.parquet(f"{out}/daily_max")
     sums = spark.read.parquet(f"{out}/daily_sum")
     diffs = daily.daily_diff(maxima)

@@ -8,7 +8,7 @@ DataFrame. Copies of a record are removed where a table is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitewatch.functions import clean_sensor_key as clean_key_expr
@@ -26,7 +26,7 @@ from sitewatch.sources import feeds, messages as msg, tables
 
 def _results(spark: SparkSession, folder: str, **kw) -> DailyResults:
     prepare(spark)
-    return DailyResults(tables.readings(spark, folder), tables.catalog(spark, folder), **kw)
+    return DailyResults(tables.table(spark, folder, tables.READINGS), tables.catalog(spark, folder), **kw)
 
 
 # Late filter and routing -------------------------------------------------------
@@ -94,7 +94,7 @@ def publish_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
 def classify_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with its catalog aggregate, resource and role."""
     prepare(spark)
-    r = tables.readings(spark, folder).select("site", "sensor", "seq")
+    r = tables.table(spark, folder, tables.READINGS).select("site", "sensor", "seq").distinct()
     return cat.classify_sensors(r, tables.catalog(spark, folder)).select(
         "site", "sensor", "seq", "aggregate", "resource", "role"
     )
@@ -109,7 +109,8 @@ def within_grace(spark: SparkSession, folder: str) -> DataFrame:
 def final_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sums whose window has closed (mark past day + 1 day + grace)."""
     res = _results(spark, folder)
-    marks = lateness.accepted(res.flagged).groupBy("site", "sensor").agg(F.max("high_water").alias("_mark"))
+    # A rejected reading never raises the mark, so the last mark is the greatest time.
+    marks = interval_readings(res.stored).groupBy("site", "sensor").agg(F.max("ts").alias("_mark"))
     closes = F.col("day").cast("timestamp") + F.make_dt_interval(F.lit(1 + lateness.SUM_GRACE_DAYS))
     return (
         res.sums.join(marks, ["site", "sensor"], "inner")
@@ -264,70 +265,87 @@ def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.site_daily_summary(res.rollup, res.deltas, daily.motion_events(res.readings), res.catalog)
 
 
+def restate_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures that left readings out as too late, beside the figures
+    with those readings counted."""
+    res = _results(spark, folder)
+    return daily.restated_days(res.flagged, res.catalog)
+
+
+def audit_published_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Published leaks beside what the published differences and sums give."""
+    prepare(spark)
+    return reports.audit_leaks(tables.table(spark, folder, tables.FEED_MESSAGES), tables.catalog(spark, folder))
+
+
 # Messages and scalar functions -----------------------------------------------------
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages as stored. Their copies are removed after decoding, from a few
+    narrow columns, so that no payload is shuffled."""
+    return tables.table(spark, folder, tables.MESSAGES)
+
+
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of the three input feeds; bad messages left out."""
     prepare(spark)
-    return msg.decode_readings(tables.messages(spark, folder))
+    return msg.decode_readings(_messages(spark, folder)).distinct()
 
 
 def ingest_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable message of the daily meter feed."""
     prepare(spark)
-    d = msg.ingest_meters(tables.messages(spark, folder)).readings
-    return d.select("site", "sensor", "ts", "value", "partition", "offset")
+    d = msg.ingest_meters(_messages(spark, folder)).readings
+    return d.select("site", "sensor", "ts", "value", "partition", "offset").distinct()
 
 
 def ingest_motion(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable message of the motion feed."""
     prepare(spark)
-    d = msg.ingest_motion(tables.messages(spark, folder)).readings
-    return d.select("site", "sensor", "ts", "value", "partition", "offset")
+    d = msg.ingest_motion(_messages(spark, folder)).readings
+    return d.select("site", "sensor", "ts", "value", "partition", "offset").distinct()
 
 
 def clean_sensor_key(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor name of every message key."""
     prepare(spark)
-    m = tables.messages(spark, folder)
-    return m.select("site", "topic", "partition", "offset", clean_key_expr("key").alias("sensor"))
+    m = _messages(spark, folder)
+    return m.select("site", "topic", "partition", "offset", clean_key_expr("key").alias("sensor")).distinct()
 
 
 def parse_reading_time(spark: SparkSession, folder: str) -> DataFrame:
     """produceDate text of every message and its UTC time."""
     prepare(spark)
-    return msg.message_time_text(tables.messages(spark, folder))
+    return msg.message_time_text(_messages(spark, folder)).distinct()
 
 
-def _distinct_readings(spark, folder):
+def _of_readings(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
+    """Columns of each reading, computed before copies are removed, so that
+    only what they need is read."""
     prepare(spark)
-    return tables.readings(spark, folder)
+    return tables.table(spark, folder, tables.READINGS).select("site", "sensor", "seq", *columns).distinct()
 
 
 def day_start(spark: SparkSession, folder: str) -> DataFrame:
     """Midnight UTC of each reading's time."""
-    r = _distinct_readings(spark, folder)
-    return r.select("site", "sensor", "seq", day_start_expr("ts").alias("day_ts"))
+    return _of_readings(spark, folder, day_start_expr("ts").alias("day_ts"))
 
 
 def day_key(spark: SparkSession, folder: str) -> DataFrame:
     """Text day key of each reading."""
-    r = _distinct_readings(spark, folder)
-    return r.select("site", "sensor", "seq", day_key_expr("ts").alias("day_key"))
+    return _of_readings(spark, folder, day_key_expr("ts").alias("day_key"))
 
 
 def round2(spark: SparkSession, folder: str) -> DataFrame:
     """Reading values rounded like the published figures."""
-    r = _distinct_readings(spark, folder).where(F.col("value").isNotNull())
-    return r.select("site", "sensor", "seq", round2_expr("value").alias("rounded"))
+    return _of_readings(spark, folder, round2_expr("value").alias("rounded")).where(F.col("rounded").isNotNull())
 
 
 def epoch_millis(spark: SparkSession, folder: str) -> DataFrame:
     """Reading times as epoch milliseconds and back."""
-    r = _distinct_readings(spark, folder)
     ms = epoch_millis_expr("ts")
-    return r.select("site", "sensor", "seq", ms.alias("millis"), from_epoch_millis(ms).alias("back"))
+    return _of_readings(spark, folder, ms.alias("millis"), from_epoch_millis(ms).alias("back"))
 
 
 def series_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,8 +427,11 @@ def late_mark_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The late filter's state after all readings: per sensor the greatest
     accepted time and the last seq processed, the shape a restart resumes
     from."""
-    f = _results(spark, folder).flagged
-    return f.groupBy("site", "sensor").agg(F.max("high_water").alias("high_water"), F.max("seq").alias("seq"))
+    prepare(spark)
+    r = interval_readings(tables.table(spark, folder, tables.READINGS))
+    # A rejected reading never raises the mark, so the last mark is the greatest time.
+    marks = r.groupBy("site", "sensor").agg(F.max("ts").alias("high_water"), F.max("seq").alias("seq"))
+    return marks.where(F.col("high_water").isNotNull())
 
 
 def move_total_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,15 +445,16 @@ def move_total_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Input messages that cannot be decoded, with the reason."""
     prepare(spark)
-    q = msg.decode_messages(tables.messages(spark, folder)).quarantine
-    return q.select("site", "topic", "partition", "offset", "reason")
+    q = msg.decode_messages(_messages(spark, folder)).quarantine
+    return q.select("site", "topic", "partition", "offset", "reason").distinct()
 
 
 def quarantine_rate_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, input feed and broker day: messages received, how many could
     not be decoded, and their share, to find sites with broken devices."""
     prepare(spark)
-    d = msg.with_decoded(tables.messages(spark, folder).where(F.col("topic").isin(*tables.INPUT_FEEDS)))
+    d = msg.with_decoded(_messages(spark, folder).where(F.col("topic").isin(*tables.INPUT_FEEDS)))
+    d = d.select("site", "topic", "partition", "offset", "timestamp", "reason").distinct()
     g = d.groupBy("site", "topic", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),

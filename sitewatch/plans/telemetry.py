@@ -27,16 +27,20 @@ def interval_readings(readings: DataFrame) -> DataFrame:
 class DailyResults:
     """Every daily result derived from ``readings`` and ``catalog``.
 
-    ``readings`` should already have copies removed. ``marks`` resumes the
-    late filter from saved high-water marks.
+    ``readings`` may hold copies of a record; they are removed where they
+    would count. ``marks`` resumes the late filter from saved high-water marks.
     """
 
     def __init__(self, readings: DataFrame, catalog: DataFrame, marks: DataFrame | None = None, day_offset: int = 0):
-        self.readings = readings
+        self.stored = readings
         self.catalog = catalog
         self.marks = marks
         self.day_offset = day_offset
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        return self.stored.distinct()
+
     @cached_property
     def flagged(self) -> DataFrame:
         return lateness.flag_late(interval_readings(self.readings), marks=self.marks)
@@ -59,7 +63,8 @@ class DailyResults:
 
     @cached_property
     def maxima(self) -> DataFrame:
-        return daily.daily_max(daily.meter_readings(self.readings, self.catalog))
+        # Neither a maximum nor the admission to a day changes with copies.
+        return daily.daily_max(daily.meter_readings(self.stored, self.catalog))
 
     @cached_property
     def diffs(self) -> DataFrame:

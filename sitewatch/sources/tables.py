@@ -15,6 +15,9 @@ FEED_MESSAGES = "feed_messages"
 POINTS = "series_points"
 LATE_MARKS = "late_marks"
 MOVE_TOTALS = "move_totals"
+OPEN_DAYS = "open_days"
+BUILDING_MESSAGES = "building_messages"
+BUILDING_SENSORS = "building_sensors"
 
 # Input feeds of the sensors and the topics the results are published to.
 INPUT_FEEDS = ("min15", "day", "movementSensor")
