@@ -3,8 +3,8 @@
 Seeds are hashed runs of words, thinned so that every longer common run keeps one. A
 seed that several documents have is matched with its first document only, so a passage
 in many documents gives as many matches as documents, never their pairs. The matches of
-two documents are chained in order under gap costs with a Fenwick tree, and each chain
-is aligned word by word to find where the passage begins and ends.
+two documents are chained in order under gap costs, and each chain is aligned word by
+word to find where the passages begin and end.
 """
 
 from __future__ import annotations
@@ -51,76 +51,95 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return doc[at], at - found.bounds[doc[at]], runs[at]
 
 
-def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
-    """Chains of matches in order in both texts, best first; each match is in one chain."""
-    order = np.lexsort((-there, here))
-    x, y = here[order].tolist(), there[order].tolist()
-    rank = (np.unique(there[order], return_inverse=True)[1] + 1).tolist()
-    n = len(x)
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (n + 1)
-    score, back = [0.0] * n, [-1] * n
-    for i in range(n):
-        # The best chain that ends before this match in both texts: scores there carry their
-        # place, so that the gap cost is the same for all and a prefix maximum finds it.
-        best, at = (-1e18, -1), rank[i] - 1
-        while at > 0:
-            best = max(best, tree[at])
-            at &= at - 1
-        gained = best[0] - GAP_COST * (x[i] + y[i])
-        j = best[1]
-        score[i] = SEED
-        if j >= 0 and gained > 0 and x[i] - x[j] <= FAR and abs((x[i] - x[j]) - (y[i] - y[j])) <= FAR:
-            score[i], back[i] = SEED + gained, j
-        entry, at = (score[i] + GAP_COST * (x[i] + y[i]), i), rank[i]
-        while at <= n:
-            if entry > tree[at]:
-                tree[at] = entry
-            at += at & -at
-    used, out = [False] * n, []
-    for i in sorted(range(n), key=lambda i: -score[i]):
-        chain = []
+def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], list[int], int]]:
+    """Chains of matches in order in both texts, best first; each match is in one chain.
+
+    Matches of neighbouring words make up a run. A chain is the places in both texts of
+    the first and last match of each of its runs, and the number of its matches.
+    """
+    order = np.lexsort((here, here - there))
+    x, y = here[order], there[order]
+    # A repeated row brings its matches again.
+    single = np.append(True, (np.diff(x) != 0) | (np.diff(y) != 0))
+    x, y = x[single], y[single]
+    cut = np.flatnonzero((np.diff(x) != 1) | (np.diff(y) != 1)) + 1
+    first, last = np.append(0, cut), np.append(cut, len(x)) - 1
+    order = np.lexsort((y[first], x[first]))
+    first, last = first[order], last[order]
+    a, b, c, d = x[first].tolist(), x[last].tolist(), y[first].tolist(), y[last].tolist()
+    score, back = [0.0] * len(a), [-1] * len(a)
+    for i in range(len(a)):
+        # Each word has one match, so at most FAR runs end within reach: the best of them is found by looking at all.
+        best, j = 0.0, i - 1
+        while j >= 0 and a[i] - b[j] <= FAR:
+            if a[i] > b[j] and 0 < c[i] - d[j] <= FAR:
+                gained = score[j] - GAP_COST * (a[i] - b[j] + c[i] - d[j])
+                if gained > best:
+                    best, back[i] = gained, j
+            j -= 1
+        score[i] = best + SEED + b[i] - a[i]
+    used, out = [False] * len(a), []
+    for i in sorted(range(len(a)), key=lambda i: -score[i]):
+        runs = []
         while i >= 0 and not used[i]:
             used[i] = True
-            chain.append(i)
+            runs.append(i)
             i = back[i]
-        if chain:
-            out.append(order[chain[::-1]])
+        if runs:
+            runs.reverse()
+            out.append(([v for r in runs for v in (a[r], b[r])], [v for r in runs for v in (c[r], d[r])], sum(b[r] - a[r] + 1 for r in runs)))
     return out
 
 
-def _extend(same: np.ndarray) -> tuple[int, int]:
-    """How far an alignment goes on, and the equal words on that way."""
-    if not len(same):
-        return 0, 0
-    total = np.cumsum(np.where(same, 1, -2))
-    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 8)
-    total = total[: fallen[0]] if len(fallen) else total
-    if not len(total) or total.max() <= 0:
-        return 0, 0
-    n = int(total.argmax()) + 1
-    return n, int(same[:n].sum())
-
-
-def align_chain(x: np.ndarray, y: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[int, int, float]:
-    """First word, word after the last, and share of equal words of the passage in ``x``."""
-    p, q = int(here[0]), int(there[0])
-    n = min(p, q)
-    left, equal = _extend((x[p - n : p] == y[q - n : q])[::-1])
+def align_chain(x: np.ndarray, y: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of the alignment along a chain and BLOCK words beyond: equal or not, and the place in ``x``."""
+    n = min(here[0], there[0], BLOCK)
+    same, at = [x[here[0] - n : here[0]] == y[there[0] - n : there[0]]], [np.arange(here[0] - n, here[0])]
     for a, b, c, d in zip(here[:-1], here[1:], there[:-1], there[1:]):
         one, two = x[a:b], y[c:d]
-        n = min(len(one), len(two))
         if len(one) == len(two):
-            equal += int((one == two).sum())
-        else:
-            head = one[:n] == two[:n]
-            head = n if head.all() else int(head.argmin())
-            tail = one[len(one) - n + head :][::-1] == two[len(two) - n + head :][::-1]
-            equal += head + (len(tail) if tail.all() else int(tail.argmin()))
-    a, c = int(here[-1]), int(there[-1])
-    n = min(len(x) - a, len(y) - c)
-    right, more = _extend(x[a : a + n] == y[c : c + n])
-    first, last = p - left, a + right
-    return first, last, (equal + more) / max(last - first, c + right - (q - left), 1)
+            same.append(one == two)
+            at.append(np.arange(a, b))
+            continue
+        # Words were added or are missing: at the place that leaves the most words equal.
+        n, more = min(len(one), len(two)), abs(len(one) - len(two))
+        head, tail = one[:n] == two[:n], one[len(one) - n :] == two[len(two) - n :]
+        k = int((np.append(0, np.cumsum(head)) + np.append(np.cumsum(tail[::-1])[::-1], 0)).argmax())
+        same += [head[:k], np.zeros(more, bool), tail[k:]]
+        at += [np.arange(a, a + k), np.arange(a + k, a + k + more) if len(one) > n else np.full(more, a + k), np.arange(b - n + k, b)]
+    a, c = here[-1], there[-1]
+    n = min(len(x) - a, len(y) - c, SEED + BLOCK)
+    return np.concatenate([*same, x[a : a + n] == y[c : c + n]]), np.concatenate([*at, np.arange(a, a + n)])
+
+
+def alike_parts(same: np.ndarray, least: int, alike: float) -> list[tuple[int, int]]:
+    """Parts of ``least`` columns or more of which a share of ``alike`` is equal, longest first."""
+    out, todo = [], [(0, len(same))]
+    while todo:
+        low, high = todo.pop()
+        if high - low < least:
+            continue
+        # The longest part: for each end, the first begin from which the surplus did not fall.
+        total = np.append(0, np.cumsum(same[low:high] - alike))
+        begins = np.searchsorted(-np.minimum.accumulate(total), -(total + 1e-9))
+        end = int((np.arange(len(total)) - begins).argmax())
+        begin = int(begins[end])
+        if end - begin < least:
+            continue
+        # Ends that are mostly different are left out, unless the part gets too short.
+        gain = np.append(0, np.cumsum(np.where(same[low + begin : low + end], 1, -2)))
+        right = int((gain - np.minimum.accumulate(gain)).argmax())
+        left = int(gain[: right + 1].argmin())
+        if right - left >= least:
+            begin, end = begin + left, begin + right
+        begin, end = low + begin, low + end
+        while begin > low and same[begin - 1]:
+            begin -= 1
+        while end < high and same[end]:
+            end += 1
+        out.append((begin, end))
+        todo += [(low, begin), (end, high)]
+    return out
 
 
 def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = ALIKE) -> DataFrame:
@@ -155,12 +174,12 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
             rows, here_all, there_all = [], [], []
             for i, matches in enumerate(batch.column("matches")):
                 here, there = (matches.values.field(c).to_numpy().astype(np.int64) for c in ("place", "there"))
-                for chain in chain_seeds(here, there):
+                for own_places, other_places, _ in chain_seeds(here, there):
                     # A passage may go on for a while beyond its outer seeds.
-                    if here[chain[-1]] - here[chain[0]] + SEED + 2 * (SEED + THIN) >= least_words:
+                    if own_places[-1] - own_places[0] + SEED + 2 * BLOCK >= least_words:
                         rows.append(i)
-                        here_all.append(here[chain])
-                        there_all.append(there[chain])
+                        here_all.append(own_places)
+                        there_all.append(other_places)
             own = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names]
             yield pa.RecordBatch.from_arrays([*own, pa.array(here_all, pa.list_(pa.int64())), pa.array(there_all, pa.list_(pa.int64()))], [*names, "here", "there"])
 
@@ -184,22 +203,25 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
     sources = regions.join(texts.withColumnRenamed("doc", "source"), "source").dropDuplicates(["source"]).mapInArrow(cut, "source long, low long, high long, words array<long>")
     sources = saved(sources, "source-words")
     with_words = chains.join(sources, ["source", "low", "high"])
-    per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source_id", "low", "here", "there", "words")).alias("chains"))
+    per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source", "source_id", "low", "here", "there", "words")).alias("chains"))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "source_id", "first_word", "n_words", "similarity"]
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
-                found, rows = words(data, offsets), []
+                found, rows = words(data, offsets), {}
                 for i in range(first, last):
                     own = found.hashes[found.bounds[i - first] : found.bounds[i - first + 1]].view(np.int64)
                     for c in batch.column("chains")[i]:
                         here, there, other = (c[k].values.to_numpy() for k in ("here", "there", "words"))
-                        start, end, share = align_chain(own, other, here, there - c["low"].as_py() * BLOCK)
-                        if end - start >= least_words and share >= alike:
-                            rows.append((c["doc_id"].as_py(), c["source_id"].as_py(), start, end - start, share))
+                        same, at = align_chain(own, other, here, there - c["low"].as_py() * BLOCK)
+                        for begin, end in alike_parts(same, least_words, alike):
+                            start, n = int(at[begin]), int(at[end - 1] - at[begin]) + 1
+                            if n >= least_words:
+                                # Chains side by side can lead to one passage.
+                                rows[i, c["source"].as_py(), start, n] = (c["doc_id"].as_py(), c["source_id"].as_py(), start, n, float(same[begin:end].mean()))
                 types = [batch.schema.field("chains").type.value_type.field("doc_id").type] * 2 + [pa.int64(), pa.int64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows.values()], t) for k, t in enumerate(types)], names)
 
     shape = f"doc_id {kind}, source_id {kind}, first_word long, n_words long, similarity double"
     return per_doc.join(texts, "doc").dropDuplicates(["doc"]).select("chains", "text").mapInArrow(aligned, shape)

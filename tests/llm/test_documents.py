@@ -109,6 +109,13 @@ def test_passages_are_found_and_cut(docs):
     assert 1 not in left and left[0] == " ".join(prose(1, 300)) and left[4] is None and left[5] == ""
 
 
+def test_later_passages_of_two_long_documents_are_found(spark):
+    one, two = prose(20, 200), prose(21, 90)
+    texts = [(1, one + prose(22, 100) + two), (2, one + prose(23, 130) + two[:45] + ["added"] + two[45:])]
+    found = passages.find_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words) for r in found) == [(2, 1, 0, 200), (2, 1, 330, 91)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
