@@ -1,6 +1,6 @@
 """Passages that several documents share, small changes included, by collinear chaining.
 
-Seeds are hashed runs of words, thinned so that every longer common run keeps one. A
+Seeds are hashed runs of words, short enough for passages with scattered changes. A
 seed that several documents have is matched with its first document only, so a passage
 in many documents gives as many matches as documents, never their pairs. The matches of
 two documents are chained in order under gap costs, and each chain is aligned word by
@@ -10,6 +10,7 @@ word to find where the passages begin and end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sitewatch.llm.bytetext import U64, shingles, text_chunks, words
+from sitewatch.llm.bytetext import shingles, text_chunks, within, words
 from sitewatch.llm.frames import row_key, saved
 
-#: Words of a seed; every common run of SEED + THIN - 1 words holds one.
-SEED, THIN = 8, 16
+#: Words of a seed: with a fifth of its words changed, a passage still has runs of four unchanged ones.
+SEED = 4
+#: Matches in order that make a chain worth an alignment; 50 words that are 0.8 alike have 7 at least.
+LEAST_MATCHES = 3
 WORDS = 50
 ALIKE = 0.8
 #: Score lost for each word between two seeds of a chain; farther apart than FAR they part.
@@ -31,24 +34,51 @@ BLOCK = 64
 
 
 def find_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, word place and hash of the seeds: the least hash of every THIN runs in a row."""
+    """Document, word place and hash of the seeds: every run of SEED words in one document."""
     found = words(data, offsets)
     runs = shingles(found.hashes, SEED)
-    n = len(runs) - THIN + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, U64)
-    least, size = runs, 1
-    while 2 * size <= THIN:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    # A run is a seed if it is the least of some window that lies in one document.
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))
-    whole = doc[:n] == doc[SEED + THIN - 2 : SEED + THIN - 2 + n]
-    chosen = np.zeros(len(runs), bool)
-    for back in range(THIN):
-        chosen[back : back + n] |= whole & (runs[back : back + n] == least)
-    at = np.flatnonzero(chosen)
-    return doc[at], at - found.bounds[doc[at]], runs[at]
+    at = np.flatnonzero(within(found.bounds, SEED, len(runs)))
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))[at]
+    return doc, at - found.bounds[doc], runs[at]
+
+
+def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the seeds that several documents have and add the first document and place of each.
+
+    Rows come ordered by seed, document and place. ``nth`` counts the documents with the
+    seed up to this one; ``fresh`` marks the first place in a document.
+    """
+    # The last document of a batch waits for the next one, after the first row of its seed if that is another's.
+    held, led, before = [], False, 0
+    for batch in chain(batches, [None]):
+        parts = [*held, *([] if batch is None else [batch])]
+        if not sum(p.num_rows for p in parts):
+            continue
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        seed, doc, place = (rows.column(c).to_numpy() for c in ("seed", "doc", "place"))
+        fresh = np.append(True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))
+        repeated = np.append(False, ~fresh[1:] & (place[1:] == place[:-1]))
+        starts = np.flatnonzero(fresh)
+        opens = np.append(True, seed[starts[1:]] != seed[starts[:-1]])
+        index = np.arange(len(starts))
+        origin = np.maximum.accumulate(np.where(opens, index, 0))
+        nth = index - origin + 1
+        if led:
+            nth[origin == 0] += before - 1
+        keep = nth > 1
+        keep[:-1] |= ~opens[1:]
+        if led:
+            keep[0] = False
+        if batch is not None:
+            keep[-1] = False
+        sizes = np.diff(np.append(starts, len(seed)))
+        at = np.flatnonzero(np.repeat(keep, sizes) & ~repeated)
+        first = rows.take(pa.array(np.repeat(starts[origin], sizes)[at]))
+        own = rows.take(pa.array(at))
+        columns = [*own.columns, pa.array(np.repeat(nth, sizes)[at]), pa.array(fresh[at]), *(first.column(c) for c in ("doc", "doc_id", "place"))]
+        yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "nth", "fresh", "source", "source_id", "there"])
+        led, before = len(starts) > 1 and not opens[-1], int(nth[-1]) - 1
+        held = [*([rows.slice(int(starts[origin[-1]]), 1)] if led else []), rows.slice(int(starts[-1]))]
 
 
 def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], list[int], int]]:
@@ -59,9 +89,6 @@ def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], li
     """
     order = np.lexsort((here, here - there))
     x, y = here[order], there[order]
-    # A repeated row brings its matches again.
-    single = np.append(True, (np.diff(x) != 0) | (np.diff(y) != 0))
-    x, y = x[single], y[single]
     cut = np.flatnonzero((np.diff(x) != 1) | (np.diff(y) != 1)) + 1
     first, last = np.append(0, cut), np.append(cut, len(x)) - 1
     order = np.lexsort((y[first], x[first]))
@@ -160,13 +187,10 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                 at = pa.array(doc + first)
                 yield pa.RecordBatch.from_arrays([batch.column("doc").take(at), batch.column("doc_id").take(at), pa.array(place.astype(np.int32)), pa.array(seed.view(np.int64))], ["doc", "doc_id", "place", "seed"])
 
-    seeds = saved(keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long"), "seeds")
-    heads = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "doc", "place")).alias("head"), F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("seed", "head")
-    pairs = (
-        seeds.join(heads, "seed").where("doc != head.doc")
-        .groupBy("doc", "doc_id", F.col("head.doc").alias("source"), F.col("head.doc_id").alias("source_id"))
-        .agg(F.collect_list(F.struct("place", F.col("head.place").alias("there"))).alias("matches"))
-    )
+    seeds = keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long")
+    ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "place")
+    shared = saved(ordered.mapInArrow(link_holders, f"doc long, doc_id {kind}, place int, seed long, nth long, fresh boolean, source long, source_id {kind}, there int"), "seeds")
+    pairs = shared.where("nth > 1").groupBy("doc", "doc_id", "source", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc", "doc_id", "source", "source_id"]
@@ -174,9 +198,8 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
             rows, here_all, there_all = [], [], []
             for i, matches in enumerate(batch.column("matches")):
                 here, there = (matches.values.field(c).to_numpy().astype(np.int64) for c in ("place", "there"))
-                for own_places, other_places, _ in chain_seeds(here, there):
-                    # A passage may go on for a while beyond its outer seeds.
-                    if own_places[-1] - own_places[0] + SEED + 2 * BLOCK >= least_words:
+                for own_places, other_places, n in chain_seeds(here, there):
+                    if n >= LEAST_MATCHES:
                         rows.append(i)
                         here_all.append(own_places)
                         there_all.append(other_places)

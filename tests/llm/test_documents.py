@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -109,6 +110,20 @@ def test_passages_are_found_and_cut(docs):
     assert 1 not in left and left[0] == " ".join(prose(1, 300)) and left[4] is None and left[5] == ""
 
 
+def test_passages_with_scattered_changes_are_found(spark):
+    texts, n = [], 40
+    for i in range(n):
+        passage = prose(100 + i, 60)
+        copy = list(passage)
+        places = range(i % 5, 60, 5 + i % 6) if i % 2 else random.Random(i).sample(range(1, 59), 11)
+        for k in places:
+            copy[k] = f"changed{k}"
+        texts += [(i, prose(200 + i, 70) + passage + prose(300 + i, 70)), (n + i, prose(400 + i, 90) + copy + prose(500 + i, 50))]
+    found = passages.find_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(n + i, i) for i in range(n)}
+    assert all(r.similarity >= 0.8 and r.n_words >= 50 and r.first_word + r.n_words > 130 for r in found)
+
+
 def test_later_passages_of_two_long_documents_are_found(spark):
     one, two = prose(20, 200), prose(21, 90)
     texts = [(1, one + prose(22, 100) + two), (2, one + prose(23, 130) + two[:45] + ["added"] + two[45:])]
