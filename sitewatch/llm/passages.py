@@ -1,8 +1,10 @@
 """Passages that several documents share, small changes included, by collinear chaining.
 
 Seeds are hashed runs of words, short enough for passages with scattered changes. A
-seed that several documents have is matched with its first document only, so a passage
-in many documents gives as many matches as documents, never their pairs. The matches of
+seed that several documents have is matched with its first document, so a passage in
+many documents gives as many matches as documents, never their pairs. Seeds outside of
+the passages found that way are matched with the document before theirs, then with the
+one before that, until a round finds no new passage. The matches of
 two documents are chained in order under gap costs, and each chain is aligned word by
 word to find where the passages begin and end.
 """
@@ -190,7 +192,7 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
     seeds = keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long")
     ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "place")
     shared = saved(ordered.mapInArrow(link_holders, f"doc long, doc_id {kind}, place int, seed long, nth long, fresh boolean, source long, source_id {kind}, there int"), "seeds")
-    pairs = shared.where("nth > 1").groupBy("doc", "doc_id", "source", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
+    texts = keyed.select("doc", "text")
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc", "doc_id", "source", "source_id"]
@@ -206,11 +208,6 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
             own = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names]
             yield pa.RecordBatch.from_arrays([*own, pa.array(here_all, pa.list_(pa.int64())), pa.array(there_all, pa.list_(pa.int64()))], [*names, "here", "there"])
 
-    chains = pairs.mapInArrow(chained, f"doc long, doc_id {kind}, source long, source_id {kind}, here array<long>, there array<long>")
-    low = F.greatest(F.lit(0), F.floor(F.element_at("there", 1) / BLOCK) - 1)
-    chains = saved(chains.withColumn("low", low).withColumn("high", F.floor(F.element_at("there", -1) / BLOCK) + 2), "chains")
-    regions = chains.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("regions"))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
@@ -222,14 +219,8 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                 columns = list(zip(*rows)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(list(columns[3]), pa.list_(pa.int64()))], ["source", "low", "high", "words"])
 
-    texts = keyed.select("doc", "text")
-    sources = regions.join(texts.withColumnRenamed("doc", "source"), "source").dropDuplicates(["source"]).mapInArrow(cut, "source long, low long, high long, words array<long>")
-    sources = saved(sources, "source-words")
-    with_words = chains.join(sources, ["source", "low", "high"])
-    per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source", "source_id", "low", "here", "there", "words")).alias("chains"))
-
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "source_id", "first_word", "n_words", "similarity"]
+        names = ["doc", "doc_id", "source_id", "first_word", "n_words", "similarity"]
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
                 found, rows = words(data, offsets), {}
@@ -242,12 +233,33 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                             start, n = int(at[begin]), int(at[end - 1] - at[begin]) + 1
                             if n >= least_words:
                                 # Chains side by side can lead to one passage.
-                                rows[i, c["source"].as_py(), start, n] = (c["doc_id"].as_py(), c["source_id"].as_py(), start, n, float(same[begin:end].mean()))
-                types = [batch.schema.field("chains").type.value_type.field("doc_id").type] * 2 + [pa.int64(), pa.int64(), pa.float64()]
+                                rows[i, c["source"].as_py(), start, n] = (batch.column("doc")[i].as_py(), c["doc_id"].as_py(), c["source_id"].as_py(), start, n, float(same[begin:end].mean()))
+                types = [pa.int64(), *[batch.schema.field("chains").type.value_type.field("doc_id").type] * 2, pa.int64(), pa.int64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows.values()], t) for k, t in enumerate(types)], names)
 
-    shape = f"doc_id {kind}, source_id {kind}, first_word long, n_words long, similarity double"
-    return per_doc.join(texts, "doc").dropDuplicates(["doc"]).select("chains", "text").mapInArrow(aligned, shape)
+    def passages_of(matches: DataFrame) -> DataFrame:
+        pairs = matches.groupBy("doc", "doc_id", "source", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
+        chains = pairs.mapInArrow(chained, f"doc long, doc_id {kind}, source long, source_id {kind}, here array<long>, there array<long>")
+        low = F.greatest(F.lit(0), F.floor(F.element_at("there", 1) / BLOCK) - 1)
+        chains = saved(chains.withColumn("low", low).withColumn("high", F.floor(F.element_at("there", -1) / BLOCK) + 2), "chains")
+        regions = chains.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("regions"))
+        sources = regions.join(texts.withColumnRenamed("doc", "source"), "source").dropDuplicates(["source"]).mapInArrow(cut, "source long, low long, high long, words array<long>")
+        with_words = chains.join(saved(sources, "source-words"), ["source", "low", "high"])
+        per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source", "source_id", "low", "here", "there", "words")).alias("chains"))
+        shape = f"doc long, doc_id {kind}, source_id {kind}, first_word long, n_words long, similarity double"
+        return saved(per_doc.join(texts, "doc").dropDuplicates(["doc"]).select("doc", "chains", "text").mapInArrow(aligned, shape), "found")
+
+    found = new = passages_of(shared.where("nth > 1"))
+    # Seeds outside of passages go on to the document before theirs that has them, then to the one before that.
+    left, back = shared.where("nth > 2").select("doc", "doc_id", "place", "seed", "nth"), 1
+    while back == 1 or not new.isEmpty():
+        spans = new.groupBy("doc").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+        outside = F.expr("spans is null or not exists(spans, s -> place >= s.first_word and place < s.first_word + s.n_words)")
+        left = saved(left.where(F.col("nth") > back + 1).join(spans, "doc", "left").where(outside).drop("spans"), "left")
+        holders = shared.where("fresh and nth > 1").select("seed", (F.col("nth") + back).alias("nth"), F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), F.col("place").alias("there"))
+        new = passages_of(left.join(holders, ["seed", "nth"]))
+        found, back = found.unionByName(new), back + 1
+    return found.drop("doc").distinct()
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -124,6 +124,14 @@ def test_passages_with_scattered_changes_are_found(spark):
     assert all(r.similarity >= 0.8 and r.n_words >= 50 and r.first_word + r.n_words > 130 for r in found)
 
 
+def test_passages_whose_halves_stand_in_earlier_documents_are_found(spark):
+    both = prose(30, 60)
+    copy = [*both[:30], "changed", *both[31:]]
+    texts = [both[:30] + prose(31, 60), prose(32, 60) + both[30:], prose(33, 40) + both + prose(34, 40), prose(35, 50) + copy + prose(36, 40)]
+    found = passages.find_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_id, r.first_word, r.n_words) for r in found] == [(4, 3, 50, 60)]
+
+
 def test_later_passages_of_two_long_documents_are_found(spark):
     one, two = prose(20, 200), prose(21, 90)
     texts = [(1, one + prose(22, 100) + two), (2, one + prose(23, 130) + two[:45] + ["added"] + two[45:])]
