@@ -15,13 +15,16 @@ from sitewatch.llm.queries import tokenizer_model
 
 #: A text of which a smaller share of n-grams belongs to any one language is no prose in it.
 LEAST_LANGUAGE_SHARE = 0.2
+#: Shorter texts, in bytes, have too few n-grams for their share to say anything.
+LEAST_JUDGED = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters go."""
     filters = language.learn_languages(docs)
     judged = language.predict_language(docs.withColumn("lang_pred", F.lit(None)), filters)
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    fits = (F.col("score") >= LEAST_LANGUAGE_SHARE) | (F.octet_length("text") < LEAST_JUDGED)
+    return judged.where((F.col("lang_pred") != language.UNKNOWN) & fits).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,6 +39,13 @@ def grams(data: np.ndarray) -> np.ndarray:
     return low[:-3] | low[1:-2] << np.uint32(8) | low[2:-1] << np.uint32(16) | low[3:] << np.uint32(24)
 
 
+def spaced(column: pa.Array) -> pa.Array:
+    """The texts with a space on both sides, so that the shortest word has an n-gram too."""
+    import pyarrow.compute as pc
+
+    return pc.binary_join_element_wise("", column, "", " ")
+
+
 @dataclass
 class LanguageFilters:
     """Bloom filters of several languages: ``slots`` has a column of 8 languages' bits per byte."""
@@ -97,7 +104,7 @@ def learn_languages(labelled: DataFrame, *, sample_rows: int = 20_000, least_sha
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.array(batch.column("lang").to_pylist(), object)
-            for first, last, data, offsets in text_chunks(batch.column("text")):
+            for first, last, data, offsets in text_chunks(spaced(batch.column("text"))):
                 found = grams(data)
                 owner = np.repeat(np.arange(last - first), np.diff(offsets))[: len(found)]
                 inside = (np.arange(len(found)) + GRAM <= offsets[owner + 1]) & (found != _BLANK)
@@ -123,8 +130,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, *, text: str = "
     """Add lang_pred and score, the share of the text's n-grams that the language contains.
 
     Empty and null texts, and those without a letter, are ``und`` with score 0. A text
-    too short for an n-gram, or with none that is known, goes to the first language
-    with score 0. Ties go to the language first in the alphabet. Other columns and
+    with no n-gram that is known goes to the first language with score 0. Ties go to the language first in the alphabet. Other columns and
     repeated rows stay; columns named lang_pred or score are replaced.
     """
     keep = docs.drop("lang_pred", "score")
@@ -140,7 +146,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, *, text: str = "
             column = batch.column(batch.schema.get_field_index(text))
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
-            for first, last, data, offsets in text_chunks(column):
+            for first, last, data, offsets in text_chunks(spaced(column)):
                 if model.languages:
                     shares = model.shares(data, offsets)
                     best[first:last], score[first:last] = shares.argmax(0), shares.max(0)

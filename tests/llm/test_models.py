@@ -28,7 +28,7 @@ def speech(tongue: str, seed: int, words: int) -> str:
 def test_language_held_out(spark):
     train = [(t, speech(t, i, 40)) for t in TONGUES for i in range(30)] + [(None, "x"), ("xa", None)]
     filters = language.learn_languages(spark.createDataFrame(train, "lang string, text string"))
-    tests = [(i, speech(t, 1000 + i, 12), t) for i, t in enumerate(["xa", "xb"] * 20)] + [(90, None, "und"), (91, "", "und"), (92, "12 34 !?", "und")]
+    tests = [(i, speech(t, 1000 + i, 12), t) for i, t in enumerate(["xa", "xb"] * 20)] + [(90, None, "und"), (91, "", "und"), (92, "12 34 !?", "und"), (93, "sho", "xb")]
     got = language.predict_language(spark.createDataFrame(tests, SCHEMA), filters).collect()
     want = {i: t for i, _, t in tests}
     assert all(r.lang_pred == want[r.doc_id] and 0 <= r.score <= 1 for r in got) and len(got) == len(tests)

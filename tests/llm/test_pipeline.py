@@ -16,3 +16,9 @@ def test_stages(spark, tmp_path):
     kept = [r.doc_id for r in out.where("lossless").collect()]
     # 1 and 2 copy document 0, 4 to 6 have no letters, 10 holds a benchmark passage.
     assert {0, 11, 13, None} <= set(kept) and not {1, 2, 4, 5, 6, 10} & set(kept) and kept.count(11) == 1
+
+
+def test_one_word_documents_keep_their_language(spark):
+    rows = [(i, " ".join(prose(i, 60)), "xx") for i in range(20)] + [(90, "A.", "xx"), (91, "Re.", "xx"), (92, "12.", "xx")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(20), 90, 91}
