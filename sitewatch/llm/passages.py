@@ -231,8 +231,8 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                         same, at = align_chain(own, other, here, there - c["low"].as_py() * BLOCK)
                         for begin, end in alike_parts(same, least_words, alike):
                             start, n = int(at[begin]), int(at[end - 1] - at[begin]) + 1
-                            if n >= least_words:
-                                # Chains side by side can lead to one passage.
+                            # Parts beside the chain are left to their own seeds; chains side by side can lead to one passage.
+                            if n >= least_words and start <= here[-1] and start + n > here[0]:
                                 rows[i, c["source"].as_py(), start, n] = (batch.column("doc")[i].as_py(), c["doc_id"].as_py(), c["source_id"].as_py(), start, n, float(same[begin:end].mean()))
                 types = [pa.int64(), *[batch.schema.field("chains").type.value_type.field("doc_id").type] * 2, pa.int64(), pa.int64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows.values()], t) for k, t in enumerate(types)], names)
