@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.llm import archives, contamination, jaccard, language, lattice, licences, passages, pieces, suffixes, toxicity
+from sitewatch.llm import archives, clusters, contamination, jaccard, language, lattice, licences, passages, pieces, suffixes, toxicity, whitening, wordpieces
 from sitewatch.llm.frames import fold_of, table
 from sitewatch.session import new_run_dir
 
@@ -80,3 +80,27 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that a document has in common with an earlier one."""
     return passages.find_passages(table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with their centroids' digests."""
+    return clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their sixteen leading components, each with unit variance."""
+    return whitening.whiten_vectors(table(spark, folder, "embeddings"))
+
+
+def word_tokenizer(folder: str | None = None) -> str:
+    """The tokenizer with word ends of a tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the text that they decode to."""
+    tokenizer = word_tokenizer()
+    encoded = wordpieces.encode_words(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    decoded = wordpieces.decode_ids(encoded, tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
