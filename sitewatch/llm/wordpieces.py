@@ -22,7 +22,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -205,7 +204,7 @@ def encode_words(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Replace ids by the text that the tokenizer decodes them to, special tokens included.
 
-    Each id is joined with its piece; ids without a piece are left out. Null ids count as
+    Ids are joined with their pieces; ids without a piece are left out. Null ids count as
     none and give an empty text. Repeated rows and other columns stay.
     """
     from tokenizers import Tokenizer
@@ -215,32 +214,30 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     spark = encoded.sparkSession
     pieces = spark.createDataFrame([(i, p) for p, i in Tokenizer.from_str(tokenizer).get_vocab().items()], "id int, piece string")
     rest = [f for f in encoded.schema.fields if f.name not in ("ids", "text")]
-    # Other columns travel with the first id of each row alone.
-    spread = encoded.select(F.struct(F.lit(True).alias("row"), *[F.col(f.name).alias(f"c{i}") for i, f in enumerate(rest)]).alias("of"), F.posexplode_outer("ids").alias("place", "id"))
-    joined = spread.select(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("of")).alias("of"), "place", "id").join(F.broadcast(pieces), "id", "left").select("of", "place", "piece")
+    # Each row's distinct ids are joined; its other columns and all ids travel with the first of them.
+    whole = F.struct("ids", *[F.col(f.name).alias(f"c{i}") for i, f in enumerate(rest)]).alias("of")
+    spread = encoded.select(whole, F.posexplode_outer(F.array_distinct("ids")).alias("place", "id"))
+    first = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("of")).alias("of")
+    joined = spread.select(first, "id").join(F.broadcast(pieces), "id", "left").select("of", "id", "piece")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held: list[pa.RecordBatch] = []
         for batch in chain(batches, [None]):
-            table = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            if table is None or not table.num_rows:
+            parts = [*held, *([] if batch is None else [batch])]
+            if not sum(p.num_rows for p in parts):
                 continue
-            table = table.combine_chunks()
+            table = pa.Table.from_batches(parts).combine_chunks()
             starts = np.flatnonzero(table.column("of").is_valid().to_numpy())
-            place = table.column("place").fill_null(0).to_numpy()
-            if not ((place[1:] == place[:-1] + 1) | (place[1:] == 0)).all():
-                raise RuntimeError("the ids of a row came out of order")
             # The last row may go on in the next batch.
             end = table.num_rows if batch is None else int(starts[-1])
-            held = table.slice(end)
+            held = table.slice(end).to_batches()
             starts = np.append(starts[starts < end], end)
-            if len(starts) < 2:
-                continue
-            piece = table.column("piece").slice(0, end).combine_chunks()
-            full = np.append(0, np.cumsum(piece.is_valid().to_numpy(zero_copy_only=False)))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(full[starts], pa.int32()), piece.drop_null()), " ")
-            own = table.column("of").combine_chunks().take(pa.array(starts[:-1]))
-            yield pa.RecordBatch.from_arrays([*[own.field(i + 1) for i in range(len(rest))], texts], schema.fieldNames())
+            own = table.column("of").take(pa.array(starts[:-1])).combine_chunks()
+            ids, names, texts = table.column("id").to_pylist(), table.column("piece").to_pylist(), []
+            for a, b, every in zip(starts[:-1], starts[1:], own.field("ids")):
+                piece_of = dict(zip(ids[a:b], names[a:b]))
+                texts.append(" ".join([p for p in map(piece_of.__getitem__, every.values.tolist() if every.is_valid else []) if p is not None]))
+            yield pa.RecordBatch.from_arrays([*[own.field(f"c{i}") for i in range(len(rest))], pa.array(texts, pa.string())], schema.fieldNames())
 
     schema = StructType([*rest, StructField("text", StringType())])
     return joined.mapInArrow(run, schema)
