@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -233,11 +234,16 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
             held = table.slice(end).to_batches()
             starts = np.append(starts[starts < end], end)
             own = table.column("of").take(pa.array(starts[:-1])).combine_chunks()
-            ids, names, texts = table.column("id").to_pylist(), table.column("piece").to_pylist(), []
-            for a, b, every in zip(starts[:-1], starts[1:], own.field("ids")):
-                piece_of = dict(zip(ids[a:b], names[a:b]))
-                texts.append(" ".join([p for p in map(piece_of.__getitem__, every.values.tolist() if every.is_valid else []) if p is not None]))
-            yield pa.RecordBatch.from_arrays([*[own.field(f"c{i}") for i in range(len(rest))], pa.array(texts, pa.string())], schema.fieldNames())
+            # An id has the same piece in all rows, so that one of its places will do.
+            ids, every = table.column("id").fill_null(0).to_numpy(), own.field("ids").fill_null([])
+            flat = every.flatten().to_numpy()
+            at = np.full(max(ids.max(initial=0), flat.max(initial=0)) + 1, -1)
+            at[ids] = np.arange(len(ids))
+            pieces_of = table.column("piece").combine_chunks().take(pa.array(at[flat]))
+            full = np.append(0, np.cumsum(pieces_of.is_valid().to_numpy(zero_copy_only=False)))
+            ends = full[np.append(0, np.cumsum(every.value_lengths().to_numpy()))]
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces_of.drop_null()), " ")
+            yield pa.RecordBatch.from_arrays([*[own.field(f"c{i}") for i in range(len(rest))], texts], schema.fieldNames())
 
     schema = StructType([*rest, StructField("text", StringType())])
     return joined.mapInArrow(run, schema)
