@@ -351,6 +351,12 @@ GROUP BY measurement"""
 APPLY_RETENTION = """SELECT DISTINCT site, measurement, tag_key, tag_value, field, value, time, batch_id
 FROM series_points WHERE time >= TIMESTAMPTZ '2024-03-20 00:00:00+00' - INTERVAL 1 DAY"""
 
+COMPACT_POINT_STORE = """WITH p AS (SELECT site, measurement, tag_key, tag_value, field, time, count(*) AS n
+  FROM series_points GROUP BY ALL)
+SELECT time::DATE AS day, sum(n)::BIGINT AS stored, (sum(n) - count(*))::BIGINT AS superseded,
+  count(*) FILTER (time < TIMESTAMP '2024-03-19') AS expired, count(*) FILTER (time >= TIMESTAMP '2024-03-19') AS remaining
+FROM p GROUP BY 1"""
+
 LATE_MARK_SNAPSHOT = (
     _with(*_BASE) + "SELECT site, sensor, max(high_water) AS high_water, max(seq) AS seq FROM fl GROUP BY site, sensor"
 )
@@ -427,6 +433,7 @@ BY_QUERY = {
     "scan_series": SCAN_SERIES,
     "list_measurements": LIST_MEASUREMENTS,
     "apply_retention": APPLY_RETENTION,
+    "compact_point_store": COMPACT_POINT_STORE,
     "late_mark_snapshot": LATE_MARK_SNAPSHOT,
     "move_total_snapshot": MOVE_TOTAL_SNAPSHOT,
     "missing_slot_report": MISSING_SLOT_REPORT,

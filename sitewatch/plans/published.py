@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.operators import balance, series
-from sitewatch.plans import jobs, queries
+from sitewatch.plans import jobs, queries, upkeep
 from sitewatch.session import new_run_dir, prepare
-from sitewatch.sources import feeds, tables
+from sitewatch.sources import feeds, messages as msg, tables
+from sitewatch.sources.store import PointStore, Version, list_series
 
 
 def interval_feed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,100 @@ def export_points_json(spark: SparkSession, folder: str) -> DataFrame:
     rows = jobs.stored(queries.export_points_json(spark, folder), f"{out}/rows")
     series.write_lines(rows, f"{out}/text", column="json")
     return rows
+
+
+def _stored_points(spark: SparkSession, folder: str, name: str) -> PointStore:
+    """A new store that holds the stored points of the folder."""
+    prepare(spark)
+    store = PointStore(spark, new_run_dir(spark, name))
+    upkeep.create_store(store, tables.series_points(spark, folder))
+    return store
+
+
+def _arriving_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the result feeds with a series name and a time, as new writes."""
+    points = series.new_batch(feeds.to_points(tables.feed_messages(spark, folder)))
+    return points.where(F.col("measurement").isNotNull() & F.col("time").isNotNull())
+
+
+def compact_point_store(
+    spark: SparkSession, folder: str, as_of: str = "2024-03-20 00:00:00", keep: str = "1 day"
+) -> DataFrame:
+    """Point store reduced to latest writes after the cut: per day what was stored, removed and left."""
+    store = _stored_points(spark, folder, "compacted")
+    report = upkeep.compact_store(store, as_of, keep)
+    store.remove_unlisted()
+    return report
+
+
+def apply_retention(spark: SparkSession, folder: str, as_of: str = "2024-03-20 00:00:00", keep: str = "1 day") -> DataFrame:
+    """Rows of the point store that are left once expired days have gone."""
+    store = _stored_points(spark, folder, "retained")
+    upkeep.expire_points(store, as_of, keep)
+    store.remove_unlisted()
+    columns = tables.series_points(spark, folder).columns
+    return store.read().where(F.col("time").isNotNull()).select(*columns).distinct()
+
+
+def upsert_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored points with the result feeds written on top, as the store holds them by date."""
+    prepare(spark)
+    store = PointStore(spark, new_run_dir(spark, "upserted"))
+    return store.read(Version(days=store.write(queries.upsert_points(spark, folder))))
+
+
+def store_result_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Result feeds as stored points, the latest message winning each point."""
+    prepare(spark)
+    out = new_run_dir(spark, "result-points")
+    return jobs.run_store_result_feeds(spark, tables.feed_messages(spark, folder), out, batch_id=0)
+
+
+def maintain_series_list(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """List of stored series after the result feeds came in, kept current batch by batch."""
+    store = _stored_points(spark, folder, "series-list")
+    points = jobs.stored(_arriving_points(spark, folder), f"{store.root}/arriving")
+    first, last = points.agg(F.min("timestamp"), F.max("timestamp")).first()
+    share = F.lit(0.0) if first is None else F.unix_micros("timestamp") - F.unix_micros(F.lit(first))
+    width = 1.0 if first is None else (last - first).total_seconds() * 1e6 + 1
+    for batch in range(batches):
+        upkeep.store_batch(store, points.where(F.floor(share * batches / width) == batch), "relay", batch)
+    return list_series(store.series())
+
+
+def mirror_point_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that new results added or changed, as delivered to a second store."""
+    store, mirror = (_stored_points(spark, folder, name) for name in ("mirrored", "mirror"))
+    changes = upkeep.store_batch(store, _arriving_points(spark, folder), "relay", 0)
+    upkeep.mirror_changes(changes, mirror, f"{store.root}/deliveries/0", "mirror", 0)
+    return changes.select(*series.POINT_KEY, "old_value", "new_value")
+
+
+def _with_quarantine(decoded: msg.Decoded, readings: DataFrame, out: str) -> DataFrame:
+    """Readings as written, beside the messages that could not be decoded."""
+    decoded.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES]).write.parquet(f"{out}/quarantine")
+    return jobs.stored(readings.distinct(), f"{out}/readings")
+
+
+def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings of the three input feeds; undecodable messages go to the quarantine."""
+    prepare(spark)
+    decoded = msg.decode_messages(tables.table(spark, folder, tables.MESSAGES))
+    return _with_quarantine(decoded, decoded.readings.select(*msg.READING_COLUMNS), new_run_dir(spark, "decoded"))
+
+
+INGEST_COLUMNS = ["site", "sensor", "ts", "value", "partition", "offset"]
+
+
+def ingest_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable message of the daily meter feed; the others go to the quarantine."""
+    prepare(spark)
+    decoded = msg.ingest_meters(tables.table(spark, folder, tables.MESSAGES))
+    return _with_quarantine(decoded, decoded.readings.select(*INGEST_COLUMNS), new_run_dir(spark, "meters"))
+
+
+def ingest_motion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable message of the motion feed; the others go to the quarantine."""
+    prepare(spark)
+    decoded = msg.ingest_motion(tables.table(spark, folder, tables.MESSAGES))
+    return _with_quarantine(decoded, decoded.readings.select(*INGEST_COLUMNS), new_run_dir(spark, "motion-readings"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from sitewatch.plans import queries, plain_sql
+from sitewatch.plans import plain_sql, published, queries
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck
 
@@ -18,6 +18,6 @@ FOLDERS = ["sf0.01", "odd"]
 def test_query_matches_plain_sql(spark, name, folder):
     path = data_dir(folder)
     expected = duck(path).execute(plain_sql.BY_QUERY[name]).df()
-    actual = getattr(queries, name)(spark, path)
+    actual = getattr(queries if hasattr(queries, name) else published, name)(spark, path)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual.toPandas(), expected)
