@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 POINT_KEY = ["site", "measurement", "tag_key", "tag_value", "field", "time"]
 POINT_COLUMNS = [*POINT_KEY, "value", "batch_id"]
+# Columns of a store's files by batch and date.
+STORED_SCHEMA = (
+    "site bigint, measurement string, tag_key string, tag_value string, field string, time timestamp,"
+    " value double, batch bigint, date date"
+)
 # Offset of new writes' batch ids, above every id the store has handed out.
 NEW_BATCH_BASE = 10**12
 
@@ -158,7 +163,7 @@ def read_points(spark, path: str, date_from: str | None = None) -> DataFrame:
     """The point table of a store written by ``write_points``: for every
     point the value of the latest batch. ``date_from`` prunes older date
     folders at planning time."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_SCHEMA).parquet(path)
     if date_from is not None:
         df = df.where(F.col("date") >= F.to_date(F.lit(date_from)))
     rank = F.struct(F.col("batch").alias("_b"), F.col("value").alias("_v"))

@@ -1,7 +1,7 @@
 """Structured Streaming forms of the telemetry jobs.
 
 ``stages`` holds the streaming DataFrame transformations, ``state`` their
-keyed state, and ``runs`` the replay of stored tables through them.
+keyed state, ``batches`` the stages that keep their state in tables, and ``runs`` the replay of stored tables through them.
 """
 
 from sitewatch.streaming.runs import (
@@ -11,6 +11,7 @@ from sitewatch.streaming.runs import (
     stream_daily_windows,
     stream_decode_messages,
     stream_flag_late,
+    stream_late_rate,
     stream_leak_join,
     stream_running_moves,
     stream_store_points,
@@ -24,6 +25,7 @@ __all__ = [
     "stream_daily_windows",
     "stream_decode_messages",
     "stream_flag_late",
+    "stream_late_rate",
     "stream_leak_join",
     "stream_running_moves",
     "stream_store_points",

@@ -13,23 +13,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from sitewatch.operators import series
 from sitewatch.session import new_run_dir, prepare
-from sitewatch.sources import feeds, tables
-from sitewatch.streaming import stages
+from sitewatch.sources import commits, feeds, tables
+from sitewatch.streaming import batches, stages
 
 DEFAULT_SLICES = 3
 
 
 class StreamRun:
-    """The folders and queries of one run of streaming stages."""
+    """The folders and queries of one run of streaming stages.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``trigger`` (for example '1 minute') keeps every stage running; without it a stage
+    processes what is there and stops.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, trigger: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.trigger = trigger
+        self.started: list[StreamingQuery] = []
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -38,36 +47,49 @@ class StreamRun:
         """A stage's output (or a landing folder) as a file stream."""
         return self.spark.readStream.schema(schema).parquet(self.path(name))
 
+    def rows_source(self, name: str, schema: str) -> DataFrame:
+        """The rows of a stage that works by whole micro-batches, as a file stream."""
+        return self.source(f"{name}/batches/*/rows", schema)
+
     def table(self, name: str) -> DataFrame:
         """A stage's output as it stands, read through the sink's commit log."""
-        return self.spark.read.parquet(self.path(name))
-
-    def run(self, name: str, df: DataFrame) -> None:
-        """Run a stage until everything available is processed."""
-        q = (
-            df.writeStream.format("parquet")
-            .option("path", self.path(name))
-            .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
+        schema = self._schemas[name]
+        if not commits.exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def rows(self, name: str, schema: str) -> DataFrame:
+        """The rows of a stage that works by whole micro-batches, as they stand."""
+        return batches.results(self.spark, self.path(name), "rows", schema)
+
+    def _go(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
+        if self.trigger is not None:
+            q = writer.trigger(processingTime=self.trigger).queryName(f"sitewatch_{name}").start()
+            # The next stage reads what this one has written, so wait for its first batch.
+            while not q.recentProgress:
+                if q.awaitTermination(1):
+                    raise RuntimeError(f"{q.name} stopped: {q.exception()}")
+            self.started.append(q)
+            return
+        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stage {name} failed: {q.exception()}")
 
+    def run(self, name: str, df: DataFrame) -> None:
+        """Run a stage that adds rows to its output folder."""
+        self._schemas[name] = df.schema
+        self._go(name, df.writeStream.format("parquet").option("path", self.path(name)).outputMode("append"))
+
     def run_batches(self, name: str, df: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Run a stage whose micro-batches are written by ``write(df, batch_id)``,
         which must be idempotent per batch id."""
-        q = (
-            df.writeStream.foreachBatch(write)
-            .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stage {name} failed: {q.exception()}")
+        self._go(name, df.writeStream.foreachBatch(write))
+
+    def run_step(self, name: str, df: DataFrame, step: batches.Step) -> None:
+        """Run a stage that keeps its state in tables (see ``streaming.batches``)."""
+        self.run_batches(name, df, lambda batch, number: batches.run_batch(self.path(name), step, batch, number))
 
 
 def slice_by_position(df: DataFrame, order: str, slices: int) -> DataFrame:
@@ -100,7 +122,7 @@ def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_e
     staged = run.path("_sliced")
     sliced.write.partitionBy("_slice").parquet(staged)
     for k in range(slices):
-        part = run.spark.read.parquet(staged).where(F.col("_slice") == k).drop("_slice")
+        part = run.spark.read.schema(sliced.schema).parquet(staged).where(F.col("_slice") == k).drop("_slice")
         part.write.mode("append").parquet(run.path(landing))
         after_each()
 
@@ -119,20 +141,30 @@ def _readings_stream(run: StreamRun) -> DataFrame:
 def stream_flag_late(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Late flags computed by the streaming stage over a sliced replay."""
     run, sliced = _readings_run(spark, folder, "stream-flag-late", slices)
-    replay(run, "landing", sliced, slices, lambda: run.run("flagged", stages.flag_stage(_readings_stream(run))))
-    return run.table("flagged")
+    replay(run, "landing", sliced, slices, lambda: run.run_step("flagged", _readings_stream(run), batches.flag_step()))
+    return run.rows("flagged", stages.flagged_schema())
+
+
+def stream_late_rate(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Late rates of each site's passed days, with every correction applied."""
+    run, sliced = _readings_run(spark, folder, "stream-late-rate", slices)
+    replay(run, "landing", sliced, slices, lambda: run.run_step("rates", _readings_stream(run), batches.late_rate_step))
+    return batches.latest_rates(run.rows("rates", batches.RATE_SCHEMA))
 
 
 def stream_running_moves(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Running motion counts computed by the streaming stage."""
     run, sliced = _readings_run(spark, folder, "stream-moves", slices)
-    replay(run, "landing", sliced, slices, lambda: run.run("moves", stages.moves_stage(_readings_stream(run))))
-    return run.table("moves").select("site", "seq", "ts", "total_moves")
+    replay(run, "landing", sliced, slices, lambda: run.run_step("moves", _readings_stream(run), batches.moves_step()))
+    return run.rows("moves", stages.moves_schema()).select("site", "seq", "ts", "total_moves")
+
+
+def _flag(run: StreamRun) -> None:
+    run.run_step("flagged", _readings_stream(run), batches.flag_step())
 
 
 def _flagged_source(run: StreamRun) -> DataFrame:
-    schema = "site bigint, sensor string, seq bigint, ts timestamp, value double, high_water timestamp, is_rejected boolean"
-    return run.source("flagged", schema)
+    return run.rows_source("flagged", stages.flagged_schema())
 
 
 def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
@@ -141,7 +173,7 @@ def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT
     catalog = tables.catalog(spark, folder)
 
     def stages_once():
-        run.run("flagged", stages.flag_stage(_readings_stream(run)))
+        _flag(run)
         run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
 
     replay(run, "landing", sliced, slices, stages_once)
@@ -175,20 +207,19 @@ def stream_leak_join(spark: SparkSession, folder: str, slices: int = DEFAULT_SLI
     catalog = tables.catalog(spark, folder)
 
     def stages_once():
-        run.run("flagged", stages.flag_stage(_readings_stream(run)))
+        _flag(run)
         run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
         run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
-        run.run(
-            "leaks",
-            stages.leak_stage(
-                run.source("aggregates", stages.AGGREGATE_SCHEMA),
-                run.source("meter_days", stages.METER_SCHEMA),
-                catalog,
-            ),
-        )
+        _leaks(run, catalog)
+        run.run("leaks_feed", feeds.leak_messages(run.source("leaks", stages.LEAK_SCHEMA).withColumnRenamed("leak_type", "resource")))
 
     replay(run, "landing", sliced, slices, stages_once)
-    return run.table("leaks")
+    return stages.latest_leaks(run.table("leaks"))
+
+
+def _leaks(run: StreamRun, catalog: DataFrame) -> None:
+    aggregates, meter_days = run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA)
+    run.run("leaks", stages.leak_stage(aggregates, meter_days, catalog))
 
 
 def _messages_run(spark, folder, name, table_name, slices):
@@ -245,7 +276,10 @@ def stream_store_points(spark: SparkSession, folder: str, slices: int = DEFAULT_
         slices,
         lambda: run.run_batches("points", run.source("landing", stages.MESSAGES_SCHEMA), write),
     )
-    return resolve_points(tables.series_points(spark, folder), spark.read.parquet(run.path("points")))
+    stored = tables.series_points(spark, folder)
+    if not commits.exists(spark, run.path("points")):
+        return series.last_write(stored, keep_order=False)
+    return resolve_points(stored, spark.read.schema(f"{series.STORED_SCHEMA}, offset bigint").parquet(run.path("points")))
 
 
 def resolve_points(stored: DataFrame, written: DataFrame) -> DataFrame:
@@ -267,37 +301,30 @@ def resolve_points(stored: DataFrame, written: DataFrame) -> DataFrame:
     return best.select(*series.POINT_KEY, F.col("_best.value").alias("value"))
 
 
-def topology(run: StreamRun, catalog: DataFrame) -> None:
-    """One pass of the whole application over what has landed: decode, late
-    flag, daily windows, meter days, motion counts, leaks, and the seven
-    published feeds. Each stage resumes from its own checkpoint."""
+def _decoded(run: StreamRun) -> DataFrame:
+    return run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
+
+
+def topology(run: StreamRun, catalog: DataFrame, messages: DataFrame | None = None) -> None:
+    """The whole application: decode, late flag, daily windows, meter days, motion counts,
+    leaks, and the seven published feeds. Each stage has its own checkpoint. ``messages``
+    is the stream to read, by default what has landed."""
     order = stages.MESSAGE_ORDER
-    run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA)))
-    readings = run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
-    flag_schema = (
-        "site bigint, sensor string, timestamp timestamp, partition int, offset bigint, ts timestamp,"
-        " value double, high_water timestamp, is_rejected boolean"
-    )
-    moves_schema = "site bigint, timestamp timestamp, partition int, offset bigint, ts timestamp, total_moves bigint"
-    run.run("flagged", stages.flag_stage(readings, order))
-    run.run("aggregates", stages.window_stage(run.source("flagged", flag_schema), catalog))
-    run.run("meter_days", stages.meter_stage(readings, catalog, order))
-    run.run("moves", stages.moves_stage(readings, order))
-    run.run(
-        "leaks",
-        stages.leak_stage(
-            run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA), catalog
-        ),
-    )
+    run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA) if messages is None else messages))
+    run.run_step("flagged", _decoded(run), batches.flag_step(order))
+    run.run("aggregates", stages.window_stage(run.rows_source("flagged", stages.flagged_schema(order)), catalog))
+    run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
+    run.run_step("moves", _decoded(run), batches.moves_step(order))
+    _leaks(run, catalog)
     run.run(
         "feeds",
         stages.publish_stage(
-            run.source("flagged", flag_schema),
+            run.rows_source("flagged", stages.flagged_schema(order)),
             run.source("aggregates", stages.AGGREGATE_SCHEMA),
             run.source("meter_days", stages.METER_SCHEMA),
             run.source("leaks", stages.LEAK_SCHEMA),
-            run.source("moves", moves_schema),
-            run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull()),
+            run.rows_source("moves", stages.moves_schema(order)),
+            _decoded(run),
         ),
     )
 
@@ -320,32 +347,18 @@ def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAUL
     run, sliced = _messages_run(spark, folder, "staged", tables.MESSAGES, slices)
     catalog = tables.catalog(spark, folder)
     order = stages.MESSAGE_ORDER
-    flag_schema = (
-        "site bigint, sensor string, timestamp timestamp, partition int, offset bigint, ts timestamp,"
-        " value double, high_water timestamp, is_rejected boolean"
-    )
-
-    def decoded():
-        return run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
 
     def stage_one():
         run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA)))
-        run.run("flagged", stages.flag_stage(decoded(), order))
+        run.run_step("flagged", _decoded(run), batches.flag_step(order))
 
     replay(run, "landing", sliced, slices, stage_one)
     for _ in range(2):
-        run.run("aggregates", stages.window_stage(run.source("flagged", flag_schema), catalog))
+        run.run("aggregates", stages.window_stage(run.rows_source("flagged", stages.flagged_schema(order)), catalog))
     for _ in range(2):
-        run.run("meter_days", stages.meter_stage(decoded(), catalog, order))
-        run.run(
-            "leaks",
-            stages.leak_stage(
-                run.source("aggregates", stages.AGGREGATE_SCHEMA),
-                run.source("meter_days", stages.METER_SCHEMA),
-                catalog,
-            ),
-        )
-    return run.table("leaks")
+        run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
+        _leaks(run, catalog)
+    return stages.latest_leaks(run.table("leaks"))
 
 
 def start_topology(
@@ -366,61 +379,6 @@ def start_topology(
     folder it reads). Returns the running queries, upstream first.
     """
     prepare(spark)
-    run = StreamRun(spark, root)
-    order = stages.MESSAGE_ORDER
-    flag_schema = (
-        "site bigint, sensor string, timestamp timestamp, partition int, offset bigint, ts timestamp,"
-        " value double, high_water timestamp, is_rejected boolean"
-    )
-    moves_schema = "site bigint, timestamp timestamp, partition int, offset bigint, ts timestamp, total_moves bigint"
-
-    def start(name: str, df: DataFrame):
-        return (
-            df.writeStream.format("parquet")
-            .option("path", run.path(name))
-            .option("checkpointLocation", run.path(f"_checkpoints/{name}"))
-            .outputMode("append")
-            .trigger(processingTime=trigger)
-            .queryName(f"sitewatch_{name}")
-            .start()
-        )
-
-    def ready(*qs) -> None:
-        for q in qs:
-            while not q.recentProgress:
-                if q.awaitTermination(1):
-                    raise RuntimeError(f"{q.name} stopped: {q.exception()}")
-
-    def decoded():
-        return run.source("decoded", stages.DECODED_SCHEMA).where(F.col("reason").isNull())
-
-    started = [start("decoded", stages.decode_stage(messages))]
-    ready(*started)
-    middle = [
-        start("flagged", stages.flag_stage(decoded(), order)),
-        start("meter_days", stages.meter_stage(decoded(), catalog, order)),
-        start("moves", stages.moves_stage(decoded(), order)),
-    ]
-    ready(*middle)
-    started += middle
-    aggregates = start("aggregates", stages.window_stage(run.source("flagged", flag_schema), catalog))
-    ready(aggregates)
-    leaks = start(
-        "leaks",
-        stages.leak_stage(
-            run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA), catalog
-        ),
-    )
-    ready(leaks)
-    feeds_q = start(
-        "feeds",
-        stages.publish_stage(
-            run.source("flagged", flag_schema),
-            run.source("aggregates", stages.AGGREGATE_SCHEMA),
-            run.source("meter_days", stages.METER_SCHEMA),
-            run.source("leaks", stages.LEAK_SCHEMA),
-            run.source("moves", moves_schema),
-            decoded(),
-        ),
-    )
-    return started + [aggregates, leaks, feeds_q]
+    run = StreamRun(spark, root, trigger)
+    topology(run, catalog, messages)
+    return run.started

@@ -37,7 +37,7 @@ METER_SCHEMA = (
     "site bigint, sensor string, record string, day date, max_value double, reading double,"
     " delta double, last_ts timestamp"
 )
-LEAK_SCHEMA = "site bigint, leak_type string, day date, leak double"
+LEAK_SCHEMA = "site bigint, leak_type string, day date, leak double, meters int"
 DECODED_SCHEMA = (
     "site bigint, feed string, sensor string, ts timestamp, value double, partition int, offset bigint,"
     " timestamp timestamp, reason string"
@@ -48,6 +48,16 @@ def _order_schema(order: list[str]) -> str:
     return ", ".join(f"{c} {_TYPES[c]}" for c in order)
 
 
+def flagged_schema(order: list[str] = SEQ_ORDER) -> str:
+    """Columns of flagged readings."""
+    return f"site bigint, sensor string, {_order_schema(order)}, ts timestamp, value double, high_water timestamp, is_rejected boolean"
+
+
+def moves_schema(order: list[str] = SEQ_ORDER) -> str:
+    """Columns of motion events with their running count."""
+    return f"site bigint, {_order_schema(order)}, ts timestamp, total_moves bigint"
+
+
 def decode_stage(messages: DataFrame) -> DataFrame:
     """Decode messages; bad ones keep their reason (readings have none).
 
@@ -72,19 +82,6 @@ def decode_stage(messages: DataFrame) -> DataFrame:
     )
 
 
-def flag_stage(readings: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
-    """Late flag of 15-minute readings per (site, sensor), one row per reading."""
-    cols = ["site", "sensor", *order, "ts", "value", "high_water", "is_rejected"]
-    schema = (
-        f"site bigint, sensor string, {_order_schema(order)}, ts timestamp, value double,"
-        " high_water timestamp, is_rejected boolean"
-    )
-    rows = readings.where(F.col("feed") == "min15").select("site", "sensor", *order, "ts", "value")
-    return rows.groupBy("site", "sensor").applyInPandasWithState(
-        st.flag_late_fn(order, cols), schema, "mark bigint, last string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def window_stage(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily average and sum windows, each emitted once after it closes."""
     sensors = (
@@ -118,19 +115,10 @@ def meter_stage(readings: DataFrame, catalog: DataFrame, order: list[str] = SEQ_
     )
 
 
-def moves_stage(readings: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
-    """Running motion count per site, one row per event."""
-    cols = ["site", *order, "ts", "total_moves"]
-    schema = f"site bigint, {_order_schema(order)}, ts timestamp, total_moves bigint"
-    rows = readings.where(F.col("feed") == "movementSensor").select("site", *order, "ts")
-    return rows.groupBy("site").applyInPandasWithState(
-        st.running_count_fn(order, cols), schema, "count bigint, last string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame) -> DataFrame:
     """Leaks from closed daily sums of the devices and closed meter
-    differences, joined per (site, resource) in keyed state."""
+    differences, joined per (site, resource) in keyed state. A day is given
+    again, with a greater number of ``meters``, when another meter adds to it."""
     c = cat.clean_catalog(catalog).where(F.col("resource").isin(*cat.RESOURCES))
     devices = c.where(F.col("role") == cat.DEVICE).select("site", "sensor", "resource")
     meters = c.where(F.col("role") == cat.METER).select("site", "sensor", "resource")
@@ -150,10 +138,16 @@ def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame)
     )
     rows = sums.unionByName(deltas).join(expected, ["site", "resource"], "inner")
     return rows.groupBy("site", "resource").applyInPandasWithState(
-        st.leak_join_fn(), LEAK_SCHEMA, "pending string, latest string", "append", GroupStateTimeout.NoTimeout
+        st.leak_join_fn(), LEAK_SCHEMA, "pending string", "append", GroupStateTimeout.NoTimeout
     )
 
 
+def latest_leaks(leaks: DataFrame) -> DataFrame:
+    """The last leak given for each site, resource and day: that of the most meters."""
+    last = leaks.groupBy("site", "leak_type", "day").agg(F.max_by("leak", "meters").alias("leak"))
+    return last.select("site", "leak_type", "day", "leak")
+
+
 def publish_stage(flagged, aggregates, meter_days, leaks, moves, readings) -> DataFrame:
     """Every result as a keyed JSON message of its feed (the seven topics)."""
     raw_acc = flagged.where(~F.col("is_rejected")).select("site", "sensor", "ts", "value")

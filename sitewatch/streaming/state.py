@@ -15,7 +15,6 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 import numpy as np
 import pandas as pd
 
-TOLERANCE_US = 172_800 * 1_000_000
 DAY_US = 86_400 * 1_000_000
 CENT = Decimal("0.01")
 MICRO = Decimal("0.000001")
@@ -104,65 +103,25 @@ def unseen_fn():
     return fn
 
 
-def _to_ts(us: np.ndarray) -> pd.Series:
-    """int64 microseconds (NAT for none) as datetimes."""
-    s = pd.Series(us, dtype="int64")
-    out = pd.to_datetime(s.where(s != NAT), unit="us")
-    return out
-
-
-def flag_late_fn(order: list[str], out_columns: list[str], tolerance_us: int = TOLERANCE_US):
-    """Late filter per (site, sensor). State: (mark in µs or null, last position as JSON)."""
-
-    def fn(key, pdfs, state):
-        mark, last = (state.get if state.exists else (None, None))
-        last = json.loads(last) if last else None
-        pdf, new_last = _ordered(pdfs, order, last)
-        if len(pdf) == 0:
-            return
-        ts = pd.to_datetime(pdf["ts"]).to_numpy(dtype="datetime64[us]").astype("int64")
-        ts = np.where(pdf["ts"].isna().to_numpy(), NAT, ts)
-        start = NAT if mark is None else int(mark)
-        running = np.maximum.accumulate(np.concatenate([[start], ts]))
-        before = running[:-1]
-        filled = np.where(ts == NAT, before, ts)
-        present = filled != NAT
-        rejected = present & (before != NAT) & (filled < before - tolerance_us)
-        high = np.where(rejected, before, np.maximum(before, filled))
-        new_mark = int(running[-1])
-        state.update((None if new_mark == NAT else new_mark, json.dumps(new_last)))
-        out = pdf.loc[present].copy()
-        out["ts"] = _to_ts(filled[present]).to_numpy()
-        out["high_water"] = _to_ts(high[present]).to_numpy()
-        out["is_rejected"] = rejected[present]
-        yield out[out_columns]
-
-    return fn
-
-
-def running_count_fn(order: list[str], out_columns: list[str]):
-    """Running event count per site. State: (count, last position as JSON)."""
-
-    def fn(key, pdfs, state):
-        count, last = (state.get if state.exists else (0, None))
-        last = json.loads(last) if last else None
-        pdf, new_last = _ordered(pdfs, order, last)
-        if len(pdf) == 0:
-            return
-        pdf["total_moves"] = np.arange(1, len(pdf) + 1, dtype="int64") + int(count)
-        state.update((int(count) + len(pdf), json.dumps(new_last)))
-        yield pdf[out_columns]
-
-    return fn
-
-
 def _dec(v: float) -> Decimal:
     return Decimal(repr(float(v))).quantize(MICRO, rounding=ROUND_HALF_UP)
 
 
-def _micro_units(values: np.ndarray) -> np.ndarray:
-    """Values as whole millionths (the exact decimal(30,6) of a reading)."""
-    return np.rint(values.astype("float64") * 1_000_000).astype("int64")
+#: Beyond it a double does not hold every millionth.
+EXACT_MILLIONTHS = 4e9
+
+
+def _sum_of_units(days: np.ndarray, values: np.ndarray) -> dict[int, tuple[int, int]]:
+    """Per day the exact sum of the values in whole millionths, and their number."""
+    small = np.abs(values) < EXACT_MILLIONTHS
+    units = np.rint(np.where(small, values, 0.0) * 1_000_000).astype("int64")
+    # The halves of each number are added apart, so that no sum leaves 64 bits.
+    parts = pd.DataFrame({"day": days, "high": units >> 24, "low": units & 0xFFFFFF})
+    out = {int(d): (int(h) * (1 << 24) + int(lo), int(n)) for d, h, lo, n in parts.groupby("day").agg(h=("high", "sum"), lo=("low", "sum"), n=("low", "size")).itertuples()}
+    for d, v in zip(days[~small], values[~small]):
+        total, n = out[int(d)]
+        out[int(d)] = total + int(_dec(v) * 1_000_000), n
+    return out
 
 
 def _round2(d: Decimal) -> float:
@@ -205,11 +164,10 @@ def daily_window_fn():
             & (hw < (day + 1 + grace) * DAY_US)
         )
         if ok.any():
-            adm = pd.DataFrame({"day": day[ok], "units": _micro_units(pdf["value"].to_numpy()[ok])})
-            for d, units, n in adm.groupby("day")["units"].agg(["sum", "count"]).itertuples():
-                w = windows.setdefault(int(d), [0, 0])
-                w[0] += int(units)
-                w[1] += int(n)
+            for d, (units, n) in _sum_of_units(day[ok], pdf["value"].to_numpy(dtype="float64")[ok]).items():
+                w = windows.setdefault(d, [0, 0])
+                w[0] += units
+                w[1] += n
         if (hw != NAT).any():
             m = int(hw[hw != NAT].max())
             mark = m if mark is None else max(int(mark), m)
@@ -306,45 +264,47 @@ def meter_day_fn(order: list[str]):
     return fn
 
 
+#: Days before its newest one that a resource of a site waits for missing devices and meters.
+WAIT_DAYS = 366
+
+
 def leak_join_fn():
     """Join closed meter deltas with complete device totals per (site, resource).
 
     Input rows are either ('sum', day, sensor, total) from the closed daily
     sums of the resource's devices, or ('delta', day, sensor, delta) from the
     closed meter differences, with the expected device and meter counts. A
-    day is emitted once, as soon as every device and every meter reported,
-    and then dropped from state. A day that lacks a side is dropped only when
-    every expected device and meter has closed a later day, since none of them
-    can complete it any more.
+    day is emitted as soon as every device and a meter reported, and again
+    when a further meter adds to it; ``meters`` tells the rows apart. A day
+    leaves the state once all of them reported, or after WAIT_DAYS.
     """
 
     def fn(key, pdfs, state):
         pending = json.loads(state.get[0]) if state.exists else {}
-        latest = json.loads(state.get[1]) if state.exists else {}
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if len(pdf) == 0:
             return
         exp_dev = int(pdf["expected_devices"].iloc[0])
         exp_met = int(pdf["expected_meters"].iloc[0])
+        touched = set()
         for kind, day, sensor, amount in zip(pdf["kind"], pdf["day"], pdf["sensor"], pdf["amount"]):
             d = str(pd.Timestamp(day).date())
-            p = pending.setdefault(d, {"sum": {}, "delta": {}})
-            p[kind][sensor] = float(amount)
-            latest[f"{kind} {sensor}"] = max(d, latest.get(f"{kind} {sensor}", d))
+            pending.setdefault(d, {"sum": {}, "delta": {}})[kind][sensor] = float(amount)
+            touched.add(d)
         rows = []
-        for d in sorted(pending):
+        for d in sorted(touched):
             p = pending[d]
-            if len(p["sum"]) == exp_dev and len(p["delta"]) >= exp_met and exp_dev > 0:
+            if len(p["sum"]) == exp_dev and p["delta"] and exp_dev > 0:
                 total = sum((_dec(v) for v in p["sum"].values()), Decimal(0))
                 total = float(total.quantize(CENT, rounding=ROUND_HALF_EVEN))
-                delta = sum(p["delta"].values())
-                leak = float(Decimal(delta - total).quantize(CENT, rounding=ROUND_HALF_EVEN)) + 0.0
-                rows.append((d, leak))
-                del pending[d]
-        if len(latest) >= exp_dev + exp_met:
-            for d in [d for d in pending if d < min(latest.values())]:
-                del pending[d]
-        state.update((json.dumps(pending), json.dumps(latest)))
+                delta = sum(v for _, v in sorted(p["delta"].items()))
+                rows.append((d, float(Decimal(delta - total).quantize(CENT, rounding=ROUND_HALF_EVEN)) + 0.0, len(p["delta"])))
+                if len(p["delta"]) >= exp_met:
+                    del pending[d]
+        if pending:
+            oldest = str((pd.Timestamp(max(pending)) - pd.Timedelta(days=WAIT_DAYS)).date())
+            pending = {d: p for d, p in pending.items() if d >= oldest}
+        state.update((json.dumps(pending),))
         if not rows:
             return
         site, resource = key
@@ -352,8 +312,9 @@ def leak_join_fn():
             {
                 "site": [site] * len(rows),
                 "leak_type": [resource] * len(rows),
-                "day": [pd.Timestamp(d).date() for d, _ in rows],
-                "leak": [v for _, v in rows],
+                "day": [pd.Timestamp(d).date() for d, _, _ in rows],
+                "leak": [v for _, v, _ in rows],
+                "meters": [n for _, _, n in rows],
             }
         )
 
