@@ -10,7 +10,7 @@ from sitewatch.functions import day_of, from_epoch_millis, round2, round2_decima
 from sitewatch.functions.columns import EXACT
 from sitewatch.operators.catalog import AVG, DEVICE, ENERGY, METER, WATER, sensors_with
 from sitewatch.operators.scan import top_k
-from sitewatch.sources.feeds import parse_records
+from sitewatch.sources.feeds import number, parse_records, text
 
 
 def meter_gap_report(maxima: DataFrame) -> DataFrame:
@@ -183,13 +183,13 @@ LEAK_GROUNDS = {
 }
 
 
-def _latest_figures(records: DataFrame, topic: str, name: str, date: str, number: str) -> DataFrame:
+def _latest_figures(records: DataFrame, topic: str, name: str, date: str, figure: str) -> DataFrame:
     """(site, name, day, figure) of one feed, the message that arrived last winning each day."""
     rows = records.where(F.col("topic") == topic).select(
         "site",
-        F.col(f"rec.{name}").alias("name"),
-        F.to_date(from_epoch_millis(F.col(f"rec.{date}").cast("bigint"))).alias("day"),
-        F.col(f"rec.{number}").alias("figure"),
+        text(name).alias("name"),
+        F.to_date(from_epoch_millis(number(date).cast("bigint"))).alias("day"),
+        number(figure).alias("figure"),
         F.struct("timestamp", "partition", "offset").alias("arrival"),
     )
     whole = rows.where(F.col("name").isNotNull() & F.col("day").isNotNull() & F.col("figure").isNotNull())
@@ -204,7 +204,7 @@ def audit_leaks(feed_messages: DataFrame, catalog: DataFrame) -> DataFrame:
     device a sum. One row per site, leak type and day with either; ``agrees``
     only if both are there and equal at two decimals.
     """
-    records = parse_records(feed_messages.where(F.col("topic").isin("leaks", *LEAK_GROUNDS))).where(F.col("rec").isNotNull())
+    records = parse_records(feed_messages.where(F.col("topic").isin("leaks", *LEAK_GROUNDS)))
     sides = []
     for topic, (role, *fields) in LEAK_GROUNDS.items():
         sensors = sensors_with(catalog, role=role).where(F.col("resource").isNotNull()).select("site", F.col("sensor").alias("name"), "resource")

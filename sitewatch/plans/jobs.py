@@ -42,24 +42,21 @@ def interval_path(messages: DataFrame, catalog: DataFrame, marks: DataFrame | No
     up the accepted ones into daily averages and sums.
 
     ``marks`` (as written by ``saved_marks``) resumes a stopped run: per
-    sensor only messages after the last one processed count, and the mark
-    starts at the saved high-water mark.
+    sensor only messages beyond the last offsets processed count, whatever
+    their broker time, and the mark starts at the saved high-water mark.
     """
-    dec = msg.ingest_interval(messages)
+    return _interval_results(msg.ingest_interval(messages), catalog, marks)
+
+
+def _interval_results(dec: msg.Decoded, catalog: DataFrame, marks: DataFrame | None) -> IntervalResults:
     # Copies go after decoding, so that no payload is shuffled.
     r = dec.readings.select("site", "sensor", "ts", "value", "partition", "offset", "timestamp").distinct()
     quarantine = dec.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES])
     start = None
     if marks is not None:
-        saved = marks.select(
-            "site", "sensor", F.col("high_water").alias("_start"), F.col("last_message").alias("_last")
-        )
-        position = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-        r = (
-            r.join(saved, ["site", "sensor"], "left")
-            .where(F.col("_last").isNull() | (position > F.col("_last")))
-            .drop("_last")
-        )
+        saved = marks.select("site", "sensor", F.col("high_water").alias("_start"), F.col("offsets").alias("_done"))
+        done = F.coalesce(F.try_element_at("_done", "partition"), F.lit(-1))
+        r = r.join(saved, ["site", "sensor"], "left").where(F.col("offset") > done).drop("_done")
         start = "_start"
     flagged = lateness.flag_late(r, order=MESSAGE_ORDER, block=time_block("timestamp"), start=start)
     return IntervalResults(quarantine, flagged, interval_aggregates(flagged, catalog))
@@ -91,10 +88,15 @@ def interval_feed_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_marks(flagged: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Late-filter state to resume from: per sensor the greatest accepted
-    time and the last message processed (broker time, partition, offset).
-    Sensors silent since the marks ``before`` keep those."""
-    position = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-    return lateness.marks_after(flagged.withColumn("last_message", position), "last_message", before)
+    time and the last offset processed of each partition. Sensors silent since
+    the marks ``before`` keep those."""
+    rows = flagged.select("site", "sensor", "high_water", "partition", "offset")
+    if before is not None:
+        rows = rows.unionByName(before.select("site", "sensor", "high_water", F.explode_outer("offsets").alias("partition", "offset")))
+    last = rows.groupBy("site", "sensor", "partition").agg(F.max("high_water").alias("high_water"), F.max("offset").alias("offset"))
+    # One entry for each partition of the topic.
+    offsets = F.map_from_entries(F.collect_list(F.when(F.col("partition").isNotNull(), F.struct("partition", "offset"))))
+    return last.groupBy("site", "sensor").agg(F.max("high_water").alias("high_water"), offsets.alias("offsets"))
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -140,7 +142,7 @@ def run_interval_job(
     is derived from that table.
     """
     prepare(spark)
-    res = interval_path(messages, catalog, marks)
+    res = _interval_results(msg.store_decoded(messages, f"{out}/decoded", ["min15"]), catalog, marks)
     res.quarantine.write.parquet(f"{out}/quarantine")
     flagged = stored(res.flagged, f"{out}/flagged").withColumn("seq", F.col("offset"))
     return _publish_interval(flagged, catalog, out, saved_marks(flagged, marks), open_days)
@@ -181,10 +183,10 @@ def run_building_job(spark: SparkSession, messages: DataFrame, sensors: DataFram
     prepare(spark)
     named = F.lit(site).cast("bigint").alias("site")
     catalog = sensors.select(named, "sensor", "aggregate", "resource", "role")
-    decoded = msg.decode_messages(messages.select(named, "*"))
-    decoded.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES]).write.parquet(f"{out}/quarantine")
+    decoded = msg.store_decoded(messages.select(named, "*"), f"{out}/decoded")
+    decoded.quarantine.write.parquet(f"{out}/quarantine")
     # Arrival positions, counted hour by hour; the feed only tells apart equal positions of two topics.
-    arrived = count_through(decoded.readings.distinct(), ["site"], [*MESSAGE_ORDER, "feed"], time_block("timestamp"), "seq")
+    arrived = count_through(decoded.readings, ["site"], [*MESSAGE_ORDER, "feed"], time_block("timestamp"), "seq")
     readings = stored(arrived.select("site", "feed", "sensor", "ts", "value", "seq"), f"{out}/readings")
 
     flagged = stored(lateness.flag_late(interval_readings(readings)).select(*lateness.FLAG_COLUMNS), f"{out}/flagged")

@@ -110,7 +110,7 @@ def _stored_points(spark: SparkSession, folder: str, name: str) -> PointStore:
 
 def _arriving_points(spark: SparkSession, folder: str) -> DataFrame:
     """Points of the result feeds with a series name and a time, as new writes."""
-    points = series.new_batch(feeds.to_points(tables.feed_messages(spark, folder)))
+    points = series.new_batch(feeds.to_points(tables.table(spark, folder, tables.FEED_MESSAGES)))
     return points.where(F.col("measurement").isNotNull() & F.col("time").isNotNull())
 
 
@@ -144,7 +144,7 @@ def store_result_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Result feeds as stored points, the latest message winning each point."""
     prepare(spark)
     out = new_run_dir(spark, "result-points")
-    return jobs.run_store_result_feeds(spark, tables.feed_messages(spark, folder), out, batch_id=0)
+    return jobs.run_store_result_feeds(spark, tables.table(spark, folder, tables.FEED_MESSAGES), out, batch_id=0)
 
 
 def maintain_series_list(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
@@ -167,17 +167,16 @@ def mirror_point_store(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select(*series.POINT_KEY, "old_value", "new_value")
 
 
-def _with_quarantine(decoded: msg.Decoded, readings: DataFrame, out: str) -> DataFrame:
-    """Readings as written, beside the messages that could not be decoded."""
-    decoded.quarantine.dropDuplicates(tables.COPY_KEYS[tables.MESSAGES]).write.parquet(f"{out}/quarantine")
-    return jobs.stored(readings.distinct(), f"{out}/readings")
+def _decoded(spark: SparkSession, folder: str, name: str, topics=tables.INPUT_FEEDS) -> DataFrame:
+    """Readings of the stored messages, written beside the quarantine of those without one."""
+    prepare(spark)
+    messages = tables.table(spark, folder, tables.MESSAGES)
+    return msg.store_decoded(messages, f"{new_run_dir(spark, name)}/decoded", topics).readings
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of the three input feeds; undecodable messages go to the quarantine."""
-    prepare(spark)
-    decoded = msg.decode_messages(tables.table(spark, folder, tables.MESSAGES))
-    return _with_quarantine(decoded, decoded.readings.select(*msg.READING_COLUMNS), new_run_dir(spark, "decoded"))
+    return _decoded(spark, folder, "decoded").select(*msg.READING_COLUMNS)
 
 
 INGEST_COLUMNS = ["site", "sensor", "ts", "value", "partition", "offset"]
@@ -185,13 +184,9 @@ INGEST_COLUMNS = ["site", "sensor", "ts", "value", "partition", "offset"]
 
 def ingest_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable message of the daily meter feed; the others go to the quarantine."""
-    prepare(spark)
-    decoded = msg.ingest_meters(tables.table(spark, folder, tables.MESSAGES))
-    return _with_quarantine(decoded, decoded.readings.select(*INGEST_COLUMNS), new_run_dir(spark, "meters"))
+    return _decoded(spark, folder, "meters", ["day"]).select(*INGEST_COLUMNS)
 
 
 def ingest_motion(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable message of the motion feed; the others go to the quarantine."""
-    prepare(spark)
-    decoded = msg.ingest_motion(tables.table(spark, folder, tables.MESSAGES))
-    return _with_quarantine(decoded, decoded.readings.select(*INGEST_COLUMNS), new_run_dir(spark, "motion-readings"))
+    return _decoded(spark, folder, "motion-readings", ["movementSensor"]).select(*INGEST_COLUMNS)

@@ -351,7 +351,13 @@ def epoch_millis(spark: SparkSession, folder: str) -> DataFrame:
 def series_label(spark: SparkSession, folder: str) -> DataFrame:
     """Stored series name of every parsable result message."""
     prepare(spark)
-    return feeds.series_names(tables.feed_messages(spark, folder))
+    return feeds.series_names(_feed_messages(spark, folder)).distinct().drop("partition")
+
+
+def _feed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Result messages as stored. Copies go after parsing, so that no payload is
+    shuffled; where the latest write wins, they change nothing."""
+    return tables.table(spark, folder, tables.FEED_MESSAGES)
 
 
 # Result feeds and stored points -----------------------------------------------------
@@ -360,27 +366,27 @@ def series_label(spark: SparkSession, folder: str) -> DataFrame:
 def read_daily_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """The daily-aggregate feed read back into one typed table."""
     prepare(spark)
-    return feeds.read_daily_aggregates(tables.feed_messages(spark, folder))
+    return feeds.read_daily_aggregates(_feed_messages(spark, folder)).distinct().drop("partition")
 
 
 def to_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every result-feed message as named, tagged point rows."""
     prepare(spark)
-    p = feeds.to_points(tables.feed_messages(spark, folder))
+    p = feeds.to_points(_feed_messages(spark, folder), keep=["partition"]).distinct()
     return p.select("site", "topic", "offset", "measurement", "tag_key", "tag_value", "field", "time", "value")
 
 
 def upsert_points(spark: SparkSession, folder: str) -> DataFrame:
     """Stored points with the result feeds written on top, latest write winning."""
     prepare(spark)
-    new = series.new_batch(feeds.to_points(tables.feed_messages(spark, folder)))
+    new = series.new_batch(feeds.to_points(_feed_messages(spark, folder)))
     return series.upsert_points(tables.series_points(spark, folder), new)
 
 
 def store_result_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Result feeds as points, the latest message winning each point."""
     prepare(spark)
-    p = feeds.to_points(tables.feed_messages(spark, folder))
+    p = feeds.to_points(_feed_messages(spark, folder))
     return series.latest_by_arrival(p)
 
 

@@ -16,30 +16,6 @@ from sitewatch.functions import epoch_millis, from_epoch_millis, series_label
 
 MESSAGE_COLUMNS = ["site", "topic", "key", "value"]
 
-# Every field a result record may carry. Numbers are read as doubles, so a
-# number written in exponent form still parses and a quoted string does not
-# pass for a number.
-NUMERIC_FIELDS = [
-    "value",
-    "produceDate",
-    "addedValues",
-    "count",
-    "avgMeasurement",
-    "aggregationDate",
-    "sum",
-    "maxValue",
-    "maxDate",
-    "previousValue",
-    "currentValue",
-    "diffDate",
-    "leak",
-    "leakDate",
-    "totalMovesDate",
-    "totalMoves",
-]
-TEXT_FIELDS = ["sensorName", "leakType"]
-RECORD_SCHEMA = ", ".join([f"`{f}` double" for f in NUMERIC_FIELDS] + [f"`{f}` string" for f in TEXT_FIELDS])
-
 # Per feed: the field holding the point's time and the field used as its tag.
 TIME_FIELD = {
     "raw": "produceDate",
@@ -176,17 +152,29 @@ def write_feed_to_kafka(messages: DataFrame, servers: str) -> None:
 
 
 def parse_records(feed_messages: DataFrame) -> DataFrame:
-    """Feed messages with their JSON value parsed into ``rec`` (null when the
-    value does not parse)."""
-    rec = F.from_json(F.col("value").cast("string"), RECORD_SCHEMA)
-    bad = F.from_json(
-        F.col("value").cast("string"),
-        "_probe string, _corrupt string",
-        {"columnNameOfCorruptRecord": "_corrupt"},
-    ).getField("_corrupt")
+    """Feed messages with the members of their JSON value in ``rec`` instead of the value;
+    those whose value does not parse are left out. Each value is parsed once."""
+    rec = F.from_json(F.col("value").cast("string"), "map<string, variant>")
+    rest = [c for c in feed_messages.columns if c not in ("key", "value")]
     # A one-element inline keeps the parse a single step, so later filters
     # and columns read its result instead of repeating the parse.
-    return feed_messages.select("*", F.inline(F.array(F.struct(F.when(bad.isNull(), rec).alias("rec")))))
+    return feed_messages.select(*rest, F.inline(F.array(F.struct(rec.alias("rec"))))).where(F.col("rec").isNotNull())
+
+
+def _is_number(member: Column) -> Column:
+    """Whether a member is a number; a quoted one is text."""
+    return F.schema_of_variant(member).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+
+
+def number(name) -> Column:
+    """A numeric member of a parsed record, exponent form included."""
+    member = F.col("rec")[name]
+    return F.when(_is_number(member), F.variant_get(member, "$", "double"))
+
+
+def text(name) -> Column:
+    """A member of a parsed record as text."""
+    return F.try_variant_get(F.col("rec")[name], "$", "string")
 
 
 def _lookup(mapping: dict[str, str]) -> Column:
@@ -194,13 +182,9 @@ def _lookup(mapping: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def _by_topic(mapping: dict[str, str], source: str = "rec") -> Column:
-    expr = None
-    for topic, field in mapping.items():
-        cond = F.col("topic") == topic
-        val = F.col(f"{source}.{field}")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr
+def _series_of_topic(tag: Column) -> Column:
+    """Series name of a record from its tag, the sensor's name or the kind of leak."""
+    return series_label("topic", tag, tag)
 
 
 def to_points(feed_messages: DataFrame, keep=("timestamp", "partition")) -> DataFrame:
@@ -210,67 +194,48 @@ def to_points(feed_messages: DataFrame, keep=("timestamp", "partition")) -> Data
     time from the feed's date field, the tag from sensorName or leakType.
     Every numeric field but the time field becomes a (field, value) row.
     """
-    p = parse_records(feed_messages).where(F.col("rec").isNotNull() & F.col("topic").isin(*TIME_FIELD))
-    time_field = _lookup(TIME_FIELD)[F.col("topic")]
-    tag_key = _lookup(TAG_FIELD)[F.col("topic")]
-    # Every number of the record, whatever its name; a quoted one is text.
-    members = F.map_entries(F.from_json(F.col("value").cast("string"), "map<string, variant>"))
+    keep = [c for c in keep if c in feed_messages.columns]
+    time_field, tag_key = _lookup(TIME_FIELD)[F.col("topic")], _lookup(TAG_FIELD)[F.col("topic")]
     fields = F.transform(
-        F.filter(members, lambda e: F.schema_of_variant(e["value"]).rlike("^(BIGINT|DOUBLE|DECIMAL)") & (e["key"] != F.col("_time_field"))),
+        F.filter(F.map_entries("rec"), lambda e: _is_number(e["value"]) & (e["key"] != time_field)),
         lambda e: F.struct(e["key"].alias("field"), F.variant_get(e["value"], "$", "double").alias("value")),
     )
-    tag_value = _by_topic(TAG_FIELD)
-    time = from_epoch_millis(_by_topic(TIME_FIELD).cast("bigint"))
-    pts = (
-        p.withColumn("_time_field", time_field)
-        .select(
-            "site",
-            "topic",
-            "offset",
-            *[c for c in keep if c in feed_messages.columns],
-            series_label("topic", F.col("rec.sensorName"), F.col("rec.leakType")).alias("measurement"),
-            tag_key.alias("tag_key"),
-            tag_value.alias("tag_value"),
-            time.alias("time"),
-            F.explode(fields).alias("f"),
-        )
+    p = parse_records(feed_messages.where(F.col("topic").isin(*TIME_FIELD))).select(
+        "site",
+        "topic",
+        "offset",
+        *keep,
+        tag_key.alias("tag_key"),
+        text(tag_key).alias("tag_value"),
+        from_epoch_millis(number(time_field).cast("bigint")).alias("time"),
+        F.inline(fields),
     )
-    cols = ["site", "topic", "offset", *[c for c in keep if c in feed_messages.columns]]
-    return pts.select(
-        *cols,
-        "measurement",
-        "tag_key",
-        "tag_value",
-        F.col("f.field").alias("field"),
-        "time",
-        F.col("f.value").alias("value"),
+    return p.select(
+        "site", "topic", "offset", *keep, _series_of_topic(F.col("tag_value")).alias("measurement"), "tag_key", "tag_value", "field", "time", "value"
     )
 
 
+def _position(feed_messages: DataFrame) -> list[str]:
+    return [c for c in ("partition", "offset") if c in feed_messages.columns]
+
+
 def series_names(feed_messages: DataFrame) -> DataFrame:
     """Stored series name of every parsable result message."""
-    p = parse_records(feed_messages).where(F.col("rec").isNotNull())
-    return p.select(
-        "site",
-        "topic",
-        "offset",
-        series_label("topic", F.col("rec.sensorName"), F.col("rec.leakType")).alias("name"),
-    )
+    tag = text(_lookup(TAG_FIELD)[F.col("topic")])
+    return parse_records(feed_messages).select("site", "topic", *_position(feed_messages), _series_of_topic(tag).alias("name"))
 
 
 def read_daily_aggregates(feed_messages: DataFrame) -> DataFrame:
     """The daily-aggregate feed back as one typed table of both record shapes."""
-    p = parse_records(feed_messages.where(F.col("topic") == "aggDay15min")).where(
-        F.col("rec.aggregationDate").isNotNull() & F.col("rec.sensorName").isNotNull()
-    )
-    return p.select(
+    p = parse_records(feed_messages.where(F.col("topic") == "aggDay15min")).select(
         "site",
-        "offset",
-        F.col("rec.sensorName").alias("sensor"),
-        from_epoch_millis(F.col("rec.aggregationDate").cast("bigint")).alias("day"),
-        F.when(F.col("rec.sum").isNotNull(), F.lit("sum")).otherwise(F.lit("avg")).alias("kind"),
-        F.col("rec.addedValues").alias("added_values"),
-        F.col("rec.count").cast("bigint").alias("count"),
-        F.col("rec.avgMeasurement").alias("avg_measurement"),
-        F.col("rec.sum").alias("sum"),
+        *_position(feed_messages),
+        text("sensorName").alias("sensor"),
+        from_epoch_millis(number("aggregationDate").cast("bigint")).alias("day"),
+        F.when(number("sum").isNotNull(), F.lit("sum")).otherwise(F.lit("avg")).alias("kind"),
+        number("addedValues").alias("added_values"),
+        number("count").cast("bigint").alias("count"),
+        number("avgMeasurement").alias("avg_measurement"),
+        number("sum").alias("sum"),
     )
+    return p.where(F.col("day").isNotNull() & F.col("sensor").isNotNull())

@@ -197,3 +197,29 @@ def kafka_messages(
         "value",
         "timestamp",
     )
+
+
+def store_decoded(messages: DataFrame, path: str, topics=("min15", "day", "movementSensor")) -> Decoded:
+    """Decode messages once into a new folder and read readings and quarantine back from it.
+
+    Readings and bad messages lie in folders of their own, so each is read without the
+    other. Copies of a message are removed on reading, when no payload is left to shuffle.
+    """
+    bad = F.col("reason").isNotNull()
+    rows = with_decoded(messages.where(F.col("topic").isin(*topics))).select(
+        *QUARANTINE_COLUMNS,
+        "timestamp",
+        F.when(~bad, F.col("sensor")).alias("sensor"),
+        F.when(~bad, F.col("ts")).alias("ts"),
+        F.when(~bad, F.col("reading")).alias("reading"),
+        F.when(bad, F.col("key")).alias("key"),
+        F.when(bad, F.col("value")).alias("value"),
+        bad.alias("quarantined"),
+    )
+    rows.write.partitionBy("quarantined").parquet(path)
+    stored = messages.sparkSession.read.schema(rows.schema).parquet(path)
+    readings = stored.where(~F.col("quarantined")).select(
+        "site", F.col("topic").alias("feed"), "sensor", "ts", F.col("reading").alias("value"), "partition", "offset", "timestamp"
+    )
+    quarantine = stored.where("quarantined").select(*QUARANTINE_COLUMNS, "key", "value", "timestamp")
+    return Decoded(readings.distinct(), quarantine.dropDuplicates(["site", "topic", "partition", "offset"]))

@@ -80,3 +80,25 @@ def test_interval_job_resumes_from_saved_marks(spark, sf001):
     first = jobs.interval_path(m.where(F.unix_micros("timestamp") <= F.lit(stop)), catalog).flagged
     resumed = jobs.interval_path(m, catalog, marks=jobs.saved_marks(first)).flagged
     assert_same_rows(first.unionByName(resumed).toPandas(), whole.toPandas())
+
+
+def test_a_later_offset_with_an_earlier_broker_time_is_not_lost(spark, scratch):
+    """Messages made up for the test: the second run brings offset 2, stamped before offset 1."""
+    import datetime as dt
+    import json
+
+    from sitewatch.streaming.stages import MESSAGES_SCHEMA
+    from tests.builders import catalog, site_catalog
+
+    def message(offset, minute, value):
+        body = json.dumps({"produceDate": f"2024-03-01 10:{minute:02d}:00", "value": str(value)}).encode()
+        return (1, "min15", 0, offset, b'"th1"', body, dt.datetime(2024, 3, 1, 11, minute))
+
+    rows = [message(0, 10, 1), message(1, 30, 2), message(2, 20, 4)]
+    totals, marks, days = [], None, None
+    for part in (rows[:2], rows):
+        out = f"{scratch}/{len(part)}"
+        run = jobs.run_interval_job(spark, spark.createDataFrame(part, MESSAGES_SCHEMA), catalog(spark, site_catalog()), out, marks, days)
+        totals.append([(r["total"], r["n"]) for r in run.collect()])
+        marks, days = spark.read.parquet(f"{out}/late_marks"), spark.read.parquet(f"{out}/open_days")
+    assert totals == [[(3.0, 2)], [(7.0, 3)]]
