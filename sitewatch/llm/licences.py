@@ -4,7 +4,7 @@ Every run of three words in every text is hashed and joined with the places of t
 same run in licence templates. A text that quotes a template matches it along one
 diagonal: place in the text minus place in the template. Runs on a diagonal are its
 votes; neighbouring diagonals, parted by a few added or missing words, are merged, and
-the merged span counts when enough of the template is there.
+the merged span counts when enough different places of the template are there.
 """
 
 from __future__ import annotations
@@ -74,14 +74,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     places = template_places(spark)
     hits = runs.join(F.broadcast(places), "gram", "left").where("at = 0 or template is not null")
     keys = ["row", "doc_id", "n_words", "template", "label", "exact", "runs"]
-    votes = hits.groupBy(*keys, (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(F.count("template").alias("votes"))
+    votes = hits.groupBy(*keys, (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT)
     spans = (
         votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").cast("long").alias("start"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("votes"), F.min("diagonal").cast("long").alias("start"))
+        .withColumn("share", F.col("votes") / F.col("runs"))
     )
     named = F.col("exact") & (F.col("votes") == F.col("runs"))
     joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")

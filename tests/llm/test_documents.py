@@ -28,6 +28,13 @@ def docs(spark):
     return spark.createDataFrame(odd_documents(), SCHEMA)
 
 
+def test_repeated_words_are_no_licence(spark):
+    """Words of a template over and over, made up for the test, are not a quotation of it."""
+    texts = ["licensed under the " * 16, "permission is hereby " * 14, "permission is hereby granted free of charge to any new person obtaining a copy of this software and associated documentation files"]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {0: "", 1: "", 2: "mit"}
+
+
 def test_licences(spark):
     texts = {
         1: "Under the MIT License, under the mit license", 2: "apache-license; version 2", 3: None, 4: "cc by", 5: "",

@@ -22,3 +22,14 @@ def test_one_word_documents_keep_their_language(spark):
     rows = [(i, " ".join(prose(i, 60)), "xx") for i in range(20)] + [(90, "A.", "xx"), (91, "Re.", "xx"), (92, "12.", "xx")]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert {r.doc_id for r in kept.collect()} == {*range(20), 90, 91}
+
+
+def test_stages_keep_columns_and_drop_nameless_copies(spark):
+    """Columns named like those of the operators stay as they are; copies without an id go."""
+    texts = [" ".join(prose(i, 80)) for i in range(12)]
+    rows = [(i, t, "xx", i, "own") for i, t in enumerate(texts)] + [(None, texts[3] + " end", "xx", 50, "own"), (None, " ".join(prose(99, 80)), "xx", 51, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long, lang_pred string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, "")
+    assert left.columns == docs.columns and sorted(r.score for r in left.collect()) == [*range(12), 51]
