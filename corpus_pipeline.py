@@ -22,16 +22,23 @@ LEAST_JUDGED = 20
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters go."""
     filters = language.learn_languages(docs)
-    judged = language.predict_language(docs.withColumn("lang_pred", F.lit(None)), filters)
+    # The document travels whole, so that the prediction replaces none of its columns.
+    judged = language.predict_language(docs.select(F.struct("*").alias("document"), "text"), filters)
     fits = (F.col("score") >= LEAST_LANGUAGE_SHARE) | (F.octet_length("text") < LEAST_JUDGED)
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & fits).select(*docs.columns)
+    return judged.where((F.col("lang_pred") != language.UNKNOWN) & fits).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id."""
-    groups = jaccard.group_near_duplicates(docs)
+    """One document of each group of near copies, that with the smallest doc_id.
+
+    Documents without an id come after all others, told apart by their contents.
+    """
+    whole = docs.dropDuplicates()
+    nameless = F.lit(1 << 62) + F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 61))
+    named = whole.select(F.coalesce(F.col("doc_id").cast("long"), nameless).alias("doc_id"), "text", F.struct("*").alias("document"))
+    groups = jaccard.group_near_duplicates(named.select("doc_id", "text"))
     extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.dropDuplicates().join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return named.join(extra, "doc_id", "left_anti").select("document.*")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
