@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.operators import balance, series
+from sitewatch.operators import balance, followups, series
 from sitewatch.plans import jobs, queries, upkeep
 from sitewatch.session import new_run_dir, prepare
 from sitewatch.sources import feeds, messages as msg, tables
@@ -190,3 +190,22 @@ def ingest_meters(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_motion(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable message of the motion feed; the others go to the quarantine."""
     return _decoded(spark, folder, "motion-readings", ["movementSensor"]).select(*INGEST_COLUMNS)
+
+
+def leak_alert_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Notices of stored leaks above their limit and back below it, and the messages that tell of them."""
+    prepare(spark)
+    out = new_run_dir(spark, "leak-alerts")
+    notices = jobs.stored(followups.leak_notices(tables.series_points(spark, folder)), f"{out}/notices")
+    followups.notice_texts(notices).write.parquet(f"{out}/messages")
+    return notices
+
+
+def archive_expiring_points(
+    spark: SparkSession, folder: str, as_of: str = "2024-03-20 00:00:00", keep: str = "1 day"
+) -> DataFrame:
+    """Hourly figures of the points that expired from the store."""
+    store = _stored_points(spark, folder, "archived")
+    upkeep.archive_points(store, as_of, keep)
+    store.remove_unlisted()
+    return upkeep.read_archive(store)

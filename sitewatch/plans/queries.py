@@ -16,7 +16,7 @@ from sitewatch.functions import day_key as day_key_expr
 from sitewatch.functions import day_start as day_start_expr
 from sitewatch.functions import epoch_millis as epoch_millis_expr
 from sitewatch.functions import from_epoch_millis, round2 as round2_expr
-from sitewatch.operators import balance, catalog as cat, daily, lateness, reports, series
+from sitewatch.operators import balance, catalog as cat, daily, followups, lateness, reports, series
 from sitewatch.operators.scan import max_before, seq_block
 from sitewatch.plans.feeds import raw_rows
 from sitewatch.plans.telemetry import DailyResults, interval_readings
@@ -508,3 +508,24 @@ def leak_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
         round2_expr(F.avg("leak").over(w)).alias("week_mean"),
         F.count(F.lit(1)).over(w).alias("week_days"),
     )
+
+
+# Follow-ups ------------------------------------------------------------------------
+
+
+def energy_without_presence(spark: SparkSession, folder: str, quiet_seconds: int = 3600) -> DataFrame:
+    """Daily device energy per site, and the part used with no motion near in time."""
+    res = _results(spark, folder)
+    motion = res.stored.where(F.col("feed") == "movementSensor")
+    return followups.energy_without_presence(res.flagged, motion, res.catalog, quiet_seconds)
+
+
+def recover_lost_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaks balanced over missing meter days and replaced meters."""
+    res = _results(spark, folder)
+    return followups.recovered_leaks(res.maxima, res.complete, res.catalog)
+
+
+def reconcile_sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that send without being listed, and listed ones that never do."""
+    return followups.unmatched_sensors(decode_readings(spark, folder), tables.catalog(spark, folder))

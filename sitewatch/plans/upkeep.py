@@ -96,12 +96,13 @@ def expire_points(store: PointStore, as_of: str, keep: str = "1 day") -> list[st
     return gone
 
 
-def compact_store(store: PointStore, as_of: str, keep: str = "1 day") -> DataFrame:
+def compact_store(store: PointStore, as_of: str, keep: str = "1 day", archive: str | None = None) -> DataFrame:
     """Leave each point's latest write in the store, and none before the cut.
 
     Returns one row per day that the store held: stored, superseded, expired and remaining
     rows. A first pass counts them without reading values; then only days that keep some
-    of their rows and lose others are written anew.
+    of their rows and lose others are written anew. ``archive`` names a folder that joins
+    the store's archive in the same step.
     """
     base = store.current()
     rows = store.read(base)
@@ -120,10 +121,48 @@ def compact_store(store: PointStore, as_of: str, keep: str = "1 day") -> DataFra
         if mixed:
             latest = store.read(base, mixed).groupBy(*POINT_KEY).agg(_write_of().alias("w"))
             days |= store.write(latest.select(*POINT_KEY, F.col("w.v").alias("value"), F.col("w.b").alias("batch_id")).where(~old))
-        store.commit(base, days=days, series=store.series_after(base, days))
+        archived = base.archive + ([archive] if archive else [])
+        store.commit(base, days=days, series=store.series_after(base, days), archive=archived)
     return store.spark.createDataFrame([tuple(r) for r in report], "day date, stored bigint, superseded bigint, expired bigint, remaining bigint")
 
 
+HOUR_KEY = ["site", "measurement", "tag_key", "tag_value", "field", "hour"]
+
+
+def archive_points(store: PointStore, as_of: str, keep: str = "1 day") -> None:
+    """Condense the points before the cut into hourly figures, then take them out of the store.
+
+    The store is compacted on the way. The figures are complete before any point leaves,
+    and both happen in one step; an hour that two runs share adds up to one row.
+    """
+    base = store.current()
+    # The day of the cut is needed too.
+    days = {d for d in base.days if d != NO_DAY and d <= _day_of_cut(store, as_of, keep)[0]}
+    latest = store.read(base, days).where(F.col("time") < retention_cut(as_of, keep)).groupBy(*POINT_KEY).agg(_write_of()["v"].alias("value"))
+    hours = latest.groupBy(*POINT_KEY[:-1], F.date_trunc("hour", "time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), F.sum("value").alias("total"),
+        F.max(F.struct("time", "value")).alias("last"),
+    )
+    folder = f"archive/{uuid.uuid4().hex}"
+    hours.write.parquet(f"{store.root}/{folder}")
+    compact_store(store, as_of, keep, archive=folder)
+
+
+ARCHIVE_SCHEMA = (
+    "site bigint, measurement string, tag_key string, tag_value string, field string, hour timestamp, n bigint,"
+    " low double, high double, total double, last struct<time: timestamp, value: double>"
+)
+
+
+def read_archive(store: PointStore) -> DataFrame:
+    """Hourly figures of all expired points: n, low, high, mean and last."""
+    folders = [f"{store.root}/{f}" for f in store.current().archive]
+    rows = store.spark.read.schema(ARCHIVE_SCHEMA).parquet(*folders) if folders else store.spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return rows.groupBy(*HOUR_KEY).agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), (F.sum("total") / F.sum("n")).alias("mean"), F.max("last")["value"].alias("last")
+    )
+
+
 def deliver_lines(changes: DataFrame, folder: str) -> bool:
     """Write the new values of changed points as line-protocol text into a new folder, all or none.
 

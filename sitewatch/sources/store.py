@@ -31,12 +31,14 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass
 class Version:
-    """What belongs to the table: folders by day, the series list, and each writer's last batch."""
+    """What belongs to the table: folders by day, the series list, each writer's last batch,
+    and the archive of expired points."""
 
     number: int = 0
     days: dict[str, list[str]] = field(default_factory=dict)
     series: str | None = None
     batches: dict[str, int] = field(default_factory=dict)
+    archive: list[str] = field(default_factory=list)
 
 
 class PointStore:
