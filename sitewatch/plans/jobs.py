@@ -20,8 +20,10 @@ from sitewatch.operators.catalog import SUM
 from sitewatch.operators.scan import count_through, time_block
 from sitewatch.plans.feeds import raw_rows
 from sitewatch.plans.telemetry import DailyResults, interval_readings
+from sitewatch.plans.upkeep import create_store
 from sitewatch.session import prepare
 from sitewatch.sources import feeds, messages as msg, tables
+from sitewatch.sources.store import PointStore
 
 INTERVAL_COLUMNS = ["site", "sensor", "day", "aggregate", "total", "n", "mean"]
 # Arrival order of broker messages within a site.
@@ -252,6 +254,48 @@ def run_motion_count_job(spark: SparkSession, readings: DataFrame, out: str) ->
     return moves
 
 
+def result_messages(results: DailyResults) -> DataFrame:
+    """Messages of all seven result feeds; ``offset`` is the arrival of the reading behind
+    those that several readings can write."""
+    rejected = lateness.rejected(results.flagged)
+    parts = [
+        feeds.raw_messages(raw_rows(results.flagged, results.readings)),
+        feeds.raw_messages(rejected, topic="lateRejected"),
+        feeds.moves_messages(results.moves),
+        *[
+            rows.withColumn("seq", F.lit(0).cast("bigint"))
+            for rows in (
+                feeds.daily_aggregate_messages(results.aggregates),
+                feeds.daily_max_messages(results.maxima),
+                feeds.daily_diff_messages(results.diffs),
+                feeds.leak_messages(results.leaks),
+            )
+        ],
+    ]
+    return reduce(DataFrame.unionByName, parts).select("site", "topic", "key", "value", F.col("seq").alias("offset"))
+
+
+def run_rebuild(spark: SparkSession, messages: DataFrame, catalog: DataFrame, out: str) -> PointStore:
+    """Replay raw input messages into the seven result feeds and store their points anew.
+
+    Below ``out`` come the decoded readings with the quarantine, and the store. Of several
+    readings that write one point the last to arrive counts.
+    """
+    prepare(spark)
+    decoded = msg.store_decoded(messages, f"{out}/decoded")
+    arrived = count_through(decoded.readings, ["site"], [*MESSAGE_ORDER, "feed"], time_block("timestamp"), "seq")
+    readings = stored(arrived.select("site", "feed", "sensor", "ts", "value", "seq"), f"{out}/readings")
+    results = DailyResults(readings, catalog)
+    # Each feed starts from these tables instead of flagging and adding up anew.
+    results.flagged = stored(results.flagged, f"{out}/flagged")
+    results.rollup = stored(results.rollup, f"{out}/daily_totals")
+    results.maxima = stored(results.maxima, f"{out}/daily_max")
+    points = feeds.to_points(result_messages(results)).withColumn("batch_id", F.col("offset"))
+    store = PointStore(spark, f"{out}/store")
+    create_store(store, series.last_write(points))
+    return store
+
+
 def run_raw_feed(spark: SparkSession, readings: DataFrame, out: str) -> None:
     """Write the whole raw feed: accepted 15-minute, meter and motion readings."""
     prepare(spark)

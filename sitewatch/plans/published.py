@@ -209,3 +209,10 @@ def archive_expiring_points(
     upkeep.archive_points(store, as_of, keep)
     store.remove_unlisted()
     return upkeep.read_archive(store)
+
+
+def rebuild_point_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of a store that was lost, won back from the raw input messages of all sites."""
+    messages, catalog = tables.table(spark, folder, tables.MESSAGES), tables.catalog(spark, folder)
+    store = jobs.run_rebuild(spark, messages, catalog, new_run_dir(spark, "rebuilt"))
+    return store.read().select(*series.POINT_KEY, "value")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitewatch.plans import published, queries, upkeep
+from sitewatch.sources import messages, tables
 from sitewatch.sources.store import POINTS_SCHEMA, PointStore, list_series
 from tests.builders import t
 from tests.conftest import data_dir
@@ -171,3 +174,36 @@ def test_published_stores_equal_fresh_counts(spark, folder):
 def test_decoding_writes_its_quarantine(spark, odd):
     for name in ("decode_readings", "ingest_meters", "ingest_motion"):
         assert_same_rows(getattr(published, name)(spark, odd).toPandas(), getattr(queries, name)(spark, odd).toPandas())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rebuilt_store_holds_every_result(spark, scratch, folder):
+    """The points are put together here from the daily results of the same readings."""
+    path = data_dir(folder)
+    order = Window.partitionBy("site").orderBy("timestamp", "partition", "offset", "feed")
+    decoded = messages.decode_messages(tables.messages(spark, path)).readings
+    decoded.withColumn("seq", F.row_number().over(order).cast("long")).select("site", "feed", "sensor", "ts", "value", "seq").write.parquet(f"{scratch}/readings.parquet")
+    tables.catalog(spark, path).write.parquet(f"{scratch}/sensor_catalog.parquet")
+    rows = lambda name: getattr(queries, name)(spark, scratch).collect()
+    start = lambda day: dt.datetime(day.year, day.month, day.day)
+    want = {}
+    for r in sorted(rows("raw_feed"), key=lambda r: r["seq"]):
+        want[r["site"], r["sensor_name"], "sensorName", r["sensor_name"], "value", r["ts"]] = r["value"]
+    for r in sorted(rows("late_rejected"), key=lambda r: r["seq"]):
+        want[r["site"], r["sensor_name"], "sensorName", r["sensor_name"], "value", r["ts"]] = r["value"]
+    for r in sorted(rows("running_moves"), key=lambda r: r["seq"]):
+        want[r["site"], "Total_moves", None, None, "totalMoves", r["ts"]] = float(r["total_moves"])
+    fields = {
+        "daily_avg": ("aggDay15min_", {"addedValues": "total", "count": "n", "avgMeasurement": "mean"}, None),
+        "daily_sum": ("aggDay15min_", {"sum": "total"}, None),
+        "daily_max": ("aggDayDaily_", {"maxValue": "max_value"}, "last_ts"),
+        "daily_diff": ("aggDayDiff_", {"previousValue": "reading", "currentValue": "delta"}, "last_ts"),
+    }
+    for name, (prefix, columns, when) in fields.items():
+        for r in rows(name):
+            for field, column in columns.items():
+                want[r["site"], prefix + r["sensor"], "sensorName", r["sensor"], field, r[when] if when else start(r["day"])] = float(r[column])
+    for r in rows("leaks"):
+        want[r["site"], f"{r['leak_type']}_leak", "leakType", r["leak_type"], "leak", start(r["day"])] = r["leak"]
+    found = published.rebuild_point_store(spark, path).collect()
+    assert len(found) == len(want) and {tuple(r[:6]): r["value"] for r in found} == want
