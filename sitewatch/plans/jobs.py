@@ -296,14 +296,6 @@ def run_rebuild(spark: SparkSession, messages: DataFrame, catalog: DataFrame, ou
     return store
 
 
-def run_raw_feed(spark: SparkSession, readings: DataFrame, out: str) -> None:
-    """Write the whole raw feed: accepted 15-minute, meter and motion readings."""
-    prepare(spark)
-    flagged = lateness.flag_late(readings.where(F.col("feed") == "min15"))
-    rows = raw_rows(flagged, readings).where(F.col("value").isNotNull())
-    feeds.write_feed(feeds.raw_messages(rows), out)
-
-
 def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Storage relay: points of the result feeds, latest message winning,
     written partitioned by date as write batch ``batch_id``. Replaying a
@@ -314,17 +306,6 @@ def run_store_result_feeds(spark: SparkSession, feed_messages: DataFrame, out: s
     return series.read_points(spark, out)
 
 
-def run_upsert_points(
-    spark: SparkSession, stored: DataFrame, feed_messages: DataFrame, out: str, batch_id: int
-) -> DataFrame:
-    """Store the result feeds on top of the stored points into ``out``,
-    partitioned by date."""
-    prepare(spark)
-    new = series.new_batch(feeds.to_points(feed_messages))
-    series.write_points(series.upsert_points(stored, new), out, batch_id)
-    return series.read_points(spark, out)
-
-
 def run_exports(spark: SparkSession, points: DataFrame, out: str) -> None:
     """Export stored points for dashboards (line protocol) and for the
     archive (JSON lines), as text files below ``out``."""

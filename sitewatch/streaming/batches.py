@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sitewatch.operators import daily, lateness
 from sitewatch.operators.scan import count_through, time_block
 from sitewatch.sources import commits
+from sitewatch.streaming.stages import SEQ_ORDER
 
 Before = Callable[[str, str], DataFrame]
 Save = Callable[[str, DataFrame], DataFrame]
@@ -27,7 +28,6 @@ MARKS_SCHEMA = "site bigint, sensor string, high_water timestamp, seq bigint"
 TOTALS_SCHEMA = "site bigint, total_moves bigint, seq bigint"
 COUNTS_SCHEMA = "site bigint, day date, on_time bigint, late_accepted bigint, rejected bigint"
 NEWEST_SCHEMA = "site bigint, newest timestamp"
-SEQ_ORDER = ["seq"]
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each function receives one key's rows of a micro-batch, restores arrival
 order by sorting on the order columns, and keeps only what the next batch
-needs: a high-water mark, a counter, or the daily windows still open. Rows at
+needs: the offsets seen, or the days still open. Rows at
 or before the last processed position are copies already handled and are
 skipped, so replaying a batch changes nothing.
 """
