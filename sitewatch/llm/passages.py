@@ -1,16 +1,18 @@
 """Passages that several documents share, small changes included, by collinear chaining.
 
-Seeds are hashed runs of words, short enough for passages with scattered changes. A
-seed that several documents have is matched with its first document, so a passage in
-many documents gives as many matches as documents, never their pairs. Seeds outside of
-the passages found that way are matched with the document before theirs, then with the
-one before that, until a round finds no new passage. The matches of
-two documents are chained in order under gap costs, and each chain is aligned word by
-word to find where the passages begin and end.
+Seeds are hashed runs of words, short enough for passages with scattered changes; their
+own hash picks a third of them, the same ones in every document. A seed that several
+documents have is matched with its first document, so a passage in many documents gives
+as many matches as documents, never their pairs. Common lines would hide the document
+that has the whole passage behind those that have parts of it. So pairs of shared seeds
+some distance apart are matched with the first document that has both. The matches of
+two documents are chained in order under gap costs through a Fenwick tree, and each chain
+is aligned word by word to find where the passages begin and end.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,38 +22,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sitewatch.llm.bytetext import shingles, text_chunks, within, words
+from sitewatch.llm.bytetext import mix, shingles, text_chunks, within, words
 from sitewatch.llm.frames import row_key, saved
 
 #: Words of a seed: with a fifth of its words changed, a passage still has runs of four unchanged ones.
 SEED = 4
-#: Matches in order that make a chain worth an alignment; 50 words that are 0.8 alike have 7 at least.
-LEAST_MATCHES = 3
+#: One in so many seeds is used, chosen by its hash.
+THIN = 3
+#: Words from the first to the second seed of a pair, at least, and how many more there may be.
+REACHES, SLACK = (24, 42), 16
+#: Matches in order that make a chain worth an alignment.
+LEAST_MATCHES = 2
 WORDS = 50
 ALIKE = 0.8
 #: Score lost for each word between two seeds of a chain; farther apart than FAR they part.
 GAP_COST, FAR = 0.05, 60
+#: Seeds at most so many words apart, with as many words between them in both texts, make up a run.
+RUN = 16
 #: Pieces in which the first document's words are handed out.
 BLOCK = 64
 
 
 def find_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, word place and hash of the seeds: every run of SEED words in one document."""
+    """Document, word place and hash of the seeds: runs of SEED words in one document."""
     found = words(data, offsets)
     runs = shingles(found.hashes, SEED)
-    at = np.flatnonzero(within(found.bounds, SEED, len(runs)))
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))[at]
+    at = np.flatnonzero(within(found.bounds, SEED, len(runs)) & (runs % np.uint64(THIN) == 0))
+    doc = np.searchsorted(found.bounds, at, "right") - 1
     return doc, at - found.bounds[doc], runs[at]
 
 
+def pair_seeds(place: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place, second place and hash of the pairs of one document's seeds; places ascend."""
+    out = []
+    for reach in REACHES:
+        other = np.searchsorted(place, place + reach)
+        at = np.flatnonzero(other < len(place))
+        at = at[place[other[at]] - place[at] <= reach + SLACK]
+        out.append((place[at], place[other[at]], mix(mix(seed[at].view(np.uint64)) + seed[other[at]].view(np.uint64))))
+    return tuple(np.concatenate(c) for c in zip(*out))
+
+
 def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the seeds that several documents have and add the first document and place of each.
+    """Keep the seeds that several documents have and add the first row of each.
 
-    Rows come ordered by seed, document and place. ``nth`` counts the documents with the
-    seed up to this one; ``fresh`` marks the first place in a document.
+    Rows come ordered by seed, document and place. ``later`` tells the documents after
+    the first one.
     """
     # The last document of a batch waits for the next one, after the first row of its seed if that is another's.
-    held, led, before = [], False, 0
+    held, led = [], False
     for batch in chain(batches, [None]):
         parts = [*held, *([] if batch is None else [batch])]
         if not sum(p.num_rows for p in parts):
@@ -64,10 +83,7 @@ def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opens = np.append(True, seed[starts[1:]] != seed[starts[:-1]])
         index = np.arange(len(starts))
         origin = np.maximum.accumulate(np.where(opens, index, 0))
-        nth = index - origin + 1
-        if led:
-            nth[origin == 0] += before - 1
-        keep = nth > 1
+        keep = index > origin
         keep[:-1] |= ~opens[1:]
         if led:
             keep[0] = False
@@ -75,39 +91,58 @@ def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep[-1] = False
         sizes = np.diff(np.append(starts, len(seed)))
         at = np.flatnonzero(np.repeat(keep, sizes) & ~repeated)
-        first = rows.take(pa.array(np.repeat(starts[origin], sizes)[at]))
-        own = rows.take(pa.array(at))
-        columns = [*own.columns, pa.array(np.repeat(nth, sizes)[at]), pa.array(fresh[at]), *(first.column(c) for c in ("doc", "doc_id", "place"))]
-        yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "nth", "fresh", "source", "source_id", "there"])
-        led, before = len(starts) > 1 and not opens[-1], int(nth[-1]) - 1
+        own, first = rows.take(pa.array(at)), rows.take(pa.array(np.repeat(starts[origin], sizes)[at]))
+        names = [c for c in rows.schema.names if c != "seed"]
+        later = pa.array(np.repeat(index > origin, sizes)[at])
+        yield pa.RecordBatch.from_arrays([*own.columns, later, *(first.column(c) for c in names)], [*rows.schema.names, "later", *(f"first_{c}" for c in names)])
+        led = len(starts) > 1 and not opens[-1]
         held = [*([rows.slice(int(starts[origin[-1]]), 1)] if led else []), rows.slice(int(starts[-1]))]
 
 
-def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], list[int], int]]:
-    """Chains of matches in order in both texts, best first; each match is in one chain.
-
-    Matches of neighbouring words make up a run. A chain is the places in both texts of
-    the first and last match of each of its runs, and the number of its matches.
+def neighbourhoods(begins: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Part the runs where more than FAR words without a run lie between them in either text."""
+    todo = [np.arange(begins.shape[1])]
+    while todo:
+        part = todo.pop()
+        for begin, end in zip(begins, ends):
+            part = part[np.argsort(begin[part], kind="stable")]
+            cut = np.flatnonzero(begin[part[1:]] - np.maximum.accumulate(end[part])[:-1] > FAR) + 1
+            if len(cut):
+                todo += np.split(part, cut)
+                break
+        else:
+            yield part
+
+
+def best_chains(a: list[int], b: list[int], c: list[int], d: list[int]) -> Iterator[list[int]]:
+    """Chains of runs from (a, c) to (b, d), best first; each run is in one chain.
+
+    The gain of a chain falls with each word between its runs. So the best chain that a
+    run can go on from is a largest value among those that end before it in both texts:
+    runs enter a Fenwick tree over their ends in the second text as soon as they end in
+    the first.
     """
-    order = np.lexsort((here, here - there))
-    x, y = here[order], there[order]
-    cut = np.flatnonzero((np.diff(x) != 1) | (np.diff(y) != 1)) + 1
-    first, last = np.append(0, cut), np.append(cut, len(x)) - 1
-    order = np.lexsort((y[first], x[first]))
-    first, last = first[order], last[order]
-    a, b, c, d = x[first].tolist(), x[last].tolist(), y[first].tolist(), y[last].tolist()
+    ranks = sorted(set(d))
+    tree = [(0.0, -1)] * (len(ranks) + 1)
     score, back = [0.0] * len(a), [-1] * len(a)
-    for i in range(len(a)):
-        # Each word has one match, so at most FAR runs end within reach: the best of them is found by looking at all.
-        best, j = 0.0, i - 1
-        while j >= 0 and a[i] - b[j] <= FAR:
-            if a[i] > b[j] and 0 < c[i] - d[j] <= FAR:
-                gained = score[j] - GAP_COST * (a[i] - b[j] + c[i] - d[j])
-                if gained > best:
-                    best, back[i] = gained, j
-            j -= 1
-        score[i] = best + SEED + b[i] - a[i]
-    used, out = [False] * len(a), []
+    ended = iter(sorted(range(len(a)), key=b.__getitem__))
+    waiting = next(ended)
+    for i in sorted(range(len(a)), key=a.__getitem__):
+        while b[waiting] < a[i]:
+            entry, k = (score[waiting] + GAP_COST * (b[waiting] + d[waiting]), waiting), bisect_left(ranks, d[waiting]) + 1
+            while k < len(tree):
+                tree[k] = max(tree[k], entry)
+                k += k & -k
+            waiting = next(ended)
+        best, k = (0.0, -1), bisect_left(ranks, c[i])
+        while k:
+            best = max(best, tree[k])
+            k -= k & -k
+        gained = best[0] - GAP_COST * (a[i] + c[i])
+        if best[1] >= 0 and gained > 0:
+            score[i], back[i] = gained, best[1]
+        score[i] += SEED + b[i] - a[i]
+    used = [False] * len(a)
     for i in sorted(range(len(a)), key=lambda i: -score[i]):
         runs = []
         while i >= 0 and not used[i]:
@@ -115,8 +150,26 @@ def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], li
             runs.append(i)
             i = back[i]
         if runs:
-            runs.reverse()
-            out.append(([v for r in runs for v in (a[r], b[r])], [v for r in runs for v in (c[r], d[r])], sum(b[r] - a[r] + 1 for r in runs)))
+            yield runs[::-1]
+
+
+def chain_seeds(here: np.ndarray, there: np.ndarray) -> list[tuple[list[int], list[int], int]]:
+    """Chains of matches in order in both texts, as places in both and the number of matches.
+
+    The places are those of the first and last match of each run of a chain.
+    """
+    order = np.lexsort((here, here - there))
+    x, y = here[order], there[order]
+    fresh = np.append(True, (np.diff(x) != 0) | (np.diff(y) != 0))
+    x, y = x[fresh], y[fresh]
+    cut = np.flatnonzero((np.diff(x - y) != 0) | (np.diff(x) > RUN)) + 1
+    first, last = np.append(0, cut), np.append(cut, len(x)) - 1
+    begins, ends = np.stack([x[first], y[first]]), np.stack([x[last], y[last]])
+    out = []
+    for part in neighbourhoods(begins, ends) if len(first) > 1 else [np.zeros(1, int)]:
+        (a, c), (b, d), sizes = begins[:, part].tolist(), ends[:, part].tolist(), (last - first + 1)[part].tolist()
+        for runs in best_chains(a, b, c, d) if len(part) > 1 else [[0]]:
+            out.append(([v for r in runs for v in (a[r], b[r])], [v for r in runs for v in (c[r], d[r])], sum(sizes[r] for r in runs)))
     return out
 
 
@@ -189,9 +242,28 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                 at = pa.array(doc + first)
                 yield pa.RecordBatch.from_arrays([batch.column("doc").take(at), batch.column("doc_id").take(at), pa.array(place.astype(np.int32)), pa.array(seed.view(np.int64))], ["doc", "doc_id", "place", "seed"])
 
-    seeds = keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long")
-    ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "place")
-    shared = saved(ordered.mapInArrow(link_holders, f"doc long, doc_id {kind}, place int, seed long, nth long, fresh boolean, source long, source_id {kind}, there int"), "seeds")
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for seeds in batch.column("seeds"):
+                place, seed = (seeds.values.field(c).to_numpy() for c in ("place", "seed"))
+                order = np.argsort(place)
+                parts.append(pair_seeds(place[order], seed[order]))
+            at = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]))
+            place, last, seed = (np.concatenate(c) for c in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 3
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(at), batch.column("doc_id").take(at), pa.array(place.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(seed.view(np.int64))], ["doc", "doc_id", "place", "last", "seed"])
+
+    def linked(seeds: DataFrame) -> DataFrame:
+        shape = [f"{name} {dtype}" for name, dtype in seeds.dtypes]
+        ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "place")
+        return ordered.mapInArrow(link_holders, ", ".join([*shape, "later boolean", *(f"first_{c}" for c in shape if not c.startswith("seed "))]))
+
+    shared = saved(linked(keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long")), "seeds")
+    per_doc = shared.groupBy("doc", "doc_id").agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
+    pairs = linked(per_doc.mapInArrow(pairs_of, f"doc long, doc_id {kind}, place int, last int, seed long"))
+    ends = ["doc", "doc_id", F.col("first_doc").alias("source"), F.col("first_doc_id").alias("source_id")]
+    both = F.inline(F.array(F.struct("place", F.col("first_place").alias("there")), F.struct(F.col("last").alias("place"), F.col("first_last").alias("there"))))
+    matches = shared.where("later").select(*ends, "place", F.col("first_place").alias("there")).unionByName(pairs.where("later").select(*ends, both))
     texts = keyed.select("doc", "text")
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,29 +309,16 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
                 types = [pa.int64(), *[batch.schema.field("chains").type.value_type.field("doc_id").type] * 2, pa.int64(), pa.int64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows.values()], t) for k, t in enumerate(types)], names)
 
-    def passages_of(matches: DataFrame) -> DataFrame:
-        pairs = matches.groupBy("doc", "doc_id", "source", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
-        chains = pairs.mapInArrow(chained, f"doc long, doc_id {kind}, source long, source_id {kind}, here array<long>, there array<long>")
-        low = F.greatest(F.lit(0), F.floor(F.element_at("there", 1) / BLOCK) - 1)
-        chains = saved(chains.withColumn("low", low).withColumn("high", F.floor(F.element_at("there", -1) / BLOCK) + 2), "chains")
-        regions = chains.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("regions"))
-        sources = regions.join(texts.withColumnRenamed("doc", "source"), "source").dropDuplicates(["source"]).mapInArrow(cut, "source long, low long, high long, words array<long>")
-        with_words = chains.join(saved(sources, "source-words"), ["source", "low", "high"])
-        per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source", "source_id", "low", "here", "there", "words")).alias("chains"))
-        shape = f"doc long, doc_id {kind}, source_id {kind}, first_word long, n_words long, similarity double"
-        return saved(per_doc.join(texts, "doc").dropDuplicates(["doc"]).select("doc", "chains", "text").mapInArrow(aligned, shape), "found")
-
-    found = new = passages_of(shared.where("nth > 1"))
-    # Seeds outside of passages go on to the document before theirs that has them, then to the one before that.
-    left, back = shared.where("nth > 2").select("doc", "doc_id", "place", "seed", "nth"), 1
-    while back == 1 or not new.isEmpty():
-        spans = new.groupBy("doc").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
-        outside = F.expr("spans is null or not exists(spans, s -> place >= s.first_word and place < s.first_word + s.n_words)")
-        left = saved(left.where(F.col("nth") > back + 1).join(spans, "doc", "left").where(outside).drop("spans"), "left")
-        holders = shared.where("fresh and nth > 1").select("seed", (F.col("nth") + back).alias("nth"), F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), F.col("place").alias("there"))
-        new = passages_of(left.join(holders, ["seed", "nth"]))
-        found, back = found.unionByName(new), back + 1
-    return found.drop("doc").distinct()
+    pairs = matches.groupBy("doc", "doc_id", "source", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
+    chains = pairs.where(F.size("matches") >= LEAST_MATCHES).mapInArrow(chained, f"doc long, doc_id {kind}, source long, source_id {kind}, here array<long>, there array<long>")
+    low = F.greatest(F.lit(0), F.floor(F.element_at("there", 1) / BLOCK) - 1)
+    chains = saved(chains.withColumn("low", low).withColumn("high", F.floor(F.element_at("there", -1) / BLOCK) + 2), "chains")
+    regions = chains.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("regions"))
+    sources = regions.join(texts.withColumnRenamed("doc", "source"), "source").dropDuplicates(["source"]).mapInArrow(cut, "source long, low long, high long, words array<long>")
+    with_words = chains.join(saved(sources, "source-words"), ["source", "low", "high"])
+    per_doc = with_words.groupBy("doc").agg(F.collect_list(F.struct("doc_id", "source", "source_id", "low", "here", "there", "words")).alias("chains"))
+    shape = f"doc long, doc_id {kind}, source_id {kind}, first_word long, n_words long, similarity double"
+    return per_doc.join(texts, "doc").dropDuplicates(["doc"]).select("doc", "chains", "text").mapInArrow(aligned, shape).drop("doc").distinct()
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

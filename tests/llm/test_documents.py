@@ -139,6 +139,32 @@ def test_passages_whose_halves_stand_in_earlier_documents_are_found(spark):
     assert [(r.doc_id, r.source_id, r.first_word, r.n_words) for r in found] == [(4, 3, 50, 60)]
 
 
+def test_passages_behind_many_documents_with_halves_of_them_are_found(spark):
+    both = prose(40, 60)
+    copy = [*both[:20], "changed", *both[21:]]
+    halves = [both[:30], both[30:], both, both[:30], both[30:], copy]
+    texts = [(i, " ".join(prose(50 + i, 60) + part + prose(60 + i, 60))) for i, part in enumerate(halves, 1)]
+    found = passages.find_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_id, r.first_word, r.n_words) for r in found] == [(6, 3, 60, 60)]
+
+
+def test_chains_are_the_best_ones():
+    """The Fenwick tree finds the gain that a look at all earlier runs finds."""
+    rng = random.Random(3)
+    for _ in range(200):
+        a, c = ([rng.randrange(80) for _ in range(12)] for _ in "ac")
+        size = [rng.randrange(6) for _ in a]
+        b, d = ([v + n for v, n in zip(begin, size)] for begin in (a, c))
+        gain = {}
+        for i in sorted(range(12), key=a.__getitem__):
+            before = [gain[j] - passages.GAP_COST * (a[i] - b[j] + c[i] - d[j]) for j in gain if b[j] < a[i] and d[j] < c[i]]
+            gain[i] = max([0, *before]) + passages.SEED + size[i]
+        runs = next(passages.best_chains(a, b, c, d))
+        lost = sum(a[j] - b[i] + c[j] - d[i] for i, j in zip(runs, runs[1:]))
+        assert sum(passages.SEED + size[i] for i in runs) - passages.GAP_COST * lost == pytest.approx(max(gain.values()))
+        assert sorted(r for chain in passages.best_chains(a, b, c, d) for r in chain) == list(range(12))
+
+
 def test_later_passages_of_two_long_documents_are_found(spark):
     one, two = prose(20, 200), prose(21, 90)
     texts = [(1, one + prose(22, 100) + two), (2, one + prose(23, 130) + two[:45] + ["added"] + two[45:])]
