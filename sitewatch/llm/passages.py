@@ -52,13 +52,20 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return doc, at - found.bounds[doc], runs[at]
 
 
-def pair_seeds(place: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, second place and hash of the pairs of one document's seeds; places ascend."""
+def pair_seeds(place: np.ndarray, seed: np.ndarray, first_doc: np.ndarray, first_place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place, second place and hash of the pairs of one document's seeds; places ascend.
+
+    Seeds whose first document is the same, and has them near each other too, make no
+    pair: that document is matched by its seeds alone. This holds for a pair in every
+    document alike.
+    """
     out = []
     for reach in REACHES:
         other = np.searchsorted(place, place + reach)
         at = np.flatnonzero(other < len(place))
         at = at[place[other[at]] - place[at] <= reach + SLACK]
+        gap = first_place[other[at]] - first_place[at]
+        at = at[(first_doc[other[at]] != first_doc[at]) | (gap <= 0) | (gap > reach + SLACK)]
         out.append((place[at], place[other[at]], mix(mix(seed[at].view(np.uint64)) + seed[other[at]].view(np.uint64))))
     return tuple(np.concatenate(c) for c in zip(*out))
 
@@ -246,9 +253,9 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
         for batch in batches:
             parts = []
             for seeds in batch.column("seeds"):
-                place, seed = (seeds.values.field(c).to_numpy() for c in ("place", "seed"))
-                order = np.argsort(place)
-                parts.append(pair_seeds(place[order], seed[order]))
+                columns = [seeds.values.field(c).to_numpy() for c in ("place", "seed", "first_doc", "first_place")]
+                order = np.argsort(columns[0])
+                parts.append(pair_seeds(*(c[order] for c in columns)))
             at = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]))
             place, last, seed = (np.concatenate(c) for c in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 3
             yield pa.RecordBatch.from_arrays([batch.column("doc").take(at), batch.column("doc_id").take(at), pa.array(place.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(seed.view(np.int64))], ["doc", "doc_id", "place", "last", "seed"])
@@ -259,7 +266,7 @@ def find_passages(docs: DataFrame, *, least_words: int = WORDS, alike: float = A
         return ordered.mapInArrow(link_holders, ", ".join([*shape, "later boolean", *(f"first_{c}" for c in shape if not c.startswith("seed "))]))
 
     shared = saved(linked(keyed.mapInArrow(seeds_of, f"doc long, doc_id {kind}, place int, seed long")), "seeds")
-    per_doc = shared.groupBy("doc", "doc_id").agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
+    per_doc = shared.groupBy("doc", "doc_id").agg(F.collect_list(F.struct("place", "seed", "first_doc", "first_place")).alias("seeds"))
     pairs = linked(per_doc.mapInArrow(pairs_of, f"doc long, doc_id {kind}, place int, last int, seed long"))
     ends = ["doc", "doc_id", F.col("first_doc").alias("source"), F.col("first_doc_id").alias("source_id")]
     both = F.inline(F.array(F.struct("place", F.col("first_place").alias("there")), F.struct(F.col("last").alias("place"), F.col("first_last").alias("there"))))
