@@ -39,6 +39,8 @@ ALIKE = 0.8
 GAP_COST, FAR = 0.05, 60
 #: Seeds at most so many words apart, with as many words between them in both texts, make up a run.
 RUN = 16
+#: Words of which a document's repeated seed is taken once.
+STEP = 24
 #: Pieces in which the first document's words are handed out.
 BLOCK = 64
 
@@ -47,7 +49,11 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Document, word place and hash of the seeds: runs of SEED words in one document."""
     found = words(data, offsets)
     runs = shingles(found.hashes, SEED)
-    at = np.flatnonzero(within(found.bounds, SEED, len(runs)) & (runs % np.uint64(THIN) == 0))
+    chosen = runs % np.uint64(THIN) == 0
+    # Text that repeats itself has few different runs: where none is chosen for a while, all are taken.
+    total = np.append(0, np.cumsum(chosen))
+    chosen |= total[np.minimum(np.arange(len(runs)) + STEP, len(runs))] == total[:-1]
+    at = np.flatnonzero(within(found.bounds, SEED, len(runs)) & chosen)
     doc = np.searchsorted(found.bounds, at, "right") - 1
     return doc, at - found.bounds[doc], runs[at]
 
@@ -74,7 +80,8 @@ def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the seeds that several documents have and add the first row of each.
 
     Rows come ordered by seed, document and place. ``later`` tells the documents after
-    the first one.
+    the first one. Text that repeats itself has a seed at very many places: one of every
+    STEP words is enough, as an alignment goes on for longer than that.
     """
     # The last document of a batch waits for the next one, after the first row of its seed if that is another's.
     held, led = [], False
@@ -85,7 +92,7 @@ def link_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
         seed, doc, place = (rows.column(c).to_numpy() for c in ("seed", "doc", "place"))
         fresh = np.append(True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))
-        repeated = np.append(False, ~fresh[1:] & (place[1:] == place[:-1]))
+        repeated = np.append(False, ~fresh[1:] & (place[1:] // STEP == place[:-1] // STEP))
         starts = np.flatnonzero(fresh)
         opens = np.append(True, seed[starts[1:]] != seed[starts[:-1]])
         index = np.arange(len(starts))

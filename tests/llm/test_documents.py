@@ -148,6 +148,15 @@ def test_passages_behind_many_documents_with_halves_of_them_are_found(spark):
     assert [(r.doc_id, r.source_id, r.first_word, r.n_words) for r in found] == [(6, 3, 60, 60)]
 
 
+def test_text_that_repeats_itself_is_covered_by_few_passages(spark):
+    line = prose(70, 7)
+    texts = [(1, prose(71, 50) + line * 40), (2, prose(72, 90) + line * 60), (3, ["ab"] * 300), (4, ["ab"] * 500)]
+    found = passages.find_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
+    for doc, source, words in ((2, 1, range(90, 510)), (4, 3, range(500))):
+        spans = [range(r.first_word, r.first_word + r.n_words) for r in found if (r.doc_id, r.source_id) == (doc, source)]
+        assert set().union(*spans) == set(words) and len(spans) <= 60
+
+
 def test_chains_are_the_best_ones():
     """The Fenwick tree finds the gain that a look at all earlier runs finds."""
     rng = random.Random(3)
