@@ -69,6 +69,17 @@ def test_pieces_without_dropout_are_the_tokenizers_own(model):
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == own.encode(text)
 
 
+def test_words_merged_together_equal_words_merged_alone(model):
+    words = {*" ".join(prose(4, 3000)).split(" "), *"ab ba aaaaaaaa 12.5 Straße ▁x 日本語 🎉🎉 \ud800".split(" "), "x" * 40}
+    words = sorted(" " * (len(w) % 3) + w + end for w in words for end in ("", "s", "zz"))
+    for dropout in (0, 0.1, 0.6):
+        codec = pieces.PieceCodec(model, dropout=dropout, seed=5)
+        codec.remember({(w, v) for w in words for v in range(len(codec.caches))})
+        assert len(codec.caches[-1]) > len(words) / 2
+        for cache in codec.caches:
+            assert all(np.frombuffer(ids, np.int32).tolist() == codec.segment(w, cache.variant) for w, ids in cache.items())
+
+
 def test_pieces_vary_with_the_seed_and_decode(spark, model):
     docs = spark.createDataFrame([*odd_documents(), (50, "▁ a ▁▁b", "")], SCHEMA)
     one, same, other = (pieces.encode_pieces(docs, model, dropout=0.3, seed=s).orderBy("doc_id", "n_pieces").collect() for s in (1, 1, 2))
