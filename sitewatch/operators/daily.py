@@ -151,14 +151,17 @@ def meter_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def daily_max(meters: DataFrame, block_width: int = DEFAULT_BLOCK) -> DataFrame:
+def daily_max(meters: DataFrame, block_width: int = DEFAULT_BLOCK, start: str | None = None) -> DataFrame:
     """Greatest reading per meter and day, floored at zero, with the time of
     the last reading that arrived.
 
     A reading of day D is admitted unless an earlier reading of the same meter
-    already had a time at or after D + 1 day (its window had closed).
+    already had a time at or after D + 1 day (its window had closed). ``start``
+    names a column with the latest time seen before these readings.
     """
     m = max_before(meters, ["site", "sensor"], ["seq"], "ts", seq_block("seq", block_width), "_seen")
+    if start is not None:
+        m = m.withColumn("_seen", F.greatest("_seen", start))
     closes = F.date_trunc("day", "ts") + F.make_dt_interval(F.lit(1))
     return (
         m.where(F.col("_seen").isNull() | (F.col("_seen") < closes))

@@ -67,10 +67,11 @@ def _interval_results(dec: msg.Decoded, catalog: DataFrame, marks: DataFrame | N
 def interval_aggregates(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily averages and sums of flagged readings in one pass: total for
     both, count and mean for averages only."""
-    return _interval_rows(daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)))
+    return interval_rows(daily.daily_aggregates_of(daily.daily_rollup(flagged, catalog)))
 
 
-def _interval_rows(aggregates: DataFrame) -> DataFrame:
+def interval_rows(aggregates: DataFrame) -> DataFrame:
+    """Average and sum records with one column for the total of either."""
     return aggregates.select(
         "site",
         "sensor",
@@ -124,7 +125,7 @@ def _publish_interval(
     feeds.write_feed(feeds.daily_aggregate_messages(aggregates), f"{out}/feeds")
     marks = stored(marks, f"{out}/late_marks")
     daily.open_days(rollup, marks).write.parquet(f"{out}/open_days")
-    return _interval_rows(aggregates)
+    return interval_rows(aggregates)
 
 
 def run_interval_job(
@@ -170,9 +171,21 @@ def run_resumed_interval_job(
 def _record_fields(records: DataFrame, feed: str, name: str, fields: dict[str, str]) -> DataFrame:
     """One row per field that each daily result record has."""
     pairs = [F.struct(F.lit(f).alias("field"), F.col(c).cast("double").alias("value")) for f, c in fields.items()]
-    return records.select(F.lit(feed).alias("feed"), F.col(name).alias("name"), "day", F.inline(F.array(*pairs))).where(
-        F.col("value").isNotNull()
-    )
+    keys = ["site", F.lit(feed).alias("feed"), F.col(name).alias("name"), "day"]
+    return records.select(*keys, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+
+
+def daily_records(interval: DataFrame, maxima: DataFrame, diffs: DataFrame, leaks: DataFrame) -> DataFrame:
+    """All daily results as published, one row per field: site, feed, name, day, field, value."""
+    is_sum = F.col("aggregate") == SUM
+    parts = [
+        _record_fields(interval.where(~is_sum), "aggDay15min", "sensor", {"addedValues": "total", "count": "n", "avgMeasurement": "mean"}),
+        _record_fields(interval.where(is_sum), "aggDay15min", "sensor", {"sum": "total"}),
+        _record_fields(maxima, "aggDayDaily", "sensor", {"maxValue": "max_value"}),
+        _record_fields(diffs, "aggDayDiff", "sensor", {"previousValue": "reading", "currentValue": "delta"}),
+        _record_fields(leaks, "leaks", "resource", {"leak": "leak"}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_building_job(spark: SparkSession, messages: DataFrame, sensors: DataFrame, out: str, site: int = 0) -> DataFrame:
@@ -200,15 +213,7 @@ def run_building_job(spark: SparkSession, messages: DataFrame, sensors: DataFram
     run_motion_count_job(spark, readings, out)
 
     maxima = spark.read.parquet(f"{out}/daily_max")
-    averages = interval.where(F.col("aggregate") != SUM)
-    parts = [
-        _record_fields(averages, "aggDay15min", "sensor", {"addedValues": "total", "count": "n", "avgMeasurement": "mean"}),
-        _record_fields(sums, "aggDay15min", "sensor", {"sum": "total"}),
-        _record_fields(maxima, "aggDayDaily", "sensor", {"maxValue": "max_value"}),
-        _record_fields(daily.daily_diff(maxima), "aggDayDiff", "sensor", {"previousValue": "reading", "currentValue": "delta"}),
-        _record_fields(leaks, "leaks", "resource", {"leak": "leak"}),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return daily_records(interval, maxima, daily.daily_diff(maxima), leaks).drop("site")
 
 
 def run_meter_leak_job(

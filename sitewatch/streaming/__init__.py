@@ -1,7 +1,8 @@
 """Structured Streaming forms of the telemetry jobs.
 
 ``stages`` holds the streaming DataFrame transformations, ``state`` their
-keyed state, ``batches`` the stages that keep their state in tables, and ``runs`` the replay of stored tables through them.
+keyed state, ``batches`` the stages that keep their state in tables, ``runs`` the replay of
+stored tables through them, and ``takeover`` a batch job that finishes what they left open.
 """
 
 from sitewatch.streaming.runs import (
@@ -17,8 +18,10 @@ from sitewatch.streaming.runs import (
     stream_store_points,
     telemetry_topology,
 )
+from sitewatch.streaming.takeover import batch_takeover_job
 
 __all__ = [
+    "batch_takeover_job",
     "staged_stream_restart",
     "stream_daily_diff",
     "stream_daily_max",

@@ -51,9 +51,10 @@ class StreamRun:
         """The rows of a stage that works by whole micro-batches, as a file stream."""
         return self.source(f"{name}/batches/*/rows", schema)
 
-    def table(self, name: str) -> DataFrame:
-        """A stage's output as it stands, read through the sink's commit log."""
-        schema = self._schemas[name]
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stage's output as it stands, read through the sink's commit log.
+        ``schema`` is needed where another process ran the stage."""
+        schema = schema or self._schemas[name]
         if not commits.exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
@@ -117,7 +118,8 @@ def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_e
     """Land the table slice by slice, running the stages after each slice.
 
     The sliced table is written once to the run folder and each slice then
-    copied into the landing folder, so slicing is computed a single time.
+    copied into the landing folder, so slicing is computed a single time. With
+    fewer ``slices`` than the table has, the replay stops part-way.
     """
     staged = run.path("_sliced")
     sliced.write.partitionBy("_slice").parquet(staged)
@@ -127,7 +129,7 @@ def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_e
         after_each()
 
 
-def _readings_run(spark: SparkSession, folder: str, name: str, slices: int):
+def readings_run(spark: SparkSession, folder: str, name: str, slices: int):
     prepare(spark)
     run = StreamRun(spark, new_run_dir(spark, name))
     readings = tables.readings(spark, folder).select(*stages.READINGS_COLUMNS)
@@ -140,21 +142,21 @@ def _readings_stream(run: StreamRun) -> DataFrame:
 
 def stream_flag_late(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Late flags computed by the streaming stage over a sliced replay."""
-    run, sliced = _readings_run(spark, folder, "stream-flag-late", slices)
+    run, sliced = readings_run(spark, folder, "stream-flag-late", slices)
     replay(run, "landing", sliced, slices, lambda: run.run_step("flagged", _readings_stream(run), batches.flag_step()))
     return run.rows("flagged", stages.flagged_schema())
 
 
 def stream_late_rate(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Late rates of each site's passed days, with every correction applied."""
-    run, sliced = _readings_run(spark, folder, "stream-late-rate", slices)
+    run, sliced = readings_run(spark, folder, "stream-late-rate", slices)
     replay(run, "landing", sliced, slices, lambda: run.run_step("rates", _readings_stream(run), batches.late_rate_step))
     return batches.latest_rates(run.rows("rates", batches.RATE_SCHEMA))
 
 
 def stream_running_moves(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Running motion counts computed by the streaming stage."""
-    run, sliced = _readings_run(spark, folder, "stream-moves", slices)
+    run, sliced = readings_run(spark, folder, "stream-moves", slices)
     replay(run, "landing", sliced, slices, lambda: run.run_step("moves", _readings_stream(run), batches.moves_step()))
     return run.rows("moves", stages.moves_schema()).select("site", "seq", "ts", "total_moves")
 
@@ -169,7 +171,7 @@ def _flagged_source(run: StreamRun) -> DataFrame:
 
 def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Daily averages and sums emitted once their window closes."""
-    run, sliced = _readings_run(spark, folder, "stream-windows", slices)
+    run, sliced = readings_run(spark, folder, "stream-windows", slices)
     catalog = tables.catalog(spark, folder)
 
     def stages_once():
@@ -181,7 +183,7 @@ def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT
 
 
 def _meter_days(spark: SparkSession, folder: str, name: str, slices: int) -> DataFrame:
-    run, sliced = _readings_run(spark, folder, name, slices)
+    run, sliced = readings_run(spark, folder, name, slices)
     catalog = tables.catalog(spark, folder)
     replay(
         run, "landing", sliced, slices, lambda: run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
@@ -201,15 +203,20 @@ def stream_daily_diff(spark: SparkSession, folder: str, slices: int = DEFAULT_SL
     return d.where(F.col("record") == "diff").select("site", "sensor", "day", "reading", "delta", "last_ts")
 
 
+def daily_stages(run: StreamRun, catalog: DataFrame) -> None:
+    """Late flags, daily averages and sums, and daily meter figures of what has landed."""
+    _flag(run)
+    run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
+    run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
+
+
 def stream_leak_join(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Leaks joined continuously from closed meter deltas and closed device sums."""
-    run, sliced = _readings_run(spark, folder, "stream-leaks", slices)
+    run, sliced = readings_run(spark, folder, "stream-leaks", slices)
     catalog = tables.catalog(spark, folder)
 
     def stages_once():
-        _flag(run)
-        run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
-        run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
+        daily_stages(run, catalog)
         _leaks(run, catalog)
         run.run("leaks_feed", feeds.leak_messages(run.source("leaks", stages.LEAK_SCHEMA).withColumnRenamed("leak_type", "resource")))
 
