@@ -65,17 +65,27 @@ def with_saved_days(rollup: DataFrame, catalog: DataFrame, saved: DataFrame) ->
     )
 
 
+def _with_end(rollup: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rollup with each sensor's high-water mark and the end of each day's window (``_closes``)."""
+    closes = window_closes(F.col("day").cast("timestamp"), grace_days_for("aggregate"))
+    return rollup.join(marks.select("site", "sensor", "high_water"), ["site", "sensor"], "left").withColumn("_closes", closes)
+
+
 def open_days(rollup: DataFrame, marks: DataFrame) -> DataFrame:
     """Unrounded sums of the days that later readings may still join, the
     state a restart adds to. ``marks`` holds each sensor's high-water mark."""
-    closes = window_closes(F.col("day").cast("timestamp"), grace_days_for("aggregate"))
     return (
-        rollup.join(marks.select("site", "sensor", "high_water"), ["site", "sensor"], "left")
-        .where(F.col("high_water").isNull() | (F.col("high_water") < closes))
+        _with_end(rollup, marks)
+        .where(F.col("high_water").isNull() | (F.col("high_water") < F.col("_closes")))
         .select("site", "sensor", "day", F.col("_sum").alias("total"), "n")
     )
 
 
+def closed_days(rollup: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rollup's days that no later reading can join, the others than ``open_days``."""
+    return _with_end(rollup, marks).where(F.col("high_water") >= F.col("_closes")).select(*rollup.columns)
+
+
 def restated_days(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Days that left readings out as too late: how many, the figure as
     published (mean or sum, null if the day had none) and the figure over all

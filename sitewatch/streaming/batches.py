@@ -28,6 +28,7 @@ MARKS_SCHEMA = "site bigint, sensor string, high_water timestamp, seq bigint"
 TOTALS_SCHEMA = "site bigint, total_moves bigint, seq bigint"
 COUNTS_SCHEMA = "site bigint, day date, on_time bigint, late_accepted bigint, rejected bigint"
 NEWEST_SCHEMA = "site bigint, newest timestamp"
+OPEN_SCHEMA = "site bigint, sensor string, day date, total decimal(30,6), n bigint"
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -112,6 +113,22 @@ def moves_step(order: list[str] = SEQ_ORDER) -> Step:
     return step
 
 
+def windows_step(catalog: DataFrame) -> Step:
+    """Daily averages and sums of flagged readings, each given out once after its window
+    closes ('rows'). The state is the exact sum and count of each open day ('open') and the
+    mark of each sensor ('marks')."""
+
+    def step(batch: DataFrame, number: int, before: Before, save: Save) -> None:
+        rows = batch.withColumn("seq", F.lit(None).cast("bigint"))
+        marks = save("marks", lateness.marks_after(rows, before=before("marks", MARKS_SCHEMA)))
+        rollup = daily.with_saved_days(daily.daily_rollup(batch, catalog), catalog, before("open", OPEN_SCHEMA))
+        rollup = save("days", rollup)
+        save("open", daily.open_days(rollup, marks))
+        save("rows", daily.daily_aggregates_of(daily.closed_days(rollup, marks)))
+
+    return step
+
+
 def late_rate_step(batch: DataFrame, number: int, before: Before, save: Save) -> None:
     """Counts of on-time, tolerably late and rejected readings per site and day ('rows').
 

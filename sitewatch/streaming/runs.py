@@ -54,6 +54,8 @@ class StreamRun:
     def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stage's output as it stands, read through the sink's commit log.
         ``schema`` is needed where another process ran the stage."""
+        if commits.exists(self.spark, f"{self.path(name)}/batches"):
+            return self.rows(name, schema)
         schema = schema or self._schemas[name]
         if not commits.exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], schema)
@@ -165,8 +167,8 @@ def _flag(run: StreamRun) -> None:
     run.run_step("flagged", _readings_stream(run), batches.flag_step())
 
 
-def _flagged_source(run: StreamRun) -> DataFrame:
-    return run.rows_source("flagged", stages.flagged_schema())
+def _windows(run: StreamRun, catalog: DataFrame, order: list[str] = stages.SEQ_ORDER) -> None:
+    run.run_step("aggregates", run.rows_source("flagged", stages.flagged_schema(order)), batches.windows_step(catalog))
 
 
 def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
@@ -176,10 +178,10 @@ def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT
 
     def stages_once():
         _flag(run)
-        run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
+        _windows(run, catalog)
 
     replay(run, "landing", sliced, slices, stages_once)
-    return run.table("aggregates")
+    return run.rows("aggregates", stages.AGGREGATE_SCHEMA)
 
 
 def _meter_days(spark: SparkSession, folder: str, name: str, slices: int) -> DataFrame:
@@ -206,7 +208,7 @@ def stream_daily_diff(spark: SparkSession, folder: str, slices: int = DEFAULT_SL
 def daily_stages(run: StreamRun, catalog: DataFrame) -> None:
     """Late flags, daily averages and sums, and daily meter figures of what has landed."""
     _flag(run)
-    run.run("aggregates", stages.window_stage(_flagged_source(run), catalog))
+    _windows(run, catalog)
     run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
 
 
@@ -225,7 +227,7 @@ def stream_leak_join(spark: SparkSession, folder: str, slices: int = DEFAULT_SLI
 
 
 def _leaks(run: StreamRun, catalog: DataFrame) -> None:
-    aggregates, meter_days = run.source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA)
+    aggregates, meter_days = run.rows_source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA)
     run.run("leaks", stages.leak_stage(aggregates, meter_days, catalog))
 
 
@@ -319,7 +321,7 @@ def topology(run: StreamRun, catalog: DataFrame, messages: DataFrame | None = No
     order = stages.MESSAGE_ORDER
     run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA) if messages is None else messages))
     run.run_step("flagged", _decoded(run), batches.flag_step(order))
-    run.run("aggregates", stages.window_stage(run.rows_source("flagged", stages.flagged_schema(order)), catalog))
+    _windows(run, catalog, order)
     run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
     run.run_step("moves", _decoded(run), batches.moves_step(order))
     _leaks(run, catalog)
@@ -327,7 +329,7 @@ def topology(run: StreamRun, catalog: DataFrame, messages: DataFrame | None = No
         "feeds",
         stages.publish_stage(
             run.rows_source("flagged", stages.flagged_schema(order)),
-            run.source("aggregates", stages.AGGREGATE_SCHEMA),
+            run.rows_source("aggregates", stages.AGGREGATE_SCHEMA),
             run.source("meter_days", stages.METER_SCHEMA),
             run.source("leaks", stages.LEAK_SCHEMA),
             run.rows_source("moves", stages.moves_schema(order)),
@@ -361,7 +363,7 @@ def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAUL
 
     replay(run, "landing", sliced, slices, stage_one)
     for _ in range(2):
-        run.run("aggregates", stages.window_stage(run.rows_source("flagged", stages.flagged_schema(order)), catalog))
+        _windows(run, catalog, order)
     for _ in range(2):
         run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
         _leaks(run, catalog)

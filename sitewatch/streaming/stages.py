@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sitewatch.operators import catalog as cat
-from sitewatch.operators.lateness import grace_days_for
 from sitewatch.sources import feeds, messages as msg
 from sitewatch.streaming import state as st
 
@@ -82,21 +81,6 @@ def decode_stage(messages: DataFrame) -> DataFrame:
     )
 
 
-def window_stage(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Daily average and sum windows, each emitted once after it closes."""
-    sensors = (
-        cat.clean_catalog(catalog)
-        .where(F.col("aggregate").isin(cat.AVG, cat.SUM))
-        .select("site", "sensor", "aggregate", grace_days_for("aggregate").alias("grace_days"))
-    )
-    rows = flagged.select("site", "sensor", "ts", "value", "high_water", "is_rejected").join(
-        sensors, ["site", "sensor"], "inner"
-    )
-    return rows.groupBy("site", "sensor").applyInPandasWithState(
-        st.daily_window_fn(), AGGREGATE_SCHEMA, "mark bigint, open string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def meter_stage(readings: DataFrame, catalog: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
     """Closed daily meter maxima ('max' rows) and their day-over-day
     differences ('diff' rows)."""

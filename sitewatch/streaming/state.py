@@ -124,84 +124,12 @@ def _sum_of_units(days: np.ndarray, values: np.ndarray) -> dict[int, tuple[int,
     return out
 
 
-def _round2(d: Decimal) -> float:
-    return float(d.quantize(CENT, rounding=ROUND_HALF_EVEN)) + 0.0
-
-
 def _us(series: pd.Series) -> np.ndarray:
     """Datetimes as int64 microseconds, NaT as NAT."""
     out = pd.to_datetime(series).to_numpy(dtype="datetime64[us]").astype("int64")
     return np.where(series.isna().to_numpy(), NAT, out)
 
 
-def daily_window_fn():
-    """Daily average or sum windows per (site, sensor) over flagged rows.
-
-    Input rows carry aggregate ('avg' or 'sum'), grace_days, ts, value,
-    high_water, is_rejected. A window of day D admits an accepted reading
-    while its high_water is before D + 1 day + grace, and is emitted once the
-    greatest high_water seen reaches that instant. Sums are kept in whole
-    millionths, so they are exact whatever the batch split. State: (mark in
-    µs, open windows as JSON {day: [sum in millionths, count]}).
-    """
-
-    def fn(key, pdfs, state):
-        mark, open_json = (state.get if state.exists else (None, "{}"))
-        windows = {int(k): [int(v[0]), int(v[1])] for k, v in json.loads(open_json or "{}").items()}
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        aggregate = pdf["aggregate"].iloc[0]
-        grace = int(pdf["grace_days"].iloc[0])
-        ts = _us(pdf["ts"])
-        hw = _us(pdf["high_water"])
-        day = ts // DAY_US
-        ok = (
-            ~pdf["is_rejected"].to_numpy(dtype=bool)
-            & (hw != NAT)
-            & (ts != NAT)
-            & pdf["value"].notna().to_numpy()
-            & (hw < (day + 1 + grace) * DAY_US)
-        )
-        if ok.any():
-            for d, (units, n) in _sum_of_units(day[ok], pdf["value"].to_numpy(dtype="float64")[ok]).items():
-                w = windows.setdefault(d, [0, 0])
-                w[0] += units
-                w[1] += n
-        if (hw != NAT).any():
-            m = int(hw[hw != NAT].max())
-            mark = m if mark is None else max(int(mark), m)
-        closed = []
-        if mark is not None:
-            closed = [d for d in sorted(windows) if (d + 1 + grace) * DAY_US <= int(mark)]
-        rows = [(d, Decimal(windows[d][0]) / Decimal(1_000_000), windows.pop(d)[1]) for d in closed]
-        state.update((mark, json.dumps({str(k): v for k, v in windows.items()})))
-        if not rows:
-            return
-        site, sensor = key
-        out = pd.DataFrame(
-            {
-                "site": [site] * len(rows),
-                "sensor": [sensor] * len(rows),
-                "day": [pd.Timestamp(d * DAY_US, unit="us").date() for d, _, _ in rows],
-                "kind": [aggregate] * len(rows),
-            }
-        )
-        if aggregate == "avg":
-            out["added_values"] = [_round2(t) for _, t, _ in rows]
-            out["count"] = pd.array([n for _, _, n in rows], dtype="Int64")
-            out["avg_measurement"] = [_round2(t / Decimal(n)) for _, t, n in rows]
-            out["sum"] = None
-        else:
-            out["added_values"] = None
-            out["count"] = pd.array([None] * len(rows), dtype="Int64")
-            out["avg_measurement"] = None
-            out["sum"] = [_round2(t) for _, t, _ in rows]
-        yield out
-
-    return fn
-
-
 def meter_day_fn(order: list[str]):
     """Daily maximum and day-over-day difference per meter (site, sensor).
 

@@ -18,7 +18,6 @@ from sitewatch.session import new_run_dir
 from sitewatch.sources import commits, tables
 from sitewatch.streaming import batches, runs, stages
 
-WINDOW_STATE = "site bigint, sensor string, mark bigint, open string"
 METER_STATE = "site bigint, sensor string, seen bigint, last string, open string"
 
 
@@ -38,13 +37,6 @@ def _open_days(state: DataFrame, value_type: str) -> DataFrame:
     return state.select("*", days).withColumn("day", F.date_from_unix_date(F.col("_day").cast("int"))).drop("_day", "open")
 
 
-def open_windows(run: runs.StreamRun) -> DataFrame:
-    """Exact sum and count of each day that averages or sums were still open for."""
-    days = _open_days(keyed_state(run, "aggregates", WINDOW_STATE), "decimal(38,0)")
-    total = (F.col("figures")[0] * F.lit("0.000001").cast("decimal(6,6)")).cast("decimal(30,6)")
-    return days.select("site", "sensor", "day", total.alias("total"), F.col("figures")[1].cast("bigint").alias("n"))
-
-
 def finish_maxima(run: runs.StreamRun, readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily meter maxima of the days that were open at the stop and of those after it.
 
@@ -70,7 +62,8 @@ def take_over(run: runs.StreamRun, readings: DataFrame, catalog: DataFrame, out:
     row per field of each daily result, days still open included.
     """
     marks = batches.state(run.spark, run.path("flagged"), "marks", batches.MARKS_SCHEMA)
-    finished = jobs.run_resumed_interval_job(run.spark, readings, catalog, f"{out}/interval", marks, open_windows(run))
+    open_days = batches.state(run.spark, run.path("aggregates"), "open", batches.OPEN_SCHEMA)
+    finished = jobs.run_resumed_interval_job(run.spark, readings, catalog, f"{out}/interval", marks, open_days)
     interval = jobs.interval_rows(run.table("aggregates", stages.AGGREGATE_SCHEMA)).unionByName(finished)
 
     closed = run.table("meter_days", stages.METER_SCHEMA).where(F.col("record") == "max").select(*daily.MAX_COLUMNS)

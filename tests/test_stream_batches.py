@@ -54,6 +54,27 @@ def test_a_lagging_sensor_corrects_a_passed_day(spark, scratch):
     assert rates() == {"2024-03-01": 3} and run.rows("rates", batches.RATE_SCHEMA).count() == given == 2
 
 
+def test_daily_windows_are_given_out_once_and_leave_the_state(spark, scratch):
+    run, listed = runs.StreamRun(spark, scratch), catalog(spark, site_catalog())
+
+    def given(*rows):
+        _land(run, readings(spark, list(rows)))
+        run.run_step("flagged", run.source("landing", stages.READINGS_SCHEMA), batches.flag_step())
+        run.run_step("aggregates", run.rows_source("flagged", stages.flagged_schema()), batches.windows_step(listed))
+        found = run.rows("aggregates", stages.AGGREGATE_SCHEMA).collect()
+        held = batches.state(spark, run.path("aggregates"), "open", batches.OPEN_SCHEMA).collect()
+        return sorted((r["sensor"], r["day"].day, r["added_values"], r["sum"]) for r in found), sorted((r["sensor"], r["day"].day, float(r["total"])) for r in held)
+
+    assert given((1, "min15", "th1", "2024-03-01 10:00", 1.5, 1), (1, "min15", "w1", "2024-03-01 10:00", 5.0, 2)) == ([], [("th1", 1, 1.5), ("w1", 1, 5.0)])
+    assert given((1, "min15", "th1", "2024-03-01 11:00", 2.0, 3), (1, "min15", "th1", "2024-03-02 00:00", 4.0, 4), (1, "min15", "w1", "2024-03-03 23:00", 7.0, 5)) == (
+        [("th1", 1, 3.5, None)], [("th1", 2, 4.0), ("w1", 1, 5.0), ("w1", 3, 7.0)]
+    )
+    # The day of th1 has closed; a late reading of w1 still counts until its sum closes two days later.
+    assert given((1, "min15", "th1", "2024-03-01 12:00", 9.0, 6), (1, "min15", "w1", "2024-03-01 23:30", 1.0, 7), (1, "min15", "w1", "2024-03-04 00:00", 2.0, 8)) == (
+        [("th1", 1, 3.5, None), ("w1", 1, None, 6.0)], [("th1", 2, 4.0), ("w1", 3, 7.0), ("w1", 4, 2.0)]
+    )
+
+
 def test_a_failed_batch_leaves_nothing(spark, scratch):
     rows = readings(spark, [(1, "min15", "th1", "2024-03-01 10:00", 1.0, 1)])
 
