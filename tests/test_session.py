@@ -19,3 +19,18 @@ def test_run_dirs_are_new_and_below_the_shared_folder(spark):
     assert a != b
     assert a.startswith(base) and b.startswith(base)
     assert os.path.isdir(a.removeprefix("file:"))
+
+
+def test_tasks_get_small_parts(spark):
+    """Neither a long file nor a session with few shuffle partitions makes tasks that grow with a table."""
+    size, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    kept = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "128m")
+        prepare(spark)
+        assert int(spark.conf.get(size)) == 16 << 20 and int(spark.conf.get(parts)) == 200
+        spark.conf.set(size, "1m")
+        prepare(spark)
+        assert int(spark.conf.get(size)) == 1 << 20
+    finally:
+        spark.conf.set(size, kept)
