@@ -3,7 +3,7 @@ and the running motion count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch.functions import day_of, exact, round2_decimal
@@ -161,15 +161,19 @@ def meter_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def daily_max(meters: DataFrame, block_width: int = DEFAULT_BLOCK, start: str | None = None) -> DataFrame:
+def daily_max(
+    meters: DataFrame, block_width: int = DEFAULT_BLOCK, start: str | None = None, order=("seq",), block: Column | None = None
+) -> DataFrame:
     """Greatest reading per meter and day, floored at zero, with the time of
     the last reading that arrived.
 
     A reading of day D is admitted unless an earlier reading of the same meter
     already had a time at or after D + 1 day (its window had closed). ``start``
-    names a column with the latest time seen before these readings.
+    names a column with the latest time seen before these readings. Readings
+    that arrive in another ``order`` than that of seq need its ``block`` too.
     """
-    m = max_before(meters, ["site", "sensor"], ["seq"], "ts", seq_block("seq", block_width), "_seen")
+    block = seq_block("seq", block_width) if block is None else block
+    m = max_before(meters, ["site", "sensor"], order, "ts", block, "_seen")
     if start is not None:
         m = m.withColumn("_seen", F.greatest("_seen", start))
     closes = F.date_trunc("day", "ts") + F.make_dt_interval(F.lit(1))
@@ -179,7 +183,7 @@ def daily_max(meters: DataFrame, block_width: int = DEFAULT_BLOCK, start: str |
         .groupBy("site", "sensor", "day")
         .agg(
             F.greatest(F.max("value"), F.lit(0.0)).alias("max_value"),
-            F.max_by("ts", "seq").alias("last_ts"),
+            F.max_by("ts", F.struct(*order)).alias("last_ts"),
         )
     )
 

@@ -37,6 +37,16 @@ def window_closes(ts, grace_days) -> Column:
     return day_start(ts) + F.make_dt_interval(F.lit(1) + g)
 
 
+def after_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """Readings beyond the saved position of their sensor (``_saved_seq``), with its saved mark (``_start``)."""
+    saved = marks.dropDuplicates(["site", "sensor"]).select(
+        "site", "sensor", F.col("high_water").alias("_start"), F.col("seq").alias("_saved_seq")
+    )
+    return readings.join(saved, ["site", "sensor"], "left").where(
+        F.col("_saved_seq").isNull() | (F.col("seq") > F.col("_saved_seq"))
+    )
+
+
 def flag_late(
     readings: DataFrame,
     marks: DataFrame | None = None,
@@ -64,12 +74,7 @@ def flag_late(
     block = seq_block("seq", DEFAULT_BLOCK) if block is None else block
     r = readings
     if marks is not None:
-        saved = marks.dropDuplicates(["site", "sensor"]).select(
-            "site", "sensor", F.col("high_water").alias("_start"), F.col("seq").alias("_saved_seq")
-        )
-        r = r.join(saved, ["site", "sensor"], "left").where(
-            F.col("_saved_seq").isNull() | (F.col("seq") > F.col("_saved_seq"))
-        )
+        r = after_marks(r, marks)
         start = "_start"
     r = max_before(r, scope, order, "ts", block, "mark_before")
     if start is not None:

@@ -29,6 +29,8 @@ TOTALS_SCHEMA = "site bigint, total_moves bigint, seq bigint"
 COUNTS_SCHEMA = "site bigint, day date, on_time bigint, late_accepted bigint, rejected bigint"
 NEWEST_SCHEMA = "site bigint, newest timestamp"
 OPEN_SCHEMA = "site bigint, sensor string, day date, total decimal(30,6), n bigint"
+METERS_SCHEMA = "site bigint, sensor string, seen timestamp, seq bigint, closed struct<day: date, max_value: double>"
+MAXIMA_SCHEMA = "site bigint, sensor string, day date, max_value double, last_ts timestamp"
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -129,6 +131,52 @@ def windows_step(catalog: DataFrame) -> Step:
     return step
 
 
+def new_maxima(readings: DataFrame, meters: DataFrame, held: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
+    """Daily maxima of meter readings, added to what the open days had reached before (``held``)."""
+    rows = readings.join(meters.select("site", "sensor", F.col("seen").alias("_start"), F.col("seq").alias("_done")), ["site", "sensor"], "left")
+    block = None
+    if order == SEQ_ORDER:
+        rows = rows.where(F.col("_done").isNull() | (F.col("seq") > F.col("_done")))
+    else:
+        block = time_block("timestamp")
+    new = daily.daily_max(rows, start="_start", order=order, block=block).withColumn("_new", F.lit(True))
+    both = new.unionByName(held.withColumn("_new", F.lit(False))).groupBy("site", "sensor", "day")
+    return both.agg(F.max("max_value").alias("max_value"), F.max_by("last_ts", "_new").alias("last_ts"))
+
+
+def meter_step(catalog: DataFrame, order: list[str] = SEQ_ORDER) -> Step:
+    """Daily maxima of the meters ('max') and their day-over-day differences ('diff'), each given
+    out once a reading of a later day has come ('rows').
+
+    The state is what each open day has reached ('open'), and for each meter the latest time
+    seen, the last position and the last closed day ('meters').
+    """
+
+    def step(batch: DataFrame, number: int, before: Before, save: Save) -> None:
+        readings = save("readings", daily.meter_readings(batch, catalog).select("site", "sensor", *order, "ts", "value"))
+        meters = before("meters", METERS_SCHEMA)
+        days = save("days", new_maxima(readings, meters, before("open", MAXIMA_SCHEMA), order))
+        last = F.col("seq") if order == SEQ_ORDER else F.lit(None).cast("bigint")
+        now = readings.select("site", "sensor", F.col("ts").alias("seen"), last.alias("seq")).unionByName(meters.drop("closed"))
+        now = now.groupBy("site", "sensor").agg(F.max("seen").alias("seen"), F.max("seq").alias("seq"))
+        is_closed = F.col("day").cast("timestamp") + F.expr("INTERVAL 1 DAY") <= F.col("seen")
+        days = days.join(now, ["site", "sensor"])
+        save("open", days.where(~is_closed).select(*daily.MAX_COLUMNS))
+        closed = save("closed", days.where(is_closed).select(*daily.MAX_COLUMNS))
+
+        # The day closed last, known by its null time, is what the first new one is measured from.
+        known = meters.where("closed is not null").select("site", "sensor", "closed.*", F.lit(None).cast("timestamp").alias("last_ts"))
+        known = known.unionByName(closed)
+        diffs = daily.daily_diff(known).where(F.col("last_ts").isNotNull())
+        maxima = closed.withColumn("reading", F.col("max_value")).withColumn("delta", F.lit(None).cast("double"))
+        records = maxima.withColumn("record", F.lit("max")).unionByName(diffs.withColumns({"record": F.lit("diff"), "max_value": F.col("reading")}))
+        save("rows", records.select("site", "sensor", "record", "day", "max_value", "reading", "delta", "last_ts"))
+        newest = known.groupBy("site", "sensor").agg(F.max(F.struct("day", "max_value")).alias("closed"))
+        save("meters", now.join(newest, ["site", "sensor"], "left"))
+
+    return step
+
+
 def late_rate_step(batch: DataFrame, number: int, before: Before, save: Save) -> None:
     """Counts of on-time, tolerably late and rejected readings per site and day ('rows').
 

@@ -95,11 +95,14 @@ class StreamRun:
         self.run_batches(name, df, lambda batch, number: batches.run_batch(self.path(name), step, batch, number))
 
 
-def slice_by_position(df: DataFrame, order: str, slices: int) -> DataFrame:
+def slice_by_position(df: DataFrame, order: str, slices: int, folder: str) -> DataFrame:
     """Number every row's slice (0..slices-1) by its position in ``order``
     within its site, so replaying slice after slice keeps each site's
-    arrival order. Only one row per site is gathered, for the site's range."""
+    arrival order. The range of each site is written to ``folder``: once its
+    size is known, a small table is joined without a shuffle of the rows."""
     bounds = df.groupBy("site").agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    bounds.write.parquet(folder)
+    bounds = df.sparkSession.read.schema(bounds.schema).parquet(folder)
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     pos = F.floor((F.col(order) - F.col("_lo")) * F.lit(slices) / span)
     return df.join(bounds, "site").withColumn("_slice", pos.cast("int")).drop("_lo", "_hi")
@@ -119,23 +122,21 @@ def slice_by_time(df: DataFrame, ts: str, slices: int) -> DataFrame:
 def replay(run: StreamRun, landing: str, sliced: DataFrame, slices: int, after_each: Callable[[], None]) -> None:
     """Land the table slice by slice, running the stages after each slice.
 
-    The sliced table is written once to the run folder and each slice then
-    copied into the landing folder, so slicing is computed a single time. With
-    fewer ``slices`` than the table has, the replay stops part-way.
+    Slices are told apart row by row, so another scan for each costs less than
+    a sorted copy of the table. With fewer ``slices`` than the table has, the
+    replay stops part-way.
     """
-    staged = run.path("_sliced")
-    sliced.write.partitionBy("_slice").parquet(staged)
     for k in range(slices):
-        part = run.spark.read.schema(sliced.schema).parquet(staged).where(F.col("_slice") == k).drop("_slice")
-        part.write.mode("append").parquet(run.path(landing))
+        sliced.where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(run.path(landing))
         after_each()
 
 
 def readings_run(spark: SparkSession, folder: str, name: str, slices: int):
     prepare(spark)
     run = StreamRun(spark, new_run_dir(spark, name))
-    readings = tables.readings(spark, folder).select(*stages.READINGS_COLUMNS)
-    return run, slice_by_position(readings, "seq", slices)
+    # Copies stay: they land in one slice, and every stage removes them where they would count.
+    readings = tables.table(spark, folder, tables.READINGS).select(*stages.READINGS_COLUMNS)
+    return run, slice_by_position(readings, "seq", slices, run.path("_bounds"))
 
 
 def _readings_stream(run: StreamRun) -> DataFrame:
@@ -187,10 +188,8 @@ def stream_daily_windows(spark: SparkSession, folder: str, slices: int = DEFAULT
 def _meter_days(spark: SparkSession, folder: str, name: str, slices: int) -> DataFrame:
     run, sliced = readings_run(spark, folder, name, slices)
     catalog = tables.catalog(spark, folder)
-    replay(
-        run, "landing", sliced, slices, lambda: run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
-    )
-    return run.table("meter_days")
+    replay(run, "landing", sliced, slices, lambda: run.run_step("meter_days", _readings_stream(run), batches.meter_step(catalog)))
+    return run.rows("meter_days", stages.METER_SCHEMA)
 
 
 def stream_daily_max(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
@@ -209,7 +208,7 @@ def daily_stages(run: StreamRun, catalog: DataFrame) -> None:
     """Late flags, daily averages and sums, and daily meter figures of what has landed."""
     _flag(run)
     _windows(run, catalog)
-    run.run("meter_days", stages.meter_stage(_readings_stream(run), catalog))
+    run.run_step("meter_days", _readings_stream(run), batches.meter_step(catalog))
 
 
 def stream_leak_join(spark: SparkSession, folder: str, slices: int = DEFAULT_SLICES) -> DataFrame:
@@ -227,7 +226,7 @@ def stream_leak_join(spark: SparkSession, folder: str, slices: int = DEFAULT_SLI
 
 
 def _leaks(run: StreamRun, catalog: DataFrame) -> None:
-    aggregates, meter_days = run.rows_source("aggregates", stages.AGGREGATE_SCHEMA), run.source("meter_days", stages.METER_SCHEMA)
+    aggregates, meter_days = run.rows_source("aggregates", stages.AGGREGATE_SCHEMA), run.rows_source("meter_days", stages.METER_SCHEMA)
     run.run("leaks", stages.leak_stage(aggregates, meter_days, catalog))
 
 
@@ -322,7 +321,7 @@ def topology(run: StreamRun, catalog: DataFrame, messages: DataFrame | None = No
     run.run("decoded", stages.decode_stage(run.source("landing", stages.MESSAGES_SCHEMA) if messages is None else messages))
     run.run_step("flagged", _decoded(run), batches.flag_step(order))
     _windows(run, catalog, order)
-    run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
+    run.run_step("meter_days", _decoded(run), batches.meter_step(catalog, order))
     run.run_step("moves", _decoded(run), batches.moves_step(order))
     _leaks(run, catalog)
     run.run(
@@ -330,7 +329,7 @@ def topology(run: StreamRun, catalog: DataFrame, messages: DataFrame | None = No
         stages.publish_stage(
             run.rows_source("flagged", stages.flagged_schema(order)),
             run.rows_source("aggregates", stages.AGGREGATE_SCHEMA),
-            run.source("meter_days", stages.METER_SCHEMA),
+            run.rows_source("meter_days", stages.METER_SCHEMA),
             run.source("leaks", stages.LEAK_SCHEMA),
             run.rows_source("moves", stages.moves_schema(order)),
             _decoded(run),
@@ -365,7 +364,7 @@ def staged_stream_restart(spark: SparkSession, folder: str, slices: int = DEFAUL
     for _ in range(2):
         _windows(run, catalog, order)
     for _ in range(2):
-        run.run("meter_days", stages.meter_stage(_decoded(run), catalog, order))
+        run.run_step("meter_days", _decoded(run), batches.meter_step(catalog, order))
         _leaks(run, catalog)
     return stages.latest_leaks(run.table("leaks"))
 

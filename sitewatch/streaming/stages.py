@@ -81,24 +81,6 @@ def decode_stage(messages: DataFrame) -> DataFrame:
     )
 
 
-def meter_stage(readings: DataFrame, catalog: DataFrame, order: list[str] = SEQ_ORDER) -> DataFrame:
-    """Closed daily meter maxima ('max' rows) and their day-over-day
-    differences ('diff' rows)."""
-    meters = cat.sensors_with(catalog, aggregate=cat.MAX).select("site", "sensor")
-    rows = (
-        readings.where((F.col("feed") == "day") & F.col("ts").isNotNull() & F.col("value").isNotNull())
-        .select("site", "sensor", *order, "ts", "value")
-        .join(meters, ["site", "sensor"], "inner")
-    )
-    return rows.groupBy("site", "sensor").applyInPandasWithState(
-        st.meter_day_fn(order),
-        METER_SCHEMA,
-        "seen bigint, last string, open string, prev_day bigint, prev_value double",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def leak_stage(aggregates: DataFrame, meter_days: DataFrame, catalog: DataFrame) -> DataFrame:
     """Leaks from closed daily sums of the devices and closed meter
     differences, joined per (site, resource) in keyed state. A day is given

@@ -1,10 +1,7 @@
 """Keyed state of the continuous jobs, as ``applyInPandasWithState`` functions.
 
-Each function receives one key's rows of a micro-batch, restores arrival
-order by sorting on the order columns, and keeps only what the next batch
-needs: the offsets seen, or the days still open. Rows at
-or before the last processed position are copies already handled and are
-skipped, so replaying a batch changes nothing.
+Each function receives one key's rows of a micro-batch and keeps only what the
+next batch needs: the offsets seen, or the days that wait for more results.
 """
 
 from __future__ import annotations
@@ -15,59 +12,10 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 import numpy as np
 import pandas as pd
 
-DAY_US = 86_400 * 1_000_000
 CENT = Decimal("0.01")
 MICRO = Decimal("0.000001")
 
 
-def _ns(series: pd.Series) -> np.ndarray:
-    """Datetimes as int64 nanoseconds, NaT as the int64 minimum."""
-    return pd.to_datetime(series).to_numpy(dtype="datetime64[ns]").astype("int64")
-
-
-NAT = np.iinfo("int64").min
-
-
-def _order_values(pdf: pd.DataFrame, order: list[str]) -> list[np.ndarray]:
-    out = []
-    for c in order:
-        col = pdf[c]
-        if pd.api.types.is_datetime64_any_dtype(col):
-            out.append(_ns(col))
-        else:
-            out.append(col.to_numpy(dtype="int64"))
-    return out
-
-
-def _after(values: list[np.ndarray], last) -> np.ndarray:
-    """Rows whose order key is strictly after ``last`` (lexicographic)."""
-    n = len(values[0]) if values else 0
-    if last is None:
-        return np.ones(n, dtype=bool)
-    gt = np.zeros(n, dtype=bool)
-    eq = np.ones(n, dtype=bool)
-    for col, v in zip(values, last):
-        gt |= eq & (col > v)
-        eq &= col == v
-    return gt
-
-
-def _ordered(pdfs, order: list[str], last):
-    """One key's rows of the batch in arrival order, copies and rows already
-    processed removed; and the new last position.
-
-    Decoded messages come without copies and are only sorted here: a later
-    offset may carry an earlier broker time than the last batch."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(subset=order).reset_index(drop=True)
-    keep = _after(_order_values(pdf, order), None if "offset" in order else last)
-    pdf = pdf[keep].reset_index(drop=True)
-    new_last = last
-    if len(pdf):
-        new_last = [int(v[-1]) for v in _order_values(pdf, order)]
-    return pdf, new_last
-
-
 def unseen_fn():
     """Rows of one partition whose offset was not seen before.
 
@@ -124,74 +72,6 @@ def _sum_of_units(days: np.ndarray, values: np.ndarray) -> dict[int, tuple[int,
     return out
 
 
-def _us(series: pd.Series) -> np.ndarray:
-    """Datetimes as int64 microseconds, NaT as NAT."""
-    out = pd.to_datetime(series).to_numpy(dtype="datetime64[us]").astype("int64")
-    return np.where(series.isna().to_numpy(), NAT, out)
-
-
-def meter_day_fn(order: list[str]):
-    """Daily maximum and day-over-day difference per meter (site, sensor).
-
-    A reading of day D is admitted unless an earlier reading already reached
-    D + 1 day; day D is emitted once a reading at or after D + 1 day arrives.
-    Each closed day gives a 'max' row and, for the first day or a day right
-    after the previous closed day, a 'diff' row. State: (latest time seen in
-    µs, last position, open days as JSON {day: [max, time of last reading]},
-    last closed day and its maximum).
-    """
-
-    def fn(key, pdfs, state):
-        seen, last, open_json, prev_day, prev_value = (
-            state.get if state.exists else (None, None, "{}", None, None)
-        )
-        last = json.loads(last) if last else None
-        days = {int(k): v for k, v in json.loads(open_json or "{}").items()}
-        pdf, new_last = _ordered(pdfs, order, last)
-        if len(pdf) == 0:
-            return
-        ts = _us(pdf["ts"])
-        start = NAT if seen is None else int(seen)
-        before = np.maximum.accumulate(np.concatenate([[start], ts]))[:-1]
-        day = ts // DAY_US
-        ok = (before == NAT) | (before < (day + 1) * DAY_US)
-        if ok.any():
-            adm = pd.DataFrame({"day": day[ok], "value": pdf["value"].to_numpy(dtype="float64")[ok], "ts": ts[ok]})
-            per_day = adm.groupby("day").agg(mx=("value", "max"), last_ts=("ts", "last"))
-            for d, mx, last_ts in per_day.itertuples():
-                cur = days.get(int(d))
-                days[int(d)] = [float(mx) if cur is None else max(cur[0], float(mx)), int(last_ts)]
-        seen = int(max(start, int(ts.max())))
-        rows = []
-        for d in [d for d in sorted(days) if (d + 1) * DAY_US <= seen]:
-            mx, last_ts = days.pop(d)
-            mx = max(mx, 0.0)
-            rows.append(("max", d, mx, mx, None, last_ts))
-            if prev_day is None:
-                rows.append(("diff", d, mx, mx, mx, last_ts))
-            elif d == int(prev_day) + 1:
-                rows.append(("diff", d, mx, mx, mx - float(prev_value), last_ts))
-            prev_day, prev_value = d, mx
-        state.update((seen, json.dumps(new_last), json.dumps({str(k): v for k, v in days.items()}), prev_day, prev_value))
-        if not rows:
-            return
-        site, sensor = key
-        yield pd.DataFrame(
-            {
-                "site": [site] * len(rows),
-                "sensor": [sensor] * len(rows),
-                "record": [r[0] for r in rows],
-                "day": [pd.Timestamp(r[1] * DAY_US, unit="us").date() for r in rows],
-                "max_value": [r[2] for r in rows],
-                "reading": [r[3] for r in rows],
-                "delta": [r[4] for r in rows],
-                "last_ts": pd.to_datetime([r[5] for r in rows], unit="us"),
-            }
-        )
-
-    return fn
-
-
 #: Days before its newest one that a resource of a site waits for missing devices and meters.
 WAIT_DAYS = 366
 

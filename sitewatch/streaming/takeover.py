@@ -1,8 +1,8 @@
 """A batch job that goes on where the continuous application stopped.
 
-The streams leave closed days in their output folders, and what they know of open days in
-their checkpoints. The batch job reads both, takes only readings beyond the last position
-that each sensor's state has seen, and finishes every day.
+The streams leave closed days, and what they know of open ones, in their folders. The batch
+job reads both, takes only readings beyond the last position that each sensor's state has
+seen, and finishes every day.
 """
 
 from __future__ import annotations
@@ -13,57 +13,30 @@ from pyspark.sql import functions as F
 from sitewatch.operators import balance, daily, lateness
 from sitewatch.operators.catalog import SUM
 from sitewatch.plans import jobs
-from sitewatch.plans.telemetry import interval_readings
 from sitewatch.session import new_run_dir
-from sitewatch.sources import commits, tables
+from sitewatch.sources import tables
 from sitewatch.streaming import batches, runs, stages
 
-METER_STATE = "site bigint, sensor string, seen bigint, last string, open string"
-
-
-def keyed_state(run: runs.StreamRun, name: str, schema: str) -> DataFrame:
-    """The state that a stopped stage keeps for each site and sensor, one row per key."""
-    checkpoint = run.path(f"_checkpoints/{name}")
-    empty = run.spark.createDataFrame([], schema)
-    if not commits.names(run.spark, f"{checkpoint}/commits"):
-        return empty
-    saved = run.spark.read.format("statestore").load(checkpoint)
-    return saved.select("key.*", "value.groupState.*").select(*empty.columns)
-
-
-def _open_days(state: DataFrame, value_type: str) -> DataFrame:
-    """One row per open day of each key, with its figures as ``figures``."""
-    days = F.explode(F.from_json("open", f"map<string, array<{value_type}>>")).alias("_day", "figures")
-    return state.select("*", days).withColumn("day", F.date_from_unix_date(F.col("_day").cast("int"))).drop("_day", "open")
-
 
 def finish_maxima(run: runs.StreamRun, readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Daily meter maxima of the days that were open at the stop and of those after it.
-
-    What an open day had reached counts as one reading at the last position seen.
-    """
-    state = keyed_state(run, "meter_days", METER_STATE)
-    last, seen = F.from_json("last", "array<bigint>")[0], F.timestamp_micros("seen")
-    state = state.select("site", "sensor", last.alias("_last"), seen.alias("_start"), "open")
-    held = _open_days(state, "double").select(
-        "site", "sensor", F.timestamp_micros(F.col("figures")[1].cast("bigint")).alias("ts"),
-        F.col("figures")[0].alias("value"), F.col("_last").alias("seq"), "_start",
-    )
-    new = daily.meter_readings(readings, catalog).join(state.drop("open"), ["site", "sensor"], "left")
-    new = new.where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-    return daily.daily_max(new.select(*held.columns).unionByName(held), start="_start")
+    """Daily meter maxima of the days that were open at the stop and of those after it."""
+    meters = batches.state(run.spark, run.path("meter_days"), "meters", batches.METERS_SCHEMA)
+    held = batches.state(run.spark, run.path("meter_days"), "open", batches.MAXIMA_SCHEMA)
+    return batches.new_maxima(daily.meter_readings(readings, catalog), meters, held).select(*daily.MAX_COLUMNS)
 
 
 def take_over(run: runs.StreamRun, readings: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """Finish all daily results from what the stopped streams of ``run`` saved and emitted.
 
-    ``readings`` may hold everything; what the streams have read is left out. Below ``out``
+    ``readings`` may hold everything, copies too; what the streams have read is left out. Below ``out``
     come the feeds and restart state of the 15-minute path, and the daily maxima. Returns one
     row per field of each daily result, days still open included.
     """
     marks = batches.state(run.spark, run.path("flagged"), "marks", batches.MARKS_SCHEMA)
     open_days = batches.state(run.spark, run.path("aggregates"), "open", batches.OPEN_SCHEMA)
-    finished = jobs.run_resumed_interval_job(run.spark, readings, catalog, f"{out}/interval", marks, open_days)
+    # What the streams have read goes first, so that copies are sought among the rest only.
+    rest = lateness.after_marks(readings.where(F.col("feed") == "min15"), marks).select(*readings.columns).distinct()
+    finished = jobs.run_resumed_interval_job(run.spark, rest, catalog, f"{out}/interval", marks, open_days)
     interval = jobs.interval_rows(run.table("aggregates", stages.AGGREGATE_SCHEMA)).unionByName(finished)
 
     closed = run.table("meter_days", stages.METER_SCHEMA).where(F.col("record") == "max").select(*daily.MAX_COLUMNS)
@@ -82,4 +55,4 @@ def batch_takeover_job(spark: SparkSession, folder: str, slices: int = 3, stop_a
     run, sliced = runs.readings_run(spark, folder, "takeover", slices)
     catalog = tables.catalog(spark, folder)
     runs.replay(run, "landing", sliced, stop_after, lambda: runs.daily_stages(run, catalog))
-    return take_over(run, tables.readings(spark, folder), catalog, new_run_dir(spark, "taken-over"))
+    return take_over(run, tables.table(spark, folder, tables.READINGS), catalog, new_run_dir(spark, "taken-over"))

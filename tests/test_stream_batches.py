@@ -143,3 +143,18 @@ def test_leaks_of_a_site_with_a_silent_second_meter(spark, scratch):
 def test_large_sums_are_exact():
     found = state._sum_of_units(np.array([1] * 12 + [2, 2]), np.array([1e12] * 12 + [0.1, -1e12]))
     assert found == {1: (12 * 10**18, 12), 2: (100_000 - 10**18, 2)}
+
+
+def test_meter_days_need_no_python_per_meter(spark, scratch):
+    """Made-up readings: what a meter's open day has reached is a table that the next batch adds to."""
+    cat, run = catalog(spark, site_catalog()), runs.StreamRun(spark, scratch)
+    first = [(1, "day", "wtot", "2024-03-01 10:00", 100.0, 1), (1, "day", "wtot", "2024-03-02 08:00", 130.0, 2)]
+    then = [(1, "day", "wtot", "2024-03-01 23:00", 999.0, 3), (1, "day", "wtot", "2024-03-02 09:00", 120.0, 4), (1, "day", "wtot", "2024-03-03 09:00", 150.0, 5)]
+    for number, rows in enumerate([first, first + then]):
+        batches.run_batch(run.path("meter_days"), batches.meter_step(cat), readings(spark, rows), number)
+    found = run.rows("meter_days", stages.METER_SCHEMA).collect()
+    assert sorted((r["day"].day, r["record"], r["reading"], r["delta"], r["last_ts"].hour) for r in found) == [
+        (1, "diff", 100.0, 100.0, 10), (1, "max", 100.0, None, 10), (2, "diff", 130.0, 30.0, 9), (2, "max", 130.0, None, 9),
+    ]
+    still_open = batches.state(spark, run.path("meter_days"), "open", batches.MAXIMA_SCHEMA).collect()
+    assert [(r["day"].day, r["max_value"]) for r in still_open] == [(3, 150.0)]
