@@ -24,11 +24,13 @@ def test_run_dirs_are_new_and_below_the_shared_folder(spark):
 def test_tasks_get_small_parts(spark):
     """Neither a long file nor a session with few shuffle partitions makes tasks that grow with a table."""
     size, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     kept = spark.conf.get(size)
     try:
         spark.conf.set(size, "128m")
         prepare(spark)
-        assert int(spark.conf.get(size)) == 16 << 20 and int(spark.conf.get(parts)) == 200
+        assert int(spark.conf.get(size)) == 4 << 20 and int(spark.conf.get(parts)) == 400
+        assert int(spark.conf.get(merged)) == 8 << 20
         spark.conf.set(size, "1m")
         prepare(spark)
         assert int(spark.conf.get(size)) == 1 << 20
