@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from sitewatch.llm.frames import saved
 from tests.llm.texts import odd_documents, prose
 
 
@@ -33,3 +38,17 @@ def test_stages_keep_columns_and_drop_nameless_copies(spark):
     assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
     left = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, "")
     assert left.columns == docs.columns and sorted(r.score for r in left.collect()) == [*range(12), 51]
+
+
+def test_a_saved_table_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    before = shuffles()
+    rows = saved(spark.range(100_000).repartition(8, "id").groupBy((F.col("id") % 1000).alias("k")).count(), "counts")
+    deadline = time.time() + 10
+    while shuffles() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert rows.count() == 1000
