@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sitewatch.llm import contamination, jaccard, licences, passages, suffixes
@@ -174,6 +176,31 @@ def test_chains_are_the_best_ones():
         assert sorted(r for chain in passages.best_chains(a, b, c, d) for r in chain) == list(range(12))
 
 
+def test_documents_are_handed_on_whole():
+    docs = np.array([1, 1, 2, 3, 3, 3, 3, 3, 4, 6, 6, 7])
+    for size in range(1, 13):
+        rows = pa.record_batch({"doc": docs, "place": np.arange(12)})
+        found = list(passages.whole_documents(rows.slice(i, size) for i in range(0, 12, size)))
+        assert pa.Table.from_batches(found).column("place").to_pylist() == list(range(12))
+        seen = [set(b.column("doc").to_pylist()) for b in found]
+        assert sum(map(len, seen)) == len(set(docs)), size
+    assert list(passages.whole_documents(iter([]))) == []
+
+
+def test_pairs_of_documents_chained_together_give_the_chains_of_each():
+    random = np.random.default_rng(5)
+    doc, source = np.sort(random.integers(0, 12, 600)), random.integers(0, 3, 600)
+    here = random.integers(0, 300, 600)
+    there = np.maximum(here + random.integers(-3, 4, 600) * 7, 0)
+
+    def chains(at):
+        found = passages.chain_seeds(doc[at], source[at], here[at], there[at])
+        return sorted((doc[at[r]], source[at[r]], h, t) for rows, hs, ts in found for r, h, t in zip(rows, hs.to_pylist(), ts.to_pylist()))
+
+    alone = [c for d in range(12) for s in range(3) for c in chains(np.flatnonzero((doc == d) & (source == s)))]
+    assert len(alone) > 36 and chains(np.arange(600)) == sorted(alone)
+
+
 def test_later_passages_of_two_long_documents_are_found(spark):
     one, two = prose(20, 200), prose(21, 90)
     texts = [(1, one + prose(22, 100) + two), (2, one + prose(23, 130) + two[:45] + ["added"] + two[45:])]
