@@ -291,13 +291,15 @@ def run_rebuild(spark: SparkSession, messages: DataFrame, catalog: DataFrame, ou
     arrived = count_through(decoded.readings, ["site"], [*MESSAGE_ORDER, "feed"], time_block("timestamp"), "seq")
     readings = stored(arrived.select("site", "feed", "sensor", "ts", "value", "seq"), f"{out}/readings")
     results = DailyResults(readings, catalog)
+    # Copies went with the messages; each reading has an arrival position of its own.
+    results.readings = readings
     # Each feed starts from these tables instead of flagging and adding up anew.
     results.flagged = stored(results.flagged, f"{out}/flagged")
     results.rollup = stored(results.rollup, f"{out}/daily_totals")
     results.maxima = stored(results.maxima, f"{out}/daily_max")
     points = feeds.to_points(result_messages(results)).withColumn("batch_id", F.col("offset"))
     store = PointStore(spark, f"{out}/store")
-    create_store(store, series.last_write(points))
+    create_store(store, series.last_write(points), rewrites=False)
     return store
 
 

@@ -23,13 +23,16 @@ def _write_of(where=None):
     return F.max(write if where is None else F.when(where, write))
 
 
-def create_store(store: PointStore, points: DataFrame) -> None:
-    """Fill a new store with points (which carry their batch_id) and count its series."""
+def create_store(store: PointStore, points: DataFrame, rewrites: bool = True) -> None:
+    """Fill a new store with points (which carry their batch_id) and count its series.
+
+    Without ``rewrites`` every point comes once, so counting them needs no shuffle of the points.
+    """
     base = store.current()
     if base.number:
         raise ValueError("the store already has contents")
     days = store.write(points)
-    store.commit(base, days=days, series=store.series_after(base, days))
+    store.commit(base, days=days, series=store.series_after(base, days, rewrites))
 
 
 def store_batch(store: PointStore, points: DataFrame, writer: str, batch: int) -> DataFrame | None:

@@ -88,11 +88,14 @@ class PointStore:
         found = [n for n in commits.names(self.spark, f"{self.root}/{folder}") if n.startswith("date=")]
         return {n.removeprefix("date="): [f"{folder}/{n}"] for n in found}
 
-    def series_after(self, base: Version, days: dict[str, list[str]]) -> str:
-        """Write the series list for other folders by day, counting only days whose folders changed."""
+    def series_after(self, base: Version, days: dict[str, list[str]], rewrites: bool = True) -> str:
+        """Write the series list for other folders by day, counting only days whose folders changed.
+
+        ``rewrites`` tells whether those days can hold a point more than once.
+        """
         changed = {d for d in base.days.keys() | days.keys() if base.days.get(d) != days.get(d)}
         kept = self.series(base).where(~F.coalesce(F.col("date").cast("string"), F.lit(NO_DAY)).isin(*changed))
-        return self.write_series(kept.unionByName(count_series(self.read(Version(days=days), changed))))
+        return self.write_series(kept.unionByName(count_series(self.read(Version(days=days), changed), rewrites)))
 
     def write_series(self, series: DataFrame) -> str:
         """Write a series list that belongs to no version yet."""
@@ -125,11 +128,11 @@ class PointStore:
         return gone
 
 
-def count_series(points: DataFrame) -> DataFrame:
+def count_series(points: DataFrame, rewrites: bool = True) -> DataFrame:
     """Number of points (rewrites counted once) and newest time of each series by site and day."""
+    keys = points.select(*POINT_KEY)
     return (
-        points.select(*POINT_KEY)
-        .distinct()
+        (keys.distinct() if rewrites else keys)
         .groupBy("measurement", "site", F.to_date("time").alias("date"))
         .agg(F.count(F.lit(1)).alias("points"), F.max("time").alias("newest"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitewatch.plans import published, queries, upkeep
 from sitewatch.sources import messages, tables
-from sitewatch.sources.store import POINTS_SCHEMA, PointStore, list_series
+from sitewatch.sources.store import POINTS_SCHEMA, PointStore, count_series, list_series
 from tests.builders import t
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
@@ -72,6 +72,16 @@ def test_batches_change_the_store_and_its_list(spark, scratch):
         assert store.current() == version
 
 
+def test_points_that_come_once_are_counted_without_a_shuffle_of_their_own(spark, scratch):
+    stored, store = _latest(_points(1, 150, 0)), PointStore(spark, f"{scratch}/store")
+    points = spark.createDataFrame([(*key, value, batch) for key, (batch, value) in stored.items()], POINTS_SCHEMA)
+    upkeep.create_store(store, points, rewrites=False)
+    assert _held(store) == stored and _listed(store) == _counted(stored)
+    # Only the counts of each series are shuffled.
+    plan = count_series(store.read(), rewrites=False)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2
+
+
 @pytest.mark.parametrize("as_of", ["2024-03-20 00:00:00", "2024-03-20 02:00:00", "2025-01-01 00:00:00"])
 def test_compaction(spark, scratch, as_of):
     rows, store = _points(5, 300, 0), PointStore(spark, f"{scratch}/store")
